@@ -1,0 +1,78 @@
+"""What runs inside the tasks: Arrow batches in, fitted members or probabilities out.
+
+A model is a committee: one row of the model table per member, whose probabilities are averaged.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import deque
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from touchline.models import trees
+
+
+def _columns(rows: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    return np.array([rows[name].to_numpy(zero_copy_only=False) for name in features], float)
+
+
+def _labels(rows: pa.Table | pa.RecordBatch, classes: Sequence[str]) -> np.ndarray:
+    return pc.index_in(rows["ftr"], pa.array(classes)).to_numpy()
+
+
+def fit_member(rows: pa.Table, features: Sequence[str], classes: Sequence[str], settings, keep: list[str]) -> pa.Table:
+    """One row with the forest grown on the shard. Sorting makes it independent of the rows' arrival."""
+    rows = rows.sort_by("row_hash")
+    member = rows["member"][0].as_py()
+    forest = trees.grow_forest(_columns(rows, features), _labels(rows, classes), len(classes), settings, member)
+    fitted = rows.select(keep).slice(0, 1)
+    for name, kind in trees.NODE_FIELDS.items():
+        values = pa.array(forest[name]).cast(pa.int32() if kind == "int" else pa.float64())
+        fitted = fitted.append_column(name, pa.ListArray.from_arrays([0, len(values)], values))
+    return fitted
+
+
+def _members(model: pa.Table, rows: pa.Table | pa.RecordBatch) -> Iterator[Iterator[np.ndarray]]:
+    columns = _columns(rows, model["features"][0].as_py())
+    for member in pc.sort_indices(model["member"]).to_pylist():
+        yield trees.staged_margins({name: model[name][member].values.to_numpy() for name in trees.NODE_FIELDS}, columns)
+
+
+def _average(model: pa.Table, margins: Sequence[np.ndarray]) -> np.ndarray:
+    one_vs_rest = model["one_vs_rest"][0].as_py()
+    return sum(trees.class_probabilities(each, one_vs_rest) for each in margins) / len(margins)
+
+
+def predict(model: pa.Table, rows: pa.Table | pa.RecordBatch, keep: list[str]) -> pa.Table:
+    """The columns `keep` with p_home, p_draw and p_away. The draw is null for a two-way model."""
+    final = [deque(stages, maxlen=1).pop() for stages in _members(model, rows)]
+    chances = dict(zip(model["classes"][0].as_py(), _average(model, final)))
+    draw = chances.get("D", pa.nulls(len(rows), pa.float64()))
+    return pa.table({**{name: rows[name] for name in keep}, "p_home": chances["H"], "p_draw": draw, "p_away": chances["A"]})
+
+
+def round_losses(model: pa.Table, rows: pa.Table | pa.RecordBatch, clip: float) -> pa.Table:
+    """The rows' count and summed log loss after each round from 1."""
+    truth = _labels(rows, model["classes"][0].as_py()), np.arange(len(rows))
+    losses = [
+        -np.log(np.clip(_average(model, margins)[truth], clip, 1 - clip)).sum()
+        for margins in zip(*_members(model, rows))
+    ][1:]
+    return pa.table(
+        {
+            "model": pa.repeat(model["model"][0], len(losses)),
+            "round_no": np.arange(1, len(losses) + 1, dtype=np.int32),
+            "n": np.full(len(losses), len(rows), np.int64),
+            "loss": np.array(losses, float),
+        }
+    )
+
+
+# These two modules travel with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(trees)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
