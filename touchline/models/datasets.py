@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.settings import DEFAULT_SPLITS, Splits
-from touchline.operators.ordering import Ordering
+from touchline.operators.ordering import Ordering, slice_rows
 from touchline.schema import CLASSES
 
 _INPUT_ORDER = ["match_date", "kickoff_time IS NULL", "kickoff_time", "home_team", "match_id"]
@@ -63,6 +63,7 @@ def training_set(features: DataFrame, ways: int, columns: Sequence[str], splits:
     rows = labelled(features, ways, splits).withColumn("year", F.year("match_date"))
     sizes = dict(sorted(rows.groupBy("year").count().collect()))
     earlier = ", ".join(f"{year}, {count}L" for year, count in zip(sizes, accumulate(sizes.values(), initial=0)))
-    ordering = Ordering(rows, ["year"], _INPUT_ORDER, largest=max(sizes.values(), default=0))
+    bounded = max(sizes.values(), default=0) <= slice_rows(rows.sparkSession)
+    ordering = Ordering(rows, ["year"], _INPUT_ORDER, bounded=bounded)
     input_no = f"place + cast(map({earlier}) AS map<int, bigint>)[year] AS input_no"
     return ordering.number(rows, "place", "bigint").selectExpr("match_id", input_no, "league", "split", "label", *columns)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import weather_season
 from touchline.operators.form import FORM_WEIGHTS, with_form
-from touchline.operators.seasons import measure
-from touchline.operators.sides import pair_sides
-from touchline.operators.standings import contender_series, contenders, with_rank, with_totals
-from touchline.operators.teams import NEWCOMER_RANK, attach_last_rank, final_ranks, last_ranks, stadium_codes
+from touchline.operators.seasons import by_season_size, measure
+from touchline.operators.standings import season_standings
+from touchline.operators.teams import NEWCOMER_RANK, attach_last_ranks, final_ranks, last_ranks, stadium_codes
 from touchline.schema import (
     FEATURE_COLUMNS,
     FORM_VALUES,
@@ -21,16 +21,14 @@ from touchline.schema import (
     ROW_KEY,
     SEASON_KEY,
     SIDES,
-    STANDING_VALUES,
     TEAM_KEY,
     require_columns,
 )
-from touchline.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class FeatureRules:
-    """The choices behind the features; see `match_standings`, `with_form` and `attach_last_rank`."""
+    """The choices behind the features; see `standings.SNAPSHOTS`, `with_form` and `attach_last_rank`."""
 
     snapshot: str = "row"
     unplayed: str = "freeze"
@@ -85,21 +83,16 @@ def build_features(
         require_columns(prior_ranks, [*TEAM_KEY, "listed_rank"], "the table of prior ranks")
     matches = matches.selectExpr(*SEASON_KEY, f"{row_id} AS match_id", *MATCH_COLUMNS)
     extent = measure(matches)
-
-    # Whatever is constant for a team and season is gathered at that grain and joined to the matches once.
-    ranks = last_ranks(final_ranks(matches, extent.season_sides), prior_ranks)
-    stadiums = stadium_codes(matches, extent.league).select("league", "team", "stadium")
+    ranks = last_ranks(final_ranks(matches, extent.small_seasons), prior_ranks)
+    stadiums = stadium_codes(matches, extent.small_leagues).selectExpr("league", "team AS home_team", "stadium")
     if seasons is not None:
         matches = matches.join(seasons, SEASON_KEY, "left_semi")
-    teams = attach_last_rank(contenders(matches, extent), ranks, rules.newcomer_rank).drop("newcomer")
-    teams = materialize(teams.join(stadiums, ["league", "team"], "left"), "teams")
-
-    sides, series = contender_series(matches, teams, extent)
-    sides = series.stage(with_totals(sides, series, rules.snapshot))
-    sides = with_form(sides, series, rules.unplayed, rules.form_weights)
-    sides = with_rank(sides, teams, extent, rules.snapshot)
 
-    paired = pair_sides(sides, [*STANDING_VALUES, *FORM_VALUES, "last_rank", "stadium"])
-    rows = differences(per_game_rates(matches.join(paired, ROW_KEY)), "rank", "last_rank", "form", "gd", "ppg", "gdpg")
+    add_form = partial(with_form, unplayed=rules.unplayed, weights=rules.form_weights)
+    job = partial(season_standings, snapshot=rules.snapshot, extend=add_form, extra_values=FORM_VALUES)
+    rows = attach_last_ranks(matches.join(stadiums, ["league", "home_team"]), ranks, rules.newcomer_rank)
+    # The planner underestimates the standings, which are as long as the matches and must not be broadcast.
+    rows = per_game_rates(rows.join(by_season_size(matches, job, extent).hint("merge"), ROW_KEY))
+    rows = differences(rows, "rank", "last_rank", "form", "gd", "ppg", "gdpg")
     rows = rows.withColumn("weather_season", weather_season())
-    return rows.withColumnsRenamed({"home_stadium": "stadium", "match_id": row_id}).selectExpr(*feature_layout(row_id))
+    return rows.withColumnRenamed("match_id", row_id).selectExpr(*feature_layout(row_id))

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.ordering import Ordering
-from touchline.operators.seasons import measure
-from touchline.operators.sides import SERIES_ORDER, team_rows, team_series
+from touchline.operators.seasons import by_season_size
+from touchline.operators.sides import SERIES_ORDER, team_rows
 from touchline.schema import FORM_VALUES, TEAM_KEY
 
 # The weight of each previous match, oldest first. Their number is the length of the form window.
@@ -30,40 +28,41 @@ def with_form(
     - "skip": it takes no place, so every row sees the team's last played matches.
     """
     if unplayed == "freeze":
-        measured = series.look_back(sides, len(weights), lambda window: _measures(window, weights, newest=1))
-        valid = "has_result"
+        measured = series.look_back(sides, len(weights), _measures(weights, newest=1))
+        valid, up_to = "has_result", "row"
     elif unplayed == "skip":
         sides = sides.selectExpr("*", "form_points IS NOT NULL AS played")
-        measured = series.split_by("played").look_back(
-            sides, len(weights) - 1, lambda window: _measures(window, weights, newest=0)
-        )
-        valid = "played"
+        measured = series.split_by("played").look_back(sides, len(weights) - 1, _measures(weights, newest=0))
+        valid, up_to = "played", "previous"
     else:
         raise ValueError(f"unplayed must be 'freeze' or 'skip', not {unplayed!r}")
     known = {name: f"IF({valid}, {name}, NULL)" for name in FORM_VALUES}
-    carried = series.carry_forward(series.stage(measured), known, own_row=unplayed == "freeze")
+    carried = series.carry_forward(series.stage(measured), known, up_to)
     return carried.fillna(0.0, list(FORM_VALUES)).drop("played")
 
 
-def _measures(window: WindowSpec, weights: Sequence[float], newest: int) -> dict[str, Column]:
+def _measures(weights: Sequence[float], newest: int) -> dict[str, str]:
     """The three values over the places that end `newest` rows back. Unknown points make `form` null."""
-    places = window.rowsBetween(1 - newest - len(weights), -newest)
-    weighted = [
-        F.expr(f"lag(form_points, {newest + age}, 0)").over(window) * float(weight)
-        for age, weight in enumerate(reversed(weights))
-    ]
+    places = f"{{window}} ROWS BETWEEN {newest + len(weights) - 1} PRECEDING AND {newest} PRECEDING"
+    weighted = (
+        f"{float(weight)}D * lag(form_points, {back}, 0) OVER ({{window}})"
+        for back, weight in enumerate(reversed(weights), newest)
+    )
     return {
-        "l5_scored": F.avg("scored").over(places),
-        "l5_conceded": F.avg("conceded").over(places),
-        "form": reduce(add, weighted),
+        "l5_scored": f"avg(scored) OVER ({places})",
+        "l5_conceded": f"avg(conceded) OVER ({places})",
+        "form": " + ".join(weighted),
     }
 
 
 def team_form(matches: DataFrame, unplayed: str = "freeze", weights: Sequence[float] = FORM_WEIGHTS) -> DataFrame:
     """The team rows of `matches` with their form; see `with_form`."""
-    sides = team_rows(matches)
-    series = team_series(sides, measure(matches).season_sides)
-    return with_form(sides if series.is_cut else sides.repartition(*TEAM_KEY), series, unplayed, weights)
+
+    def job(seasons: DataFrame, bounded: bool) -> DataFrame:
+        sides = team_rows(seasons)
+        return with_form(sides, Ordering(sides, TEAM_KEY, SERIES_ORDER, bounded=bounded), unplayed, weights)
+
+    return by_season_size(matches, job)
 
 
 def latest_results(sides: DataFrame, count: int = len(FORM_WEIGHTS)) -> DataFrame:

@@ -4,92 +4,67 @@ Each row is a state that one competitor holds after the moment `since`, up to an
 moment `until`. Its rank is one more than the number of better states that are held at `until`.
 Joining moments to competitors would be quadratic in the size of a league. Instead:
 
-1. All states of a group are numbered once from best to worst, and cut into blocks of 1,024.
-2. Within a block, a running XOR over time keeps a bitmap of the held states. Counting the bits
-   below a state's own gives the better states of its block.
-3. Larger groups also count the held states of the better blocks, with running sums over a radix
-   tree of the block numbers. That costs three narrow rows per state and tree level.
+1. All states of a group are numbered once, from best to worst.
+2. These places are the leaves of a tree with 16 branches per node. A sweep through time keeps, for
+   every node, a running count of the held states under each branch.
+3. A state adds up, on its way from leaf to root, the counts of the branches before its own.
 
-Time runs backwards in both sweeps: a state is switched on at `until` and off at `since`.
+At the lowest level a branch is a bitmap of 60 places, so one node covers 960 states. That is a
+whole season of an ordinary league; a league 16 times as large needs one more level.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from touchline.operators.ordering import Ordering, number_rows
+from touchline.operators.ordering import Ordering
 from touchline.sources.scratch import materialize
 
-_BLOCK_BITS = 10
-_WORD_SIZE = 64
-_DIGIT_BITS = 3
-BLOCK_SIZE = 1 << _BLOCK_BITS
+_BRANCH_BITS = 4
+_BRANCHES = 1 << _BRANCH_BITS
+# Bitmaps are summed as signed 64-bit numbers, so they stay clear of the top bits.
+_BITMAP_SIZE = 60
 
 
-def rank_at_end(states: DataFrame, group: Sequence[str], best_first: Sequence[str], largest: int) -> DataFrame:
-    """Add `rank`, each state's position among the states of its group that are held at its `until`.
+def rank_terms(states: DataFrame, group: Sequence[str], best_first: Sequence[str], bounded: bool = False) -> DataFrame:
+    """Each state once per tree level, with a `rank` column that sums to its rank at its `until`.
 
     Args:
         states: rows with comparable `since` and `until` columns. A null `since` is the beginning.
         best_first: SQL expressions that order a group's states without ties.
-        largest: a bound on the number of states in a group.
+        bounded: the caller has checked that every group suits one task.
     """
-    placed = number_rows(states, group, best_first, "place", largest=largest).withColumn("place", F.expr("place - 1"))
-    if largest <= BLOCK_SIZE:
-        return _rank_in_block(placed, group, largest).drop("place")
-    placed = materialize(placed, "states")
-    ranked = _rank_in_block(placed, group, BLOCK_SIZE).join(
-        _held_in_better_blocks(placed, group, largest), [*group, "place"], "left"
-    )
-    return ranked.withColumn("rank", F.expr("int(rank + coalesce(ahead, 0))")).drop("place", "ahead")
-
-
-def _rank_in_block(placed: DataFrame, group: Sequence[str], places: int) -> DataFrame:
-    switches = placed.selectExpr(
-        "*",
-        "explode(IF(since IS NULL, array(true), array(true, false))) AS switch_on",
-        f"place >> {_BLOCK_BITS} AS block",
-        f"place % {BLOCK_SIZE} DIV {_WORD_SIZE} AS word",
-        f"place % {_WORD_SIZE} AS bit",
-    ).selectExpr("*", "IF(switch_on, until, since) AS switched_at")
-    # The default frame includes ties, so every switch of a moment is seen by all states that end at it.
-    sweep = f"PARTITION BY {', '.join(group)}, block ORDER BY switched_at DESC"
-    words = range(max(1, ceil(places / _WORD_SIZE)))
-    bitmaps = switches.selectExpr(
-        "*", *(f"bit_xor(IF(word = {n}, 1L << bit, 0L)) OVER ({sweep}) AS held_{n}" for n in words)
-    )
-    better = " + ".join(
-        f"bit_count(CASE WHEN word > {n} THEN held_{n} WHEN word = {n} THEN held_{n} & ~(-1L << bit) ELSE 0L END)"
-        for n in words
-    )
-    return bitmaps.where("switch_on").selectExpr(*placed.columns, f"1 + {better} AS rank")
+    if not bounded:
+        states = materialize(states, "states")
+    table = Ordering(states, group, best_first, bounded=bounded)
+    placed = table.stage(table.overall(table.number(states, "place", "bigint"), {"places": "count(*)"}, source=states))
 
-
-def _held_in_better_blocks(placed: DataFrame, group: Sequence[str], largest: int) -> DataFrame:
-    """A block is better if, at the first digit in which the two numbers differ, its digit is lower."""
-    levels = ceil(((largest - 1).bit_length() - _BLOCK_BITS) / _DIGIT_BITS)
-    top_digit = (1 << _DIGIT_BITS) - 1
-    shifts = ", ".join(str(_BLOCK_BITS + level * _DIGIT_BITS) for level in range(levels))
-    # A change of 0 is the state's own question; it is answered after the switches of its moment.
+    # Time runs backwards: a state is switched on (1) at `until` and off (-1) at `since`. At the lowest
+    # level, the switches of a moment tie and so see each other. Higher up a moment may be too large for
+    # one task, so there each state asks (0) in a row of its own that sorts after the moment's switches.
+    last_bitmap = f"(places - 1) DIV {_BITMAP_SIZE}"
     events = (
-        placed.selectExpr(*group, "place", "stack(3, until, 1, since, -1, until, 0) AS (moment, change)")
-        .selectExpr("*", f"explode(array({shifts})) AS shift")
-        .selectExpr("*", f"(place >> shift) & {top_digit} AS digit", f"(place >> shift) >> {_DIGIT_BITS} AS node")
-        .where(f"moment IS NOT NULL AND IF(change = 0, digit > 0, digit < {top_digit})")
-    )
-    sweep = Ordering(
-        events,
-        [*group, "shift", "node"],
-        ["moment", "abs(change)", "place", "change"],
-        descending=True,
-        largest=3 * largest,
-    )
-    counters = {f"below_{digit}": f"IF(digit < {digit}, change, 0)" for digit in range(1, top_digit + 1)}
-    answers = sweep.running_sum(events, counters).where("change = 0")
-    return answers.groupBy(*group, "place").agg(
-        F.expr(f"sum(element_at(array({', '.join(counters)}), digit)) AS ahead")
+        placed.selectExpr("*", f"explode(sequence(0, int((length(bin({last_bitmap})) - 1) DIV {_BRANCH_BITS}))) AS level")
+        .selectExpr("*", "explode(IF(level = 0, array(1, -1), array(1, -1, 0))) AS change")
+        .where("change >= 0 OR since IS NOT NULL")
+        .selectExpr(
+            *states.columns,
+            "level",
+            f"((place - 1) DIV {_BITMAP_SIZE}) >> ({_BRANCH_BITS} * (level + 1)) AS node",
+            f"int((((place - 1) DIV {_BITMAP_SIZE}) >> ({_BRANCH_BITS} * level)) % {_BRANCHES}) AS branch",
+            f"change * IF(level = 0, 1L << int((place - 1) % {_BITMAP_SIZE}), 1L) AS weight",
+            "IF(change < 0, since, until) AS moment",
+            "IF(level = 0, 0L, IF(change = 0, -place, place)) AS turn",
+            "change = IF(level = 0, 1, 0) AS asks",
+        )
     )
+    sweep = Ordering(events, [*group, "level", "node"], ["moment", "turn"], descending=True, bounded=bounded)
+    held = {f"held_{n}": f"IF(branch = {n}, weight, 0L)" for n in range(_BRANCHES)}
+    answers = sweep.running_sum(events, held, up_to="ties").where("asks")
+
+    before = [f"IF(branch > {n}, held_{n}, 0L)" for n in range(_BRANCHES - 1)]
+    own_bitmap = f"array({', '.join(held)})[branch] & (weight - 1)"
+    lowest = " + ".join(f"bit_count({bitmap})" for bitmap in [own_bitmap, *before])
+    return answers.selectExpr(*states.columns, f"IF(level = 0, 1 + {lowest}, {' + '.join(before)}) AS rank")

@@ -8,10 +8,11 @@ slices before it. Results are exact and do not depend on where the cuts fall.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from copy import copy
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.scratch import materialize
@@ -23,6 +24,13 @@ MAX_CUTS = 50_000
 # Sampled keys per slice. More of them make the slices more even.
 _KEYS_PER_SLICE = 8
 
+# How far a running value reaches: to the row before, to the row itself, or to all rows that tie with it.
+UpTo = Literal["previous", "row", "ties"]
+_FRAMES = {
+    "previous": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+    "row": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
+    "ties": "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
+}
 # For each kind of running value: its aggregate, and how to add that of the earlier slices.
 _FOLDS = {
     "sum": ("sum({})", "coalesce({own}, 0) + coalesce({earlier}, 0)"),
@@ -36,6 +44,10 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def _with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
 def count_below(rows: DataFrame, ascending: str, value: str, longest: int, name: str) -> DataFrame:
     """Add the number of elements of the array `ascending` that are below `value`, by binary search.
 
@@ -44,20 +56,20 @@ def count_below(rows: DataFrame, ascending: str, value: str, longest: int, name:
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(longest.bit_length())):
         probe = f"{name} + {1 << power}"
-        rows = rows.withColumn(name, F.expr(f"IF(try_element_at({ascending}, {probe}) < {value}, {probe}, {name})"))
+        rows = _with_sql(rows, {name: f"IF(try_element_at({ascending}, {probe}) < {value}, {probe}, {name})"})
     return rows
 
 
 class Ordering:
-    """A total order within each group of a table.
+    """An order within each group of a table.
 
     Args:
         rows: the table, read here to measure its groups. The methods accept any DataFrame with
             these rows, or some of them, and read it twice if a group was cut.
         group: never-null columns that make a group.
-        order: SQL expressions that sort a group and leave no ties.
+        order: SQL expressions that sort a group. Rows that tie stay in one slice.
         descending: reverses the whole order.
-        largest: a known bound on the size of a group, which may save the measuring.
+        bounded: the caller has checked that every group suits one task, so none is measured.
     """
 
     def __init__(
@@ -67,7 +79,7 @@ class Ordering:
         order: Sequence[str],
         *,
         descending: bool = False,
-        largest: int | None = None,
+        bounded: bool = False,
     ):
         self._group = list(group)
         self._order = list(order)
@@ -75,9 +87,8 @@ class Ordering:
         self._sort_key = "struct(" + ", ".join(f"{item} AS k{n}" for n, item in enumerate(order)) + ")"
         self._cuts: DataFrame | None = None
         self._most_cuts = 0
-        if not _known_small(rows, largest):
+        if not bounded:
             self._cut_large_groups(rows)
-        self._window = self._window_spec(descending)
 
     @property
     def is_cut(self) -> bool:
@@ -88,7 +99,6 @@ class Ordering:
         """The same order within the finer groups that the never-null `column` makes."""
         finer = copy(self)
         finer._group = [*self._group, column]
-        finer._window = finer._window_spec(self._descending)
         return finer
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -98,44 +108,56 @@ class Ordering:
     def number(self, rows: DataFrame, name: str, data_type: str = "int") -> DataFrame:
         """Add each row's position in its group, from 1."""
         if not self.is_cut:
-            return rows.withColumn(name, F.row_number().over(self._window).cast(data_type))
-        return self.running_sum(rows, {name: "1"}).withColumn(name, F.col(name).cast(data_type))
+            return _with_sql(rows, {name: f"cast(row_number() OVER ({self._window()}) AS {data_type})"})
+        return _with_sql(self.running_sum(rows, {name: "1"}), {name: f"cast({name} AS {data_type})"})
+
+    def overall(self, rows: DataFrame, aggregates: Mapping[str, str], source: DataFrame | None = None) -> DataFrame:
+        """Add SQL aggregates over each row's whole group. `source` may offer the same rows more cheaply."""
+        if not self.is_cut:
+            whole = f"PARTITION BY {', '.join(self._group)}"
+            return _with_sql(rows, {name: f"{sql} OVER ({whole})" for name, sql in aggregates.items()})
+        groups = (rows if source is None else source).groupBy(*self._group)
+        return rows.join(groups.agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), self._group)
 
-    def running_sum(self, rows: DataFrame, values: Mapping[str, str], *, own_row: bool = True) -> DataFrame:
-        """Add the sum of each expression so far, or 0; `own_row=False` stops before the row itself."""
-        return self._running(rows, "sum", values, own_row)
+    def running_sum(self, rows: DataFrame, values: Mapping[str, str], up_to: UpTo = "row") -> DataFrame:
+        """Add the sum of each expression so far, or 0."""
+        return self._running(rows, "sum", values, up_to)
 
-    def running_min(self, rows: DataFrame, values: Mapping[str, str], *, own_row: bool = True) -> DataFrame:
+    def running_min(self, rows: DataFrame, values: Mapping[str, str], up_to: UpTo = "row") -> DataFrame:
         """Add the least value of each expression so far, or null."""
-        return self._running(rows, "min", values, own_row)
+        return self._running(rows, "min", values, up_to)
 
-    def carry_forward(self, rows: DataFrame, values: Mapping[str, str], *, own_row: bool = True) -> DataFrame:
+    def carry_forward(self, rows: DataFrame, values: Mapping[str, str], up_to: UpTo = "row") -> DataFrame:
         """Add the last non-null value of each expression so far, or null."""
-        return self._running(rows, "last", values, own_row)
+        return self._running(rows, "last", values, up_to)
 
-    def look_back(
-        self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
-    ) -> DataFrame:
-        """Add `columns(window)`, window expressions that look at most `reach` rows back."""
+    def look_back(self, rows: DataFrame, reach: int, columns: Mapping[str, str]) -> DataFrame:
+        """Add SQL expressions that look at most `reach` rows back, such as `lag(x) OVER ({window})`."""
+        columns = {name: sql.format(window=self._window()) for name, sql in columns.items()}
         if not self.is_cut:
-            return rows.withColumns(dict(columns(self._window)))
-        sliced = self._sliced(rows).withColumn("_borrowed", F.lit(False))
-        borrowed = self._slice_tails(rows, reach).withColumn("_borrowed", F.lit(True))
-        windowed = sliced.unionByName(borrowed).withColumns(dict(columns(self._window)))
+            return _with_sql(rows, columns)
+        own = self._sliced(rows).selectExpr("*", "false AS _borrowed")
+        padded = own.unionByName(self._slice_tails(rows, reach).selectExpr("*", "true AS _borrowed"))
+        windowed = _with_sql(padded.repartition(*self._group, "_slice"), columns)
         return windowed.where("NOT _borrowed").drop("_borrowed", "_slice")
 
-    def _running(self, rows: DataFrame, kind: str, values: Mapping[str, str], own_row: bool) -> DataFrame:
+    def _window(self, backwards: bool = False) -> str:
+        direction = "DESC" if self._descending != backwards else "ASC"
+        partition = ", ".join([*self._group, "_slice"] if self.is_cut else self._group)
+        return f"PARTITION BY {partition} ORDER BY {', '.join(f'{item} {direction}' for item in self._order)}"
+
+    def _running(self, rows: DataFrame, kind: str, values: Mapping[str, str], up_to: UpTo) -> DataFrame:
         aggregate, merge = _FOLDS[kind]
-        frame = self._window.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
-        within = {name: F.expr(aggregate.format(value)).over(frame) for name, value in values.items()}
+        frame = f"OVER ({self._window()} {_FRAMES[up_to]})"
+        own = {name: f"{aggregate.format(value)} {frame}" for name, value in values.items()}
         if not self.is_cut:
-            return rows.withColumns(within).withColumns(
-                {name: F.expr(merge.format(own=name, earlier="NULL")) for name in values}
-            )
-        merged = {name: F.expr(merge.format(own=name, earlier=f"_earlier.{name}")) for name in values}
-        earlier = F.broadcast(self._earlier_slices(rows, kind, values))
-        joined = self._sliced(rows).withColumns(within).join(earlier, [*self._group, "_slice"], "left")
-        return joined.withColumns(merged).select(*dict.fromkeys([*rows.columns, *values]))
+            return _with_sql(rows, {name: merge.format(own=own[name], earlier="NULL") for name in values})
+        # Shuffling by slice is explicit, as the window alone would be content with rows partitioned by group.
+        key = [*self._group, "_slice"]
+        sliced = self._sliced(rows).repartition(*key)
+        joined = sliced.join(F.broadcast(self._earlier_slices(rows, kind, values)), key, "left")
+        merged = {name: merge.format(own=own[name], earlier=f"_earlier.{name}") for name in values}
+        return _with_sql(joined, merged).selectExpr(*dict.fromkeys([*rows.columns, *values]))
 
     def _earlier_slices(self, rows: DataFrame, kind: str, values: Mapping[str, str]) -> DataFrame:
         """The fold of all rows before each slice of a cut group: at most two rows per cut."""
@@ -145,60 +167,49 @@ class Ordering:
             summary = f"{pick}({{0}}, IF({{0}} IS NULL, NULL, {self._sort_key}))"
         slices = self._sliced(rows, "inner").groupBy(*self._group, "_slice")
         summaries = slices.agg(*(F.expr(f"{summary.format(value)} AS {name}") for name, value in values.items()))
-        before = Window.partitionBy(*self._group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        folded = F.struct(*(F.expr(aggregate.format(name)).over(before).alias(name) for name in values))
-        return summaries.select(*self._group, "_slice", folded.alias("_earlier"))
+        before = f"OVER (PARTITION BY {', '.join(self._group)} ORDER BY _slice {_FRAMES['previous']})"
+        folded = ", ".join(f"{aggregate.format(name)} {before} AS {name}" for name in values)
+        return summaries.selectExpr(*self._group, "_slice", f"struct({folded}) AS _earlier")
 
     def _slice_tails(self, rows: DataFrame, reach: int) -> DataFrame:
-        """Copies of each slice's last rows, for the next `reach` slices, which may be that short."""
-        from_end = F.row_number().over(self._window_spec(not self._descending))
-        tails = self._sliced(rows, "inner").withColumn("_step", from_end).where(F.col("_step") <= reach)
-        in_group = Window.partitionBy(*self._group)
-        tails = tails.withColumn("_step", F.dense_rank().over(in_group.orderBy("_slice")))
-        following = F.collect_set("_slice").over(in_group.orderBy("_step").rangeBetween(1, max(reach, 1)))
-        return tails.withColumn("_next", following).withColumn("_slice", F.explode("_next")).drop("_step", "_next")
+        """Copies of each slice's last rows for the next `reach` slices, as these may be very short."""
+        from_end = _with_sql(self._sliced(rows, "inner"), {"_step": f"row_number() OVER ({self._window(True)})"})
+        group = f"PARTITION BY {', '.join(self._group)}"
+        tails = _with_sql(from_end.where(f"_step <= {reach}"), {"_step": f"dense_rank() OVER ({group} ORDER BY _slice)"})
+        ahead = f"{group} ORDER BY _step RANGE BETWEEN 1 FOLLOWING AND {max(reach, 1)} FOLLOWING"
+        lent = _with_sql(tails, {"_next": f"collect_set(_slice) OVER ({ahead})"})
+        return lent.selectExpr(*rows.columns, "explode(_next) AS _slice")
 
     def _sliced(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` with a `_slice` that rises in sort order; an inner join keeps only the cut groups."""
-        cut_group = self._cuts.columns[:-1]
-        keyed = rows.withColumn("_key", F.expr(self._sort_key)).join(F.broadcast(self._cuts), cut_group, how)
-        located = count_below(keyed, "_cuts", "_key", self._most_cuts, "_slice")
-        return located.select(*rows.columns, F.expr("-_slice AS _slice" if self._descending else "_slice"))
-
-    def _window_spec(self, descending: bool) -> WindowSpec:
-        order = [F.expr(item).desc() if descending else F.expr(item) for item in self._order]
-        return Window.partitionBy(*self._group, *(["_slice"] if self.is_cut else [])).orderBy(*order)
+        keyed = rows.selectExpr("*", f"{self._sort_key} AS _key")
+        with_cuts = keyed.join(F.broadcast(self._cuts), self._cuts.columns[:-1], how)
+        located = count_below(with_cuts, "_cuts", "_key", self._most_cuts, "_slice")
+        return located.selectExpr(*rows.columns, "-_slice AS _slice" if self._descending else "_slice")
 
     def _cut_large_groups(self, rows: DataFrame) -> None:
+        """Take every few keys of a sorted sample as cuts. Groups too small to be sampled that often get none."""
         limit = slice_rows(rows.sparkSession)
-        large = rows.groupBy(*self._group).count().where(F.col("count") > limit)
-        large_rows = large.agg(F.sum("count")).first()[0]
-        if not large_rows:
+        sizes = rows.groupBy(*self._group).count()
+        largest, total = sizes.selectExpr("coalesce(max(count), 0)", "sum(count)").first()
+        if largest <= limit:
             return
-        rows_per_slice = max(limit // 2, 2 * large_rows // MAX_CUTS, 1)
+        rows_per_slice = max(limit // 2, 2 * total // MAX_CUTS, 1)
         keys_per_slice = min(_KEYS_PER_SLICE, rows_per_slice)
         keys = rows.selectExpr(*self._group, f"{self._sort_key} AS _key")
-        sampled = keys.where(f"pmod(xxhash64(*), {rows_per_slice // keys_per_slice}) = 0")
-        in_group = Window.partitionBy(*self._group)
-        sampled = sampled.select(
-            "*",
-            F.row_number().over(in_group.orderBy("_key")).alias("_place"),
-            F.count("*").over(in_group).alias("_sampled"),
+        sample = keys.where(f"pmod(xxhash64(*), {rows_per_slice // keys_per_slice}) = 0").selectExpr(
+            "*", f"row_number() OVER (PARTITION BY {', '.join(self._group)} ORDER BY _key) AS _place"
         )
-        chosen = sampled.where(f"_place % {keys_per_slice} = 0").orderBy(F.desc("_sampled")).limit(MAX_CUTS)
+        chosen = sample.where(f"_place % {keys_per_slice} = 0").limit(MAX_CUTS)
         cuts = materialize(chosen.groupBy(*self._group).agg(F.expr("sort_array(collect_list(_key)) AS _cuts")), "cuts")
-        self._most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        self._most_cuts = cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()[0]
         self._cuts = cuts if self._most_cuts else None
 
 
-def _known_small(rows: DataFrame, largest: int | None) -> bool:
-    return largest is not None and largest <= slice_rows(rows.sparkSession)
-
-
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, *, largest: int | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, *, bounded: bool = False
 ) -> DataFrame:
     """Number the rows of each group from 1, computing `rows` only once."""
-    if not _known_small(rows, largest):
+    if not bounded:
         rows = materialize(rows, name)
-    return Ordering(rows, group, order, largest=largest).number(rows, name)
+    return Ordering(rows, group, order, bounded=bounded).number(rows, name)

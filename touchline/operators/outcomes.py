@@ -20,7 +20,7 @@ _RESULT_COUNTS = (
 
 def by_rank_gap(matches: DataFrame) -> DataFrame:
     """Results and mean strength for each difference between the two teams' pre-match ranks."""
-    results = matches.where(F.col("ftr").isin(*CLASSES[3])).join(match_standings(matches), ROW_KEY)
+    results = matches.where(F.col("ftr").isin(*CLASSES[3])).join(match_standings(matches).hint("merge"), ROW_KEY)
     return (
         differences(per_game_rates(results), "rank", "gd")
         .groupBy("rank_diff")

@@ -2,44 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import MATCH_ORDER, kickoff
-from touchline.operators.ordering import Ordering
+from touchline.operators.ordering import Ordering, slice_rows
 from touchline.schema import SEASON_KEY
 
 
 class Extent(NamedTuple):
-    """The most matches in any one season and league, which bound the groups of all later steps."""
+    """Whether every season, and every league, has few enough matches for one task."""
 
-    season: int
-    league: int
-
-    @property
-    def season_sides(self) -> int:
-        """A bound on a season's teams, and on the rows of one team in it."""
-        return 2 * self.season
+    small_seasons: bool
+    small_leagues: bool
 
 
 def measure(matches: DataFrame) -> Extent:
-    """Count the largest season and league in one pass over two columns."""
-    seasons = matches.groupBy(*SEASON_KEY).count()
-    leagues = seasons.groupBy("league").agg(F.expr("max(count) AS season"), F.expr("sum(count) AS total"))
-    return Extent(*leagues.selectExpr("coalesce(max(season), 0)", "coalesce(max(total), 0)").first())
+    """Size up the largest season and league in one pass over two columns."""
+    counts = matches.rollup(*SEASON_KEY).count().where("league IS NOT NULL")
+    large = counts.where(F.col("count") > slice_rows(matches.sparkSession))
+    return Extent(*large.selectExpr("count(season) = 0", "count(*) = 0").first())
 
 
-def season_profiles(matches: DataFrame) -> DataFrame:
-    """Whether each season is `timed`, has any kickoff time, and how many states its teams pass through.
+def by_season_size(
+    matches: DataFrame, job: Callable[[DataFrame, bool], DataFrame], extent: Extent | None = None
+) -> DataFrame:
+    """Run `job(matches, bounded)`, which treats each season on its own, in the way that suits its size.
 
-    A team has one state before each of its rows and one after the last.
+    Ordinary seasons are shuffled once, after which all of the job's windows and aggregates are local.
+    Very large ones go through the job apart, where every step shares them out by its own finer key.
     """
-    named = matches.selectExpr(*SEASON_KEY, "kickoff_time", "explode(array(home_team, away_team)) AS team")
-    return named.groupBy(*SEASON_KEY).agg(
-        F.expr("count(kickoff_time) > 0 AS timed"), F.expr("count(*) + count(DISTINCT team) AS season_states")
-    )
+    if (extent or measure(matches)).small_seasons:
+        return job(matches.repartition(*SEASON_KEY), True)
+    sizes = matches.groupBy(*SEASON_KEY).count()
+    large = materialize(sizes.where(F.col("count") > slice_rows(matches.sparkSession)), "large-seasons")
+    ordinary = job(matches.join(large, SEASON_KEY, "left_anti").repartition(*SEASON_KEY), True)
+    return ordinary.unionByName(job(materialize(matches.join(large, SEASON_KEY, "left_semi"), "matches"), False))
 
 
 def match_days(matches: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import CLOCK
-from touchline.operators.ordering import Ordering
 from touchline.schema import ROW_KEY, SIDES, TEAM_KEY
 
 WIN_POINTS = 3
@@ -18,14 +17,15 @@ DRAW_POINTS = 1
 SERIES_ORDER = ["match_date", "clock", "match_id", "is_away"]
 
 
-def team_rows(matches: DataFrame) -> DataFrame:
-    """Two rows per match, with goals, cards and points from each team's view.
+def team_rows(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Two rows per match, with goals, cards and points from each team's view, and the columns `keep`.
 
     The three kinds of points differ on rows whose result is missing or malformed: `form_points` is
     null, `season_points` is 0, and `table_points` counts a draw if both goal counts are known.
     """
     sides = matches.selectExpr("*", "explode(array(false, true)) AS is_away").selectExpr(
         *ROW_KEY,
+        *keep,
         "match_date",
         f"{CLOCK} AS clock",
         "is_away",
@@ -48,17 +48,14 @@ def team_rows(matches: DataFrame) -> DataFrame:
     )
 
 
-def team_series(sides: DataFrame, largest: int | None = None, within: Sequence[str] = ()) -> Ordering:
-    """The chronological order of each team's rows in a season, split further by `within`."""
-    return Ordering(sides, [*TEAM_KEY, *within], SERIES_ORDER, largest=largest)
+def pair_sides(sides: DataFrame, values: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """One row per match again, with a `home_` and an `away_` column for each numeric value.
 
-
-def pair_sides(sides: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per match again, with a `home_` and an `away_` column for each numeric value."""
-    return sides.groupBy(*ROW_KEY).agg(
-        *(
-            F.expr(f"max(IF(is_away = {side == 'away'}, {name}, NULL)) AS {side}_{name}")
-            for name in values
-            for side in SIDES
-        )
-    )
+    A side may come as several rows, which then agree in all values but the `summed` ones.
+    """
+    columns = []
+    for name in values:
+        for side in SIDES:
+            own = f"IF(is_away = {side == 'away'}, {name}, NULL)"
+            columns.append(f"int(sum({own})) AS {side}_{name}" if name in summed else f"max({own}) AS {side}_{name}")
+    return sides.groupBy(*ROW_KEY).agg(*map(F.expr, columns))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import CLOCK
-from touchline.operators.live_rank import BLOCK_SIZE, rank_at_end
+from touchline.functions.dates import CLOCK, MATCH_ORDER
+from touchline.operators.live_rank import rank_terms
 from touchline.operators.ordering import Ordering, number_rows
-from touchline.operators.seasons import Extent, match_days, measure, season_profiles
-from touchline.operators.sides import WIN_POINTS, pair_sides, team_rows, team_series
+from touchline.operators.seasons import by_season_size, match_days, measure
+from touchline.operators.sides import WIN_POINTS, pair_sides, team_rows
 from touchline.operators.teams import season_rosters
-from touchline.schema import ROW_KEY, SEASON_KEY, SIDES, STANDING_VALUES, TEAM_KEY
+from touchline.schema import ROW_KEY, SEASON_KEY, STANDING_VALUES, TEAM_KEY
 from touchline.sources.scratch import materialize
 
 # What a team's row adds to its standing. A match counts once both goal counts are known.
@@ -30,108 +32,103 @@ COUNTERS = {
 TABLE_ORDER = ["-points", "-gd", "-wins", "-goals_for"]
 TABLE_COLUMNS = [*COUNTERS, "gd", "table_rank"]
 
-# A match sees the results of strictly earlier moments. Each policy names the time and the turn
-# that make up a moment together with the date.
-SNAPSHOTS = {
-    # After every row of a timed season, even among matches with the same kickoff; otherwise daily.
-    "row": ("clock", "IF(timed, bigint(match_id), 0L)"),
-    "kickoff": ("clock", "0L"),
-    "day": ("''", "0L"),
-}
+# Which results a match sees: those of all earlier rows if the season has kickoff times and otherwise
+# of earlier dates ("row"), those of earlier kickoffs ("kickoff"), or those of earlier dates ("day").
+SNAPSHOTS = ("row", "kickoff", "day")
 
 _COUNTER_SUMS = [f"int(sum({gain})) AS {name}" for name, gain in COUNTERS.items()]
 _GOAL_DIFFERENCE = "goals_for - goals_against AS gd"
-_END_OF_TIME = "struct(date_from_unix_date(2147483647) AS day, '' AS time, 0L AS turn)"
-# Columns of the team rows that have gone into the totals and need not be carried through ranking.
-_SPENT_COLUMNS = (
-    *("match_date", "clock", "side", "team", "opponent", "timed", "has_result", "goals_against"),
-    *("scored", "conceded", "yellow_cards", "red_cards", "form_points", "season_points", "table_points"),
-)
+# Greater than any match number or moment.
+_NEVER = f"{2**62}L"
 
 
-def _moment(snapshot: str) -> str:
+def _team_series(matches: DataFrame, bounded: bool, snapshot: str) -> tuple[DataFrame, Ordering]:
+    """The team rows and their order. A row sees the results of all rows with a lower `moment`."""
     if snapshot not in SNAPSHOTS:
         raise ValueError(f"snapshot must be one of {', '.join(SNAPSHOTS)}, not {snapshot!r}")
-    time, turn = SNAPSHOTS[snapshot]
-    return f"struct(match_date AS day, {time} AS time, {turn} AS turn)"
-
-
-def contenders(matches: DataFrame, extent: Extent) -> DataFrame:
-    """One row per team and season with what ranking needs: roster number, last match and closing totals."""
-    closing = f"struct({', '.join(_COUNTER_SUMS)}) AS closing"
-    last_match = "max(struct(match_date, clock, match_id)) AS last_match"
-    rosters = season_rosters(matches, extent.season_sides, also=[closing, last_match])
-    return rosters.select(*TEAM_KEY, "roster_no", "closing", "last_match").join(season_profiles(matches), SEASON_KEY)
-
+    sequence = Ordering(matches, SEASON_KEY, MATCH_ORDER, bounded=bounded)
+    numbered = sequence.number(matches, "match_no", "bigint")
+    if snapshot == "row":
+        numbered = sequence.overall(numbered, {"times": "count(kickoff_time)"}, source=matches)
+        numbered = numbered.selectExpr("*", "IF(times > 0, match_no, unix_date(match_date)) AS moment")
+    elif snapshot == "kickoff":
+        kickoff = f"struct(match_date, {CLOCK} AS clock)"
+        numbered = sequence.look_back(numbered, 1, {"tied": f"lag({kickoff}) OVER ({{window}}) = {kickoff}"})
+        numbered = sequence.carry_forward(sequence.stage(numbered), {"moment": "IF(tied, NULL, match_no)"})
+    else:
+        numbered = numbered.selectExpr("*", "bigint(unix_date(match_date)) AS moment")
+    sides = team_rows(sequence.stage(numbered), keep=["match_no", "moment"])
+    return sides, Ordering(sides, TEAM_KEY, ["match_no", "is_away"], bounded=bounded)
+
+
+def _with_totals(sides: DataFrame, series: Ordering) -> DataFrame:
+    """Add the team's counters as its match sees them, and `since`, the moment of its previous row."""
+    sides = series.look_back(sides, 1, {"since": "lag(moment) OVER ({window})"})
+    sides = series.stage(series.running_sum(sides, COUNTERS, up_to="previous"))
+    # A team's further rows of one moment see what its first one sees.
+    return series.carry_forward(sides, {name: f"IF(since = moment, NULL, int({name}))" for name in COUNTERS})
 
-def contender_series(matches: DataFrame, teams: DataFrame, extent: Extent) -> tuple[DataFrame, Ordering]:
-    """The team rows with the columns of `contenders`, and their order. Join and windows share one shuffle."""
-    sides = team_rows(matches).join(teams.drop("closing", "last_match"), TEAM_KEY)
-    # The season's size is among the window keys so that `with_rank`'s filters on it pass the windows.
-    return sides, team_series(sides, extent.season_sides, within=["season_states"])
 
+def running_totals(matches: DataFrame, snapshot: str = "row") -> DataFrame:
+    """The team rows with the season's games, wins, points, goals and cards before each match."""
+    return by_season_size(matches, lambda seasons, bounded: _with_totals(*_team_series(seasons, bounded, snapshot)))
 
-def with_totals(sides: DataFrame, series: Ordering, snapshot: str = "row") -> DataFrame:
-    """Add the team's counters as its match sees them, which it has held `since` one moment `until` this one."""
-    sides = sides.selectExpr("*", f"{_moment(snapshot)} AS until")
-    sides = series.running_sum(sides, COUNTERS, own_row=False)
-    sides = series.stage(series.look_back(sides, 1, lambda window: {"since": F.lag("until").over(window)}))
-    # A team's further rows of one moment see what its first one sees.
-    sides = series.carry_forward(sides, {name: f"IF(since = until, NULL, int({name}))" for name in COUNTERS})
-    return sides.selectExpr("*", _GOAL_DIFFERENCE)
 
+def season_standings(
+    matches: DataFrame,
+    bounded: bool,
+    snapshot: str = "row",
+    extend: Callable[[DataFrame, Ordering], DataFrame] | None = None,
+    extra_values: Sequence[str] = (),
+) -> DataFrame:
+    """`match_standings` as a job for `by_season_size`.
 
-def with_rank(sides: DataFrame, teams: DataFrame, extent: Extent, snapshot: str = "row") -> DataFrame:
-    """Add each row's `rank` among all teams of its season, idle ones included, to the output of `with_totals`."""
-    closing = teams.select(*TEAM_KEY, "roster_no", "season_states", "timed", "closing.*", "last_match.*").selectExpr(
-        "*", _GOAL_DIFFERENCE, f"{_moment(snapshot)} AS since", f"{_END_OF_TIME} AS until"
+    `extend` may add `extra_values` to the team rows while these are sorted by team anyway.
+    """
+    sides, series = _team_series(matches, bounded, snapshot)
+    ranking = {name: COUNTERS[name] for name in ("points", "wins", "goals_for", "goals_against")}
+    closing = {f"closing_{name}": f"sum({gain})" for name, gain in ranking.items()}
+    # Full ties go by first home match; teams without one follow by first away match.
+    listing = {"first_listed": f"min(match_no + IF(is_away, {_NEVER}, 0))", "last_row": "max(2 * match_no + int(is_away))"}
+    totals = _with_totals(sides, series)
+    if extend:
+        totals = extend(series.stage(totals), series)
+    totals = series.overall(totals, {**closing, **listing}, source=sides)
+
+    # A team holds the totals before each of its rows up to that row's moment, and its closing totals for ever.
+    states = totals.selectExpr(
+        "*", "explode(IF(2 * match_no + int(is_away) = last_row, array(false, true), array(false))) AS closing"
+    ).selectExpr(
+        *ROW_KEY,
+        *("is_away", "games", "yellows", "reds", "first_listed", "closing", *extra_values),
+        *(f"int(IF(closing, closing_{name}, {name})) AS {name}" for name in ranking),
+        "IF(closing, moment, since) AS since",
+        f"IF(closing, {_NEVER}, moment) AS until",
     )
-    states = sides.unionByName(closing, allowMissingColumns=True).drop(*_SPENT_COLUMNS)
     # A team's further rows of one moment sort before its first, so that it is never ahead of itself.
-    best_first = [*TABLE_ORDER, "roster_no", "NOT since <=> until", "match_id", "is_away"]
-    largest = 2 * extent.season_sides
-    # Seasons of ordinary size are ranked in one shuffle; only the others pay for the radix tree.
-    ordinary = F.col("season_states") <= BLOCK_SIZE
-    ranked = rank_at_end(states.where(ordinary), SEASON_KEY, best_first, min(largest, BLOCK_SIZE))
-    if largest > BLOCK_SIZE and not teams.where(~ordinary).isEmpty():
-        ranked = ranked.unionByName(rank_at_end(states.where(~ordinary), SEASON_KEY, best_first, largest))
-    return ranked.where("is_away IS NOT NULL")
-
-
-def running_totals(matches: DataFrame, snapshot: str = "row") -> DataFrame:
-    """The team rows with the season's games, wins, points, goals and cards before each match."""
-    timed = matches.groupBy(*SEASON_KEY).agg(F.expr("count(kickoff_time) > 0 AS timed"))
-    sides = team_rows(matches).join(timed, SEASON_KEY)
-    return with_totals(sides, team_series(sides, measure(matches).season_sides), snapshot)
+    best_first = [*TABLE_ORDER, "first_listed", "NOT since <=> until", "match_id", "is_away", "closing"]
+    terms = rank_terms(states.selectExpr("*", _GOAL_DIFFERENCE), SEASON_KEY, best_first, bounded)
+    return pair_sides(terms.where("NOT closing"), [*STANDING_VALUES, *extra_values], summed=["rank"])
 
 
 def match_standings(matches: DataFrame, snapshot: str = "row") -> DataFrame:
-    """Both teams' rank, points, wins, goal difference, games and cards before each match.
+    """Both teams' rank, points, wins, goal difference, games and cards before each match; see `SNAPSHOTS`.
 
-    `snapshot` says which results a match sees: those of all earlier rows ("row"), of earlier
-    kickoffs ("kickoff") or of earlier dates ("day").
+    The rank is among all teams of the season, idle ones included.
     """
-    extent = measure(matches)
-    teams = materialize(contenders(matches, extent), "teams")
-    return pair_sides(_ranked_sides(matches, teams, extent, snapshot), STANDING_VALUES)
-
-
-def _ranked_sides(matches: DataFrame, teams: DataFrame, extent: Extent, snapshot: str) -> DataFrame:
-    return with_rank(with_totals(*contender_series(matches, teams, extent), snapshot), teams, extent, snapshot)
+    return by_season_size(matches, lambda seasons, bounded: season_standings(seasons, bounded, snapshot))
 
 
 def rank_leaks(matches: DataFrame) -> DataFrame:
     """Per season, how far results of matches with the same kickoff have moved the pre-match ranks."""
-    extent = measure(matches)
-    teams = materialize(contenders(matches, extent), "teams")
-    # The two policies agree in a season without kickoff times.
-    seen, fair = (
-        _ranked_sides(matches, teams.where("timed"), extent, snapshot).selectExpr(
-            *ROW_KEY, f"IF(is_away, 0, {sign}rank) AS home", f"IF(is_away, {sign}rank, 0) AS away"
+
+    def shifts_of(seasons: DataFrame, bounded: bool) -> DataFrame:
+        seen, fair = (season_standings(seasons, bounded, snapshot).alias(snapshot) for snapshot in ("row", "kickoff"))
+        return seen.join(fair.hint("merge"), ROW_KEY).selectExpr(
+            *SEASON_KEY, *(f"abs(row.{side}_rank - kickoff.{side}_rank) AS {side}" for side in ("home", "away"))
         )
-        for snapshot, sign in (("row", "+"), ("kickoff", "-"))
-    )
-    shifts = seen.unionByName(fair).groupBy(*ROW_KEY).agg(*(F.expr(f"abs(sum({side})) AS {side}") for side in SIDES))
+
+    shifts = by_season_size(matches, shifts_of)
     leaks = shifts.groupBy(*SEASON_KEY).agg(
         F.expr("count_if(home + away > 0) AS leaked"),
         F.expr("sum(home + away) AS total_shift"),
@@ -146,11 +143,11 @@ def rank_leaks(matches: DataFrame) -> DataFrame:
 
 def daily_tables(matches: DataFrame) -> DataFrame:
     """The whole table at the start of each match day: every team of the season on every `table_date`."""
-    extent = measure(matches)
+    bounded = measure(matches).small_seasons
     days = materialize(match_days(matches).drop("timed"), "days")
     played = team_rows(matches).groupBy(*TEAM_KEY, "match_date").agg(*map(F.expr, _COUNTER_SUMS))
     opening = (
-        season_rosters(matches, extent.season_sides)
+        season_rosters(matches, bounded)
         .join(days.where("day_no = 1"), SEASON_KEY)
         .selectExpr(*TEAM_KEY, "roster_no", "season_days", "0 AS day_no", *(f"0 AS {name}" for name in COUNTERS))
     )
@@ -168,7 +165,7 @@ def daily_tables(matches: DataFrame) -> DataFrame:
         "*", _GOAL_DIFFERENCE, "explode(sequence(first_day, last_day)) AS day_no"
     )
     table = [*SEASON_KEY, "day_no"]
-    ranked = number_rows(entries, table, [*TABLE_ORDER, "roster_no"], "table_rank", largest=extent.season_sides)
+    ranked = number_rows(entries, table, [*TABLE_ORDER, "roster_no"], "table_rank", bounded=bounded)
     return ranked.join(days, table).selectExpr(*SEASON_KEY, "match_date AS table_date", "team", *TABLE_COLUMNS)
 
 

@@ -1,39 +1,35 @@
 """One row per team: rosters, final tables, last season's ranks and stadium codes.
 
-`largest` is an optional bound on the teams of a season or league; see `Ordering`.
+`bounded` says that no season or league is too large for one task; see `Ordering`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import CLOCK, shift_season
 from touchline.operators.ordering import number_rows
 from touchline.operators.sides import team_rows
-from touchline.schema import SEASON_KEY, TEAM_KEY
+from touchline.schema import SEASON_KEY, SIDES, TEAM_KEY
 
 # Last season's rank of a team that has none, whatever the size of its league.
 NEWCOMER_RANK = 19
 
 
-def season_rosters(matches: DataFrame, largest: int | None = None, also: Sequence[str] = ()) -> DataFrame:
+def season_rosters(matches: DataFrame, bounded: bool = False) -> DataFrame:
     """Each season's teams with `roster_no`, the order that breaks full ties in the standings.
 
-    Teams are numbered by their first home match; those without one follow by their first away
-    match. `also` adds further SQL aggregates over the team's rows.
+    Teams are numbered by their first home match; those without one follow by their first away match.
     """
     aggregates = [
         "count_if(NOT is_away) AS home_matches",
         "count_if(is_away) AS away_matches",
         "min(match_date) AS first_date",
         "min(struct(is_away, match_date, clock, match_id)) AS first_listing",
-        *also,
     ]
     teams = team_rows(matches).groupBy(*TEAM_KEY).agg(*map(F.expr, aggregates))
-    return number_rows(teams, SEASON_KEY, ["first_listing"], "roster_no", largest=largest).drop("first_listing")
+    return number_rows(teams, SEASON_KEY, ["first_listing"], "roster_no", bounded=bounded).drop("first_listing")
 
 
 def season_totals(matches: DataFrame) -> DataFrame:
@@ -51,10 +47,10 @@ def season_totals(matches: DataFrame) -> DataFrame:
     return totals.selectExpr("*", "goals_for - goals_against AS gd")
 
 
-def final_ranks(matches: DataFrame, largest: int | None = None) -> DataFrame:
+def final_ranks(matches: DataFrame, bounded: bool = False) -> DataFrame:
     """The season totals with `final_rank`. Unlike in the standings, wins play no role and names break ties."""
     best_first = ["-points", "-gd", "-goals_for", "team"]
-    return number_rows(season_totals(matches), SEASON_KEY, best_first, "final_rank", largest=largest)
+    return number_rows(season_totals(matches), SEASON_KEY, best_first, "final_rank", bounded=bounded)
 
 
 def last_ranks(finals: DataFrame, prior_ranks: DataFrame | None = None) -> DataFrame:
@@ -70,13 +66,24 @@ def last_ranks(finals: DataFrame, prior_ranks: DataFrame | None = None) -> DataF
     return best.where("last_rank IS NOT NULL")
 
 
-def attach_last_rank(teams: DataFrame, ranks: DataFrame, newcomer_rank: int = NEWCOMER_RANK) -> DataFrame:
-    """Add `last_rank` from `last_ranks` to rows that name a team and season, and flag each `newcomer`."""
-    return teams.join(ranks, TEAM_KEY, "left").withColumns(
-        {"newcomer": F.expr("last_rank IS NULL"), "last_rank": F.expr(f"coalesce(last_rank, {newcomer_rank:d})")}
+def attach_last_rank(
+    rows: DataFrame, ranks: DataFrame, prefix: str = "", newcomer_rank: int = NEWCOMER_RANK
+) -> DataFrame:
+    """Look `<prefix>team` up in `last_ranks`, and add `<prefix>last_rank` and `<prefix>newcomer`."""
+    rank = f"{prefix}last_rank"
+    lookup = ranks.selectExpr(*SEASON_KEY, f"team AS {prefix}team", f"last_rank AS {rank}")
+    return rows.join(lookup, [*SEASON_KEY, f"{prefix}team"], "left").withColumns(
+        {f"{prefix}newcomer": F.expr(f"{rank} IS NULL"), rank: F.expr(f"coalesce({rank}, {newcomer_rank:d})")}
     )
 
 
+def attach_last_ranks(matches: DataFrame, ranks: DataFrame, newcomer_rank: int = NEWCOMER_RANK) -> DataFrame:
+    """Add `home_last_rank` and `away_last_rank` to matches."""
+    for side in SIDES:
+        matches = attach_last_rank(matches, ranks, f"{side}_", newcomer_rank)
+    return matches
+
+
 def roster_changes(finals: DataFrame) -> DataFrame:
     """Teams that joined or left between two consecutive stored seasons, filed under the later one."""
     later = finals.selectExpr(*TEAM_KEY, "'joined' AS movement", "appearances", "final_rank")
@@ -87,12 +94,12 @@ def roster_changes(finals: DataFrame) -> DataFrame:
     return moved.join(consecutive, SEASON_KEY, "left_semi")
 
 
-def stadium_codes(matches: DataFrame, largest: int | None = None) -> DataFrame:
+def stadium_codes(matches: DataFrame, bounded: bool = False) -> DataFrame:
     """A code from 0 for each home team of a league, by its first home match in the league's history."""
     hosts = matches.groupBy("league", F.expr("home_team AS team")).agg(
         F.expr(f"min(struct(season, match_date, {CLOCK} AS clock, match_id)) AS first_match"),
         F.expr("count(*) AS home_matches"),
     )
-    return number_rows(hosts, ["league"], ["first_match"], "place", largest=largest).selectExpr(
+    return number_rows(hosts, ["league"], ["first_match"], "place", bounded=bounded).selectExpr(
         "league", "team", "place - 1 AS stadium", "first_match.match_id AS first_match_id", "home_matches"
     )

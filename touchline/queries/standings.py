@@ -81,8 +81,7 @@ def last_season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' final rank in the previous season: computed, else hand-typed, else that of a newcomer."""
     matches = _matches(spark, data_dir)
     ranks = teams.last_ranks(teams.final_ranks(matches), read_table(spark, data_dir, "prior_ranks"))
-    paired = sides.pair_sides(teams.attach_last_rank(sides.team_rows(matches), ranks), ["last_rank"])
-    return differences(paired, "last_rank").select(
+    return differences(teams.attach_last_ranks(matches, ranks), "last_rank").select(
         "match_id", previous_season().alias("previous_season"), *per_side("last_rank"), "last_rank_diff"
     )
 
