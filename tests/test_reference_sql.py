@@ -1,0 +1,56 @@
+"""Every query that has reference SQL returns exactly what the SQL returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.builders import land
+from tests.comparison import assert_same_rows, run_sql
+from touchline.operators.ordering import SLICE_ROWS_SETTING
+from touchline.queries.catalog import all_queries, reference_sql
+from touchline.sources.tables import SCHEMAS
+
+QUERIES, SQL = all_queries(), reference_sql()
+
+# Between them these use every ordering that cuts large groups into slices.
+ORDERED_QUERIES = [
+    "corrected_feature_table",
+    "download_change_log",
+    "export_feature_csv",
+    "league_table_by_day",
+    "match_sequence",
+    "precision_recall_curve",
+    "replay_store_updates",
+    "rescheduled_fixtures",
+    "search_history",
+    "stream_league_tables",
+]
+
+
+def check(spark, name, data_dir):
+    assert_same_rows(QUERIES[name](spark, str(data_dir)), run_sql(SQL[name], data_dir))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_messy_tables(spark, messy_dir, name):
+    check(spark, name, messy_dir)
+
+
+@pytest.mark.parametrize("name", ORDERED_QUERIES)
+def test_with_every_group_cut_into_slices(spark, configure, messy_dir, name):
+    configure(SLICE_ROWS_SETTING, 4)
+    check(spark, name, messy_dir)
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", SQL)
+def test_on_sample_tables(spark, data_root, name):
+    check(spark, name, data_root / "sf0.01")
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    for table in SCHEMAS:
+        land(tmp_path, table, [])
+    assert QUERIES[name](spark, str(tmp_path)).collect() == []

@@ -13,7 +13,7 @@ from touchline.functions.probabilities import clipped_loss
 from touchline.schema import CLASSES, PROBABILITY_COLUMNS, require_columns
 
 _LETTERS = CLASSES[3]
-_SQUARED_ERRORS = {letter: f"pow({column} - int(ftr = '{letter}'), 2)" for letter, column in PROBABILITY_COLUMNS.items()}
+_SQUARED_ERRORS = {letter: f"pow({name} - int(ftr = '{letter}'), 2)" for letter, name in PROBABILITY_COLUMNS.items()}
 
 
 def _matthews() -> str:
@@ -54,8 +54,8 @@ def summarize(graded: DataFrame, by: Sequence[str], measures: Sequence[str] = HE
 def confusion_matrix(graded: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts by `actual` and `predicted` class, empty cells included, and their share of the whole matrix."""
     cells = ", ".join(
-        f"struct('{actual}' AS actual, '{guess}' AS predicted, count_if(ftr = '{actual}' AND predicted = '{guess}') AS n)"
-        for actual, guess in product(_LETTERS, repeat=2)
+        f"struct('{true}' AS actual, '{guess}' AS predicted, count_if(ftr = '{true}' AND predicted = '{guess}') AS n)"
+        for true, guess in product(_LETTERS, repeat=2)
     )
     matrices = graded.groupBy(*by, "ways").agg(F.expr(f"array({cells}) AS cells"), F.expr("count(*) AS total"))
     return (
@@ -96,7 +96,9 @@ def brier_by_class(graded: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         class_rows(graded, by)
         .groupBy(*by, "ways", "outcome")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(hit) AS positives"), F.expr("avg(pow(probability - hit, 2)) AS brier"))
+        .agg(
+            F.expr("count(*) AS n"), F.expr("sum(hit) AS positives"), F.expr("avg(pow(probability - hit, 2)) AS brier")
+        )
     )
 
 
@@ -109,7 +111,9 @@ def versus_market(graded: DataFrame, by: Sequence[str]) -> DataFrame:
     book = f"{implied['H']} + IF(ways = 3, {implied['D']}, 0) + {implied['A']}"
     priced = graded.selectExpr("*", f"CASE ftr {true_class} END / ({book}) AS p_market").where("p_market IS NOT NULL")
     return priced.groupBy("ways", *by).agg(
-        F.expr("count(*) AS n"), F.expr("avg(loss) AS log_loss"), F.avg(clipped_loss("p_market")).alias("market_log_loss")
+        F.expr("count(*) AS n"),
+        F.expr("avg(loss) AS log_loss"),
+        F.avg(clipped_loss("p_market")).alias("market_log_loss"),
     )
 
 
@@ -132,7 +136,10 @@ def paired_comparison(graded: DataFrame) -> DataFrame:
     # Each pair appears twice, once with each model's losses; the counts are taken from the first.
     pairs = panels.selectExpr("*", "inline(arrays_zip(panel, verdicts)) AS (rival, rival_correct)")
     pairs = pairs.where("rival <> model_name").selectExpr(
-        "*", "least(model_name, rival) AS model_a", "greatest(model_name, rival) AS model_b", "model_name < rival AS is_a"
+        "*",
+        "least(model_name, rival) AS model_a",
+        "greatest(model_name, rival) AS model_b",
+        "model_name < rival AS is_a",
     )
     counts = {
         "n": "true",

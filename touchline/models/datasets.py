@@ -66,4 +66,5 @@ def training_set(features: DataFrame, ways: int, columns: Sequence[str], splits:
     bounded = max(sizes.values(), default=0) <= slice_rows(rows.sparkSession)
     ordering = Ordering(rows, ["year"], _INPUT_ORDER, bounded=bounded)
     input_no = f"place + cast(map({earlier}) AS map<int, bigint>)[year] AS input_no"
-    return ordering.number(rows, "place", "bigint").selectExpr("match_id", input_no, "league", "split", "label", *columns)
+    numbered = ordering.number(rows, "place", "bigint")
+    return numbered.selectExpr("match_id", input_no, "league", "split", "label", *columns)

@@ -53,7 +53,8 @@ def predict(model: pa.Table, rows: pa.Table | pa.RecordBatch, keep: list[str]) -
     final = [deque(stages, maxlen=1).pop() for stages in _members(model, rows)]
     chances = dict(zip(model["classes"][0].as_py(), _average(model, final)))
     draw = chances.get("D", pa.nulls(len(rows), pa.float64()))
-    return pa.table({**{name: rows[name] for name in keep}, "p_home": chances["H"], "p_draw": draw, "p_away": chances["A"]})
+    kept = {name: rows[name] for name in keep}
+    return pa.table({**kept, "p_home": chances["H"], "p_draw": draw, "p_away": chances["A"]})
 
 
 def round_losses(model: pa.Table, rows: pa.Table | pa.RecordBatch, clip: float) -> pa.Table:

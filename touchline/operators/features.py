@@ -23,6 +23,7 @@ from touchline.schema import (
     SIDES,
     TEAM_KEY,
     require_columns,
+    row_id_of,
 )
 
 
@@ -67,17 +68,16 @@ def build_features(
     matches: DataFrame,
     prior_ranks: DataFrame | None = None,
     rules: FeatureRules = STANDARD_RULES,
-    row_id: str = "match_id",
     seasons: DataFrame | None = None,
 ) -> DataFrame:
     """One row per match, played or not, with its own columns and its features.
 
     Args:
         prior_ranks: hand-typed final ranks for seasons of which there are no matches.
-        row_id: the column that is unique, and rises in file order, within a league and season.
         seasons: the leagues and seasons whose rows are wanted, if not all. The other seasons then
             only supply last ranks and stadium codes.
     """
+    row_id = row_id_of(matches)
     require_columns(matches, [*SEASON_KEY, row_id, *MATCH_COLUMNS], "the match table")
     if prior_ranks is not None:
         require_columns(prior_ranks, [*TEAM_KEY, "listed_rank"], "the table of prior ranks")

@@ -28,43 +28,55 @@ _BRANCHES = 1 << _BRANCH_BITS
 _BITMAP_SIZE = 60
 
 
-def rank_terms(states: DataFrame, group: Sequence[str], best_first: Sequence[str], bounded: bool = False) -> DataFrame:
-    """Each state once per tree level, with a `rank` column that sums to its rank at its `until`.
+def rank_terms(
+    states: DataFrame, group: Sequence[str], best_first: Sequence[str], identity: Sequence[str], bounded: bool = False
+) -> DataFrame:
+    """One or more rows per state whose `rank` column sums to the state's rank at its `until`.
 
     Args:
         states: rows with comparable `since` and `until` columns. A null `since` is the beginning.
-        best_first: SQL expressions that order a group's states without ties.
+        best_first: SQL expressions that order a group's states.
+        identity: the columns that tell a group's states apart, and break the remaining ties. Other
+            columns are returned too, but may be null on all of a state's rows but one.
         bounded: the caller has checked that every group suits one task.
     """
     if not bounded:
         states = materialize(states, "states")
-    table = Ordering(states, group, best_first, bounded=bounded)
-    placed = table.stage(table.overall(table.number(states, "place", "bigint"), {"places": "count(*)"}, source=states))
+    # A local sweep carries all columns along. One that is shuffled leaves them behind.
+    carried = states.columns if bounded else [*group, *identity, "since", "until"]
+    table = Ordering(states, group, [*best_first, *identity], bounded=bounded)
+    placed = table.overall(table.number(states, "place", "bigint"), {"places": "count(*)"}, source=states)
+    events = _events(table.stage(placed.selectExpr(*carried, "place - 1 AS place", "places")))
 
-    # Time runs backwards: a state is switched on (1) at `until` and off (-1) at `since`. At the lowest
-    # level, the switches of a moment tie and so see each other. Higher up a moment may be too large for
-    # one task, so there each state asks (0) in a row of its own that sorts after the moment's switches.
-    last_bitmap = f"(places - 1) DIV {_BITMAP_SIZE}"
-    events = (
-        placed.selectExpr("*", f"explode(sequence(0, int((length(bin({last_bitmap})) - 1) DIV {_BRANCH_BITS}))) AS level")
-        .selectExpr("*", "explode(IF(level = 0, array(1, -1), array(1, -1, 0))) AS change")
-        .where("change >= 0 OR since IS NOT NULL")
-        .selectExpr(
-            *states.columns,
-            "level",
-            f"((place - 1) DIV {_BITMAP_SIZE}) >> ({_BRANCH_BITS} * (level + 1)) AS node",
-            f"int((((place - 1) DIV {_BITMAP_SIZE}) >> ({_BRANCH_BITS} * level)) % {_BRANCHES}) AS branch",
-            f"change * IF(level = 0, 1L << int((place - 1) % {_BITMAP_SIZE}), 1L) AS weight",
-            "IF(change < 0, since, until) AS moment",
-            "IF(level = 0, 0L, IF(change = 0, -place, place)) AS turn",
-            "change = IF(level = 0, 1, 0) AS asks",
-        )
-    )
     sweep = Ordering(events, [*group, "level", "node"], ["moment", "turn"], descending=True, bounded=bounded)
     held = {f"held_{n}": f"IF(branch = {n}, weight, 0L)" for n in range(_BRANCHES)}
     answers = sweep.running_sum(events, held, up_to="ties").where("asks")
-
     before = [f"IF(branch > {n}, held_{n}, 0L)" for n in range(_BRANCHES - 1)]
     own_bitmap = f"array({', '.join(held)})[branch] & (weight - 1)"
     lowest = " + ".join(f"bit_count({bitmap})" for bitmap in [own_bitmap, *before])
-    return answers.selectExpr(*states.columns, f"IF(level = 0, 1 + {lowest}, {' + '.join(before)}) AS rank")
+    terms = answers.selectExpr(*carried, f"IF(level = 0, 1 + {lowest}, {' + '.join(before)}) AS rank")
+    return terms if bounded else terms.unionByName(states, allowMissingColumns=True)
+
+
+def _events(placed: DataFrame) -> DataFrame:
+    """What each state does at each node above it. Time runs backwards: it comes on at `until`, off at `since`.
+
+    At the lowest level the switches of a moment tie, so a state sees them all as it comes on. Higher
+    up a moment may be too large for one task, and a state asks in a row of its own that sorts last.
+    """
+    top_level = f"int((length(bin((places - 1) DIV {_BITMAP_SIZE})) - 1) DIV {_BRANCH_BITS})"
+    path = f"((place DIV {_BITMAP_SIZE}) >> ({_BRANCH_BITS} * level))"
+    return (
+        placed.selectExpr("*", f"explode(sequence(0, {top_level})) AS level")
+        .selectExpr("*", "explode(IF(level = 0, array(1, -1), array(1, -1, 0))) AS change")
+        .selectExpr(
+            "*",
+            f"{path} >> {_BRANCH_BITS} AS node",
+            f"int({path} % {_BRANCHES}) AS branch",
+            f"change * IF(level = 0, 1L << int(place % {_BITMAP_SIZE}), 1L) AS weight",
+            "IF(change < 0, since, until) AS moment",
+            "CASE WHEN level = 0 THEN 0 WHEN change = 0 THEN -1 - place ELSE place END AS turn",
+            "change = IF(level = 0, 1, 0) AS asks",
+        )
+        .where(f"moment IS NOT NULL AND (level = 0 OR branch <> IF(asks, 0, {_BRANCHES - 1}))")
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.touchline.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 100_000
 # Slices grow rather than multiply beyond this many cuts, which bounds all that is broadcast here.
 MAX_CUTS = 50_000
 # Sampled keys per slice. More of them make the slices more even.
@@ -154,9 +154,9 @@ class Ordering:
             return _with_sql(rows, {name: merge.format(own=own[name], earlier="NULL") for name in values})
         # Shuffling by slice is explicit, as the window alone would be content with rows partitioned by group.
         key = [*self._group, "_slice"]
-        sliced = self._sliced(rows).repartition(*key)
-        joined = sliced.join(F.broadcast(self._earlier_slices(rows, kind, values)), key, "left")
-        merged = {name: merge.format(own=own[name], earlier=f"_earlier.{name}") for name in values}
+        windowed = _with_sql(self._sliced(rows).repartition(*key), own)
+        joined = windowed.join(F.broadcast(self._earlier_slices(rows, kind, values)), key, "left")
+        merged = {name: merge.format(own=name, earlier=f"_earlier.{name}") for name in values}
         return _with_sql(joined, merged).selectExpr(*dict.fromkeys([*rows.columns, *values]))
 
     def _earlier_slices(self, rows: DataFrame, kind: str, values: Mapping[str, str]) -> DataFrame:
@@ -175,7 +175,8 @@ class Ordering:
         """Copies of each slice's last rows for the next `reach` slices, as these may be very short."""
         from_end = _with_sql(self._sliced(rows, "inner"), {"_step": f"row_number() OVER ({self._window(True)})"})
         group = f"PARTITION BY {', '.join(self._group)}"
-        tails = _with_sql(from_end.where(f"_step <= {reach}"), {"_step": f"dense_rank() OVER ({group} ORDER BY _slice)"})
+        tails = from_end.where(f"_step <= {reach}")
+        tails = _with_sql(tails, {"_step": f"dense_rank() OVER ({group} ORDER BY _slice)"})
         ahead = f"{group} ORDER BY _step RANGE BETWEEN 1 FOLLOWING AND {max(reach, 1)} FOLLOWING"
         lent = _with_sql(tails, {"_next": f"collect_set(_slice) OVER ({ahead})"})
         return lent.selectExpr(*rows.columns, "explode(_next) AS _slice")

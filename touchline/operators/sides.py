@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import CLOCK
-from touchline.schema import ROW_KEY, SIDES, TEAM_KEY
+from touchline.schema import ROW_KEY, SIDES
 
 WIN_POINTS = 3
 DRAW_POINTS = 1

@@ -38,6 +38,7 @@ SNAPSHOTS = ("row", "kickoff", "day")
 
 _COUNTER_SUMS = [f"int(sum({gain})) AS {name}" for name, gain in COUNTERS.items()]
 _GOAL_DIFFERENCE = "goals_for - goals_against AS gd"
+_ROW_NO = "2 * match_no + int(is_away)"
 # Greater than any match number or moment.
 _NEVER = f"{2**62}L"
 
@@ -89,7 +90,7 @@ def season_standings(
     ranking = {name: COUNTERS[name] for name in ("points", "wins", "goals_for", "goals_against")}
     closing = {f"closing_{name}": f"sum({gain})" for name, gain in ranking.items()}
     # Full ties go by first home match; teams without one follow by first away match.
-    listing = {"first_listed": f"min(match_no + IF(is_away, {_NEVER}, 0))", "last_row": "max(2 * match_no + int(is_away))"}
+    listing = {"first_listed": f"min(match_no + IF(is_away, {_NEVER}, 0))", "last_row": f"max({_ROW_NO})"}
     totals = _with_totals(sides, series)
     if extend:
         totals = extend(series.stage(totals), series)
@@ -97,7 +98,7 @@ def season_standings(
 
     # A team holds the totals before each of its rows up to that row's moment, and its closing totals for ever.
     states = totals.selectExpr(
-        "*", "explode(IF(2 * match_no + int(is_away) = last_row, array(false, true), array(false))) AS closing"
+        "*", f"explode(IF({_ROW_NO} = last_row, array(false, true), array(false))) AS closing"
     ).selectExpr(
         *ROW_KEY,
         *("is_away", "games", "yellows", "reds", "first_listed", "closing", *extra_values),
@@ -106,8 +107,9 @@ def season_standings(
         f"IF(closing, {_NEVER}, moment) AS until",
     )
     # A team's further rows of one moment sort before its first, so that it is never ahead of itself.
-    best_first = [*TABLE_ORDER, "first_listed", "NOT since <=> until", "match_id", "is_away", "closing"]
-    terms = rank_terms(states.selectExpr("*", _GOAL_DIFFERENCE), SEASON_KEY, best_first, bounded)
+    best_first = [*TABLE_ORDER, "first_listed", "NOT since <=> until"]
+    identity = ["match_id", "is_away", "closing"]
+    terms = rank_terms(states.selectExpr("*", _GOAL_DIFFERENCE), SEASON_KEY, best_first, identity, bounded)
     return pair_sides(terms.where("NOT closing"), [*STANDING_VALUES, *extra_values], summed=["rank"])
 
 

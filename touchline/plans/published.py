@@ -36,5 +36,6 @@ def publish_display_lines(workspace: Workspace, forecasts: DataFrame, matches: D
     lines = workspace.table("display_lines").write(
         shown.select("model_name", "match_id", "ways", "league", "match_date", line)
     )
-    write_league_text(lines, workspace.path("exports/display_lines"), "display_line", ["match_date", "match_id", "model_name"])
+    order = ["match_date", "match_id", "model_name"]
+    write_league_text(lines, workspace.path("exports/display_lines"), "display_line", order)
     return lines

@@ -16,7 +16,7 @@ from touchline.models.prediction import predict
 from touchline.models.settings import BASELINE, DEFAULT_SPLITS, TUNED_THREE_WAY, TUNED_TWO_WAY, Recipe, Settings, Splits
 from touchline.models.training import feature_importances, fit_models
 from touchline.plans.workspace import Workspace
-from touchline.schema import ALL_FEATURES, REDUCED_FEATURES, SEASON_KEY, per_side, without
+from touchline.schema import ALL_FEATURES, REDUCED_FEATURES, SEASON_KEY, per_side, row_id_of, without
 from touchline.sources.versioned import VersionedTable
 
 # Importance reports leave out each model's weakest features: they list 31 of 34, or 24 of 27.
@@ -43,7 +43,10 @@ def three_way_variants(tuned: Settings = TUNED_THREE_WAY, splits: Splits = DEFAU
 
 def two_way_variants(tuned: Settings = TUNED_TWO_WAY, splits: Splits = DEFAULT_SPLITS) -> list[Recipe]:
     """The home/away models to compare."""
-    return [Recipe(name, 2, settings, ALL_FEATURES, splits.train) for name, settings in (("baseline", BASELINE), ("tuned", tuned))]
+    return [
+        Recipe("baseline", 2, BASELINE, ALL_FEATURES, splits.train),
+        Recipe("tuned", 2, tuned, ALL_FEATURES, splits.train),
+    ]
 
 
 def examples_for(features: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
@@ -70,7 +73,7 @@ class Holdout:
         features = workspace.features.read()
         models = holdout.table("models").write(fit_models(features, holdout.recipes))
         tests = examples_for(features, [replace(recipe, seasons=seasons) for recipe, seasons in test_seasons.items()])
-        holdout.table("probabilities").write(grade(predict(models, tests, ["match_id", *SEASON_KEY, "ftr"])))
+        holdout.table("probabilities").write(grade(predict(models, tests, [row_id_of(tests), *SEASON_KEY, "ftr"])))
         return holdout
 
     def table(self, name: str) -> VersionedTable:

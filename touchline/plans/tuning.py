@@ -43,7 +43,7 @@ def tune(
     finished = set()
     if log.exists():
         if not log.has_marks(definition):
-            raise ValueError(f"the log of search {search.name} was made with other ranges or seasons; choose a new name")
+            raise ValueError(f"search {search.name} was logged with other ranges or seasons; choose a new name")
         finished = {row.trial_no for row in log.read().select("trial_no").collect()}
     pending = [number for number in range(trials) if number not in finished]
     size = trials_per_batch or 2 * workspace.spark.sparkContext.defaultParallelism
@@ -57,6 +57,14 @@ def tune(
     return logged.join(best.selectExpr("trial_no", "true AS is_best"), "trial_no", "left").fillna(False, ["is_best"])
 
 
+def best_settings(workspace: Workspace, search: Search) -> Settings:
+    """The settings of the best trial that `tune` has published, ready for a `Recipe`."""
+    best = workspace.table(f"searches/{search.name}/best").read().select(*TUNABLE).first()
+    if best is None:
+        raise ValueError(f"search {search.name} has no finished trial")
+    return Settings(seed=search.seed, **best.asDict())
+
+
 def _run_trials(features: DataFrame, search: Search, numbers: Sequence[int], splits: Splits) -> DataFrame:
     recipes = [Recipe(str(n), search.ways, search.settings(n), ALL_FEATURES, splits.train) for n in numbers]
     models = materialize(fit_models(features, recipes), "trial-models")
@@ -67,8 +75,8 @@ def _run_trials(features: DataFrame, search: Search, numbers: Sequence[int], spl
     else:
         curves = losses_by_round(models, validation).withColumnRenamed("log_loss", "valid_loss")
         losses = stop_early(curves, search.patience).where("is_best")
-    tried = models.where("member = 0").select("model", "n_train", F.from_json("settings", _SETTINGS_SCHEMA).alias("tried"))
-    return tried.join(losses, "model").selectExpr(
+    tried = models.where("member = 0").withColumn("tried", F.from_json("settings", _SETTINGS_SCHEMA))
+    return tried.select("model", "n_train", "tried").join(losses, "model").selectExpr(
         f"{search.seed:d}L AS study_id",
         "bigint(model) AS trial_id",
         "int(model) AS trial_no",
@@ -99,7 +107,8 @@ def train_with_early_stopping(
         )
         for split, seasons in (("train", splits.train), ("valid", splits.valid))
     )
-    curve = workspace.table("early_stopping/curve").write(stop_early(train.join(valid, ["model", "round_no"]), patience))
+    losses = train.join(valid, ["model", "round_no"])
+    curve = workspace.table("early_stopping/curve").write(stop_early(losses, patience))
     best = curve.where("is_best").selectExpr("model", "round_no AS last_round")
     workspace.table("early_stopping/models").write(first_rounds(models, best))
     return curve

@@ -25,7 +25,8 @@ SCORED = f"""{_USABLE}, scored AS (
          {_loss("p_true")} AS loss
   FROM usable JOIN stored_matches USING (match_id) WHERE list_contains(classes, ftr)
 ), all_pairs AS (
-  SELECT *, (outcome = ftr)::INTEGER AS hit FROM (SELECT *, unnest(classes) AS outcome, unnest(chances) AS p FROM scored)
+  SELECT *, (outcome = ftr)::INTEGER AS hit
+  FROM (SELECT *, unnest(classes) AS outcome, unnest(chances) AS p FROM scored)
 ), pairs AS (
   SELECT * FROM all_pairs WHERE ways = 3 OR outcome = 'H'
 )"""
@@ -108,7 +109,8 @@ _PERCENTAGES = f"""{_USABLE}, tenths AS (
 
 FORECAST_PERCENTAGES = f"""
 WITH {EVERY_REVISION}, {_PERCENTAGES}
-SELECT forecast_id, match_id, model_name, pct_home, pct_draw, pct_away, residual_tenths FROM percentages WHERE ways = 3"""
+SELECT forecast_id, match_id, model_name, pct_home, pct_draw, pct_away, residual_tenths
+FROM percentages WHERE ways = 3"""
 
 FORECAST_DISPLAY_LINES = f"""
 WITH {_LATEST}, {_PERCENTAGES}
@@ -150,11 +152,13 @@ SELECT model_name, ways, outcome, bin_no::INTEGER AS bin_no,
        count(*) FILTER (p >= bin_no / 10 AND (p < (bin_no + 1) / 10 OR bin_no = 9)) AS n
 FROM (
   SELECT *, unnest(range(10)) AS bin_no
-  FROM (SELECT model_name, ways, outcome, p FROM pairs UNION ALL SELECT model_name, ways, 'all', p FROM pairs WHERE ways = 3)
+  FROM (SELECT model_name, ways, outcome, p FROM pairs
+        UNION ALL SELECT model_name, ways, 'all', p FROM pairs WHERE ways = 3)
 ) GROUP BY model_name, ways, outcome, bin_no"""
 
 _PARAMETERS = (
-    "learning_rate, max_depth, n_estimators, subsample, colsample_bytree, min_child_weight, gamma, reg_lambda, reg_alpha"
+    "learning_rate, max_depth, n_estimators, subsample, colsample_bytree, "
+    "min_child_weight, gamma, reg_lambda, reg_alpha"
 )
 _WITH_TRIALS = "WITH usable AS (SELECT * FROM search_trials WHERE trial_state = 'COMPLETE' AND isfinite(reported_loss))"
 
@@ -166,10 +170,10 @@ LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY study_id) AS n FROM usable
   USING (study_id)"""
 
 SEARCH_HISTORY = f"""{_WITH_TRIALS}
-SELECT *, (row_number() OVER (PARTITION BY study_id, best_loss ORDER BY trial_no, trial_id)) = 1 AS improved,
-       (row_number() OVER (PARTITION BY study_id, best_loss ORDER BY trial_no, trial_id))::INTEGER - 1 AS trials_since_best
+SELECT *, row_number() OVER plateau = 1 AS improved, (row_number() OVER plateau)::INTEGER - 1 AS trials_since_best
 FROM (SELECT trial_id, study_id, trial_no, reported_loss,
-             min(reported_loss) OVER (PARTITION BY study_id ORDER BY trial_no, trial_id) AS best_loss FROM usable)"""
+             min(reported_loss) OVER (PARTITION BY study_id ORDER BY trial_no, trial_id) AS best_loss FROM usable)
+WINDOW plateau AS (PARTITION BY study_id, best_loss ORDER BY trial_no, trial_id)"""
 
 SEARCH_SLICES = f"""{_WITH_TRIALS}
 SELECT study_id, parameter_name, parameter_value::DOUBLE AS parameter_value, count(*) AS trials,

@@ -84,9 +84,8 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = [*studies.three_way_variants(), *studies.two_way_variants()]
     recipes = [replace(variant, name=f"{variant.ways}/{variant.name}") for variant in variants]
     models = workspace.table("studies/importances/models").write(fit_models(workspace.features.read(), recipes))
-    return studies.top_features(models).selectExpr(
-        "int(split_part(model, '/', 1)) AS ways", "split_part(model, '/', 2) AS variant", "place", "feature", "importance"
-    )
+    name_parts = ["int(split_part(model, '/', 1)) AS ways", "split_part(model, '/', 2) AS variant"]
+    return studies.top_features(models).selectExpr(*name_parts, "place", "feature", "importance")
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ sequenced AS (
 ), rosters AS (
   SELECT league, season, team,
          row_number() OVER (PARTITION BY league, season
-                            ORDER BY min(match_no) FILTER (side = 'home') NULLS LAST, min(match_no))::INTEGER AS roster_no,
+                            ORDER BY min(match_no) FILTER (side = 'home') NULLS LAST,
+                                     min(match_no))::INTEGER AS roster_no,
          count(*) FILTER (side = 'home') AS home_matches, count(*) FILTER (side = 'away') AS away_matches,
          min(match_date) AS first_date
   FROM sides GROUP BY league, season, team
@@ -44,7 +45,8 @@ def standings_by(moment: str) -> str:
     """`tables_by_<moment>`, every team at every value of that column, and `standings_by_<moment>` per match."""
     before = ", ".join(f"coalesce(sum({name}) OVER earlier, 0)::INTEGER AS {name}" for name in COUNTERS.split(", "))
     pairs = ", ".join(
-        f"h.{name} AS home_{name}, a.{name} AS away_{name}" for name in ("points", "wins", "gd", "games", "yellows", "reds")
+        f"h.{name} AS home_{name}, a.{name} AS away_{name}"
+        for name in ("points", "wins", "gd", "games", "yellows", "reds")
     )
     return f"""
 tables_by_{moment} AS (
@@ -108,7 +110,8 @@ stadiums AS (
 )"""
 
 _SERIES = "PARTITION BY league, season, team ORDER BY match_no, side DESC"
-RECENT_FORM = """list_avg([r.scored FOR r IN recent]) AS l5_scored, list_avg([r.conceded FOR r IN recent]) AS l5_conceded,
+RECENT_FORM = """list_avg([r.scored FOR r IN recent]) AS l5_scored,
+  list_avg([r.conceded FOR r IN recent]) AS l5_conceded,
   list_sum([r.form_points * (6 - age) FOR r, age IN list_reverse(recent)])::DOUBLE AS form"""
 RESULT = "struct_pack(scored, conceded, form_points)"
 

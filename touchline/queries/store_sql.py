@@ -14,15 +14,16 @@ lines AS (
 
 
 def _store_from(rows: str, order: str) -> str:
-    return f"""SELECT league, season, row_number() OVER (PARTITION BY league, season ORDER BY {order})::INTEGER AS row_no,
+    return f"""
+SELECT league, season, row_number() OVER (PARTITION BY league, season ORDER BY {order})::INTEGER AS row_no,
        {MATCH_VALUES}, origin FROM ({rows})"""
 
 
 REFRESHED = f"""{DOWNLOADS}, changed_seasons AS (
   SELECT league, season
   FROM (SELECT league, season, list_sort(list(struct_pack({MATCH_VALUES}))) AS fresh FROM latest_lines GROUP BY ALL)
-  LEFT JOIN (SELECT league, season, list_sort(list(struct_pack({MATCH_VALUES}))) AS kept FROM stored_matches GROUP BY ALL)
-    USING (league, season)
+  LEFT JOIN (SELECT league, season, list_sort(list(struct_pack({MATCH_VALUES}))) AS kept
+             FROM stored_matches GROUP BY ALL) USING (league, season)
   WHERE fresh IS DISTINCT FROM kept
 ), refreshed_rows AS (
   SELECT *, 'stored' AS origin FROM stored_matches ANTI JOIN changed_seasons USING (league, season)
@@ -95,8 +96,10 @@ versions AS (
          results, results - coalesce(old_results, 0) AS new_results
   FROM (SELECT download_id, league, season, fetched_at, step, count(*) AS n_lines, count(ftr) AS results
         FROM versions GROUP BY ALL)
-  NATURAL LEFT JOIN (SELECT league, season, step, count(*) AS gained FROM (FROM later EXCEPT ALL FROM earlier) GROUP BY ALL)
-  NATURAL LEFT JOIN (SELECT league, season, step, count(*) AS lost FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL)
+  NATURAL LEFT JOIN (SELECT league, season, step, count(*) AS gained
+                     FROM (FROM later EXCEPT ALL FROM earlier) GROUP BY ALL)
+  NATURAL LEFT JOIN (SELECT league, season, step, count(*) AS lost
+                     FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL)
   NATURAL LEFT JOIN (SELECT league, season, step, count(ftr) AS old_results FROM earlier GROUP BY ALL)
 )"""
 
@@ -116,7 +119,8 @@ WITH {DOWNLOADS}, kept AS (
 )
 SELECT {MATCH}, CASE WHEN o IS NULL THEN 'added' WHEN n IS NULL THEN 'removed'
                      WHEN o.ftr IS NULL AND n.ftr IS NOT NULL THEN 'played' ELSE 'amended' END AS difference,
-       o.fthg AS old_fthg, o.ftag AS old_ftag, o.ftr AS old_ftr, n.fthg AS new_fthg, n.ftag AS new_ftag, n.ftr AS new_ftr
+       o.fthg AS old_fthg, o.ftag AS old_ftag, o.ftr AS old_ftr,
+       n.fthg AS new_fthg, n.ftag AS new_ftag, n.ftr AS new_ftr
 FROM kept FULL JOIN fresh USING ({MATCH}) WHERE o IS DISTINCT FROM n"""
 
 VALIDATE_STORED_MATCHES = """

@@ -73,6 +73,11 @@ CLASSES = {3: ("A", "D", "H"), 2: ("A", "H")}
 PROBABILITY_COLUMNS = {"H": "p_home", "D": "p_draw", "A": "p_away"}
 
 
+def row_id_of(rows: DataFrame) -> str:
+    """The column that is unique, and rises in file order, within a season: of an input, the store or the archive."""
+    return next((name for name in ("match_id", "row_no", "line_no") if name in rows.columns), "match_id")
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail with the names of the columns that `rows` lacks."""
     present = set(rows.columns)

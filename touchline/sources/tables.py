@@ -42,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table without rows, for an input that is not used."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream with its declared schema; every new file is a new delivery."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.downloads import DOWNLOAD_KEY, latest_downloads, lines_of
 from touchline.plans.archive import load_files
-from touchline.plans.store import refresh_results, upsert_fixtures
+from touchline.plans.store import apply_downloads, upsert_fixtures
 from touchline.plans.workspace import Workspace
 from touchline.schema import SEASON_KEY
 from touchline.sources.scratch import materialize
@@ -35,7 +35,7 @@ def follow_downloads(workspace: Workspace, downloads: DataFrame, every: str | No
     """Keep every downloaded season of the store equal to its latest download.
 
     A download may span batches, so the lines of each season's latest one are collected in
-    `workspace.downloads`, and the store is refreshed from there.
+    `workspace.downloads`. A season is rewritten only if a batch adds to these.
     """
     collected = workspace.downloads
 
@@ -46,12 +46,12 @@ def follow_downloads(workspace: Workspace, downloads: DataFrame, every: str | No
         lines = materialize(lines_of(candidates, latest_downloads(candidates)), "lines")
         grown = lines.join(known, [*DOWNLOAD_KEY, "line_no"], "left_anti").select(*DOWNLOAD_KEY).distinct()
         grown = materialize(grown, "downloads")
-        if not grown.isEmpty() or not collected.exists():
-            collected.replace(grown, lines.join(grown, SEASON_KEY, "left_semi"))
-            compact_if_due(collected)
-        refresh_results(workspace, lines, marks)
+        if not grown.isEmpty():
+            apply_downloads(workspace, lines, grown)
+            compact_if_due(workspace.store)
+        collected.replace(grown, lines.join(grown, SEASON_KEY, "left_semi"), marks)
 
-    return maintain(workspace, "downloads", downloads, workspace.store, apply, every)
+    return maintain(workspace, "downloads", downloads, collected, apply, every)
 
 
 def follow_feeds(
