@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.tables import SCHEMAS
+from touchline.sources.tables import SCHEMAS, empty_table
 
 HEADER = "Date,Time,HomeTeam,AwayTeam,FTHG,FTAG,FTR,HTHG,HTAG,HTR,HY,AY,HR,AR"
 
@@ -33,7 +33,7 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict] = ()) -> DataFrame:
     table = arrow_table(name, rows)
-    return spark.createDataFrame(table) if len(table) else spark.createDataFrame([], SCHEMAS[name]).limit(0)
+    return spark.createDataFrame(table) if len(table) else empty_table(spark, name)
 
 
 def land(folder: Path, name: str, rows: Iterable[dict]) -> None:

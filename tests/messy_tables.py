@@ -15,7 +15,7 @@ from touchline.schema import MATCH_COLUMNS
 
 LEAGUES = ["L1", "l1", "a/b=c %"]
 SEASONS = ["99-00", "00-01", "23-24", "24-25", "2024"]
-TEAMS = ["Ash", "ash", "Ash ", "Bé", "Bé", 'Cove, "B"', "d'Elm\\", "\U0001d539ay", "Ａy"]
+TEAMS = ["Ash", "ash", "Ash ", "Bé", "Be\u0301", 'Cove, "B"', "d'Elm\\", "\U0001d539ay", "\uff21y"]
 TIMES = [None, "00:00", "15:00", "15:00", "18:30", "9:00", "24:00"]
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -106,7 +106,7 @@ def _file_text(random: Random) -> str:
         cells["AwayTeam"] = random.choice(["", *[cells["AwayTeam"]] * 9])
         line = [cells.get(name, "x") for name in header] + ["second FTR", "surplus"]
         writer.writerow(random.choice([[], ["", "", ""], line[:9], *[line] * 12]))
-    return random.choice(["", "﻿"]) + text.getvalue()
+    return random.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue()
 
 
 def _files(random: Random) -> list[dict]:

@@ -27,7 +27,7 @@ def test_match_dates(spark):
 
 
 def test_counts(spark):
-    bad = ["1.5", "1.00", "-1", "+1", " 1", "1e2", "1234567890", "٣", None]
+    bad = ["1.5", "1.00", "-1", "+1", " 1", "1e2", "1234567890", "\u0663", None]
     check(spark, csv_text.parse_count("x"), {"0": 0, "12.0": 12, "007": 7, "999999999": 999999999} | dict.fromkeys(bad))
 
 

@@ -39,7 +39,7 @@ def test_the_command_line_goes_from_raw_files_to_forecasts(spark, configure, tmp
     configure("spark.sql.session.timeZone", "UTC")
     files = {
         "results/P 1/League23-24.csv": f"{HEADER}\r\n10/08/23,18:00,Açor,B,0.0,1.0,A\r\n".encode("latin-1"),
-        "results/P 1/League24-25.csv": f"﻿{HEADER}\n01/08/2024,18:00,Açor,B,2,0,H\n".encode(),
+        "results/P 1/League24-25.csv": f"{HEADER}\n01/08/2024,18:00,Açor,B,2,0,H\n".encode("utf-8-sig"),
         "feeds/P 1/24-25/latest.json": json.dumps({"matches": [entry("B", "Acor FC", 9)]}).encode(),
         "team_aliases.csv": "alias_id,league,feed_name,team\n1,P 1,Acor FC,Açor\n".encode(),
     }
