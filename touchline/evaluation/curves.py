@@ -15,8 +15,8 @@ from touchline.sources.scratch import materialize
 BINS = 10
 
 
-def _thresholds(graded: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each curve's distinct probabilities with their own counts, and the same with the counts down to them."""
+def _points(graded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each curve's distinct probabilities with their own counts, the counts down to them, and all `positives`."""
     curve = [*by, "ways", "outcome"]
     steps = (
         class_rows(graded, by)
@@ -25,7 +25,8 @@ def _thresholds(graded: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFr
     )
     steps = materialize(steps, "thresholds")
     falling = Ordering(steps, curve, ["threshold"], descending=True)
-    return steps, falling.running_sum(steps, {"point_no": "1", "flagged": "cases", "hits": "true_cases"})
+    points = falling.running_sum(steps, {"point_no": "1", "flagged": "cases", "hits": "true_cases"})
+    return falling.overall(points, {"positives": "sum(true_cases)"}, source=steps)
 
 
 def precision_recall_curve(graded: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,24 +34,17 @@ def precision_recall_curve(graded: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Point 0 flags nothing and has precision 1 and recall 0.
     """
-    curve = [*by, "ways", "outcome"]
-    steps, points = _thresholds(graded, by)
-    totals = steps.groupBy(*curve).agg(F.expr("sum(true_cases) AS positives"))
-    points = points.join(totals, curve).selectExpr(
-        *curve,
-        "point_no",
-        "threshold",
-        "flagged",
-        "hits",
-        "hits / flagged AS precision_at",
-        "coalesce(try_divide(hits, positives), 1D) AS recall_at",
-    )
-    return points.union(totals.selectExpr(*curve, "0L", "double(NULL)", "0L", "0L", "1D", "0D"))
+    point = "struct({} AS point_no, {} AS threshold, {} AS flagged, {} AS hits, {} AS precision_at, {} AS recall_at)"
+    recall = "coalesce(try_divide(hits, positives), 1D)"
+    own = point.format("point_no", "threshold", "flagged", "hits", "hits / flagged", recall)
+    end = point.format("0L", "double(NULL)", "0L", "0L", "1D", "0D")
+    points = f"inline(IF(point_no = 1, array({end}, {own}), array({own})))"
+    return _points(graded, by).selectExpr(*by, "ways", "outcome", points)
 
 
 def average_precision(graded: DataFrame, by: Sequence[str]) -> DataFrame:
     """The step sum of precision times the rise in recall, beside `prevalence`, its no-skill level."""
-    _, points = _thresholds(graded, by)
+    points = _points(graded, by)
     return points.groupBy(*by, "ways", "outcome").agg(
         F.expr("sum(cases) AS n"),
         F.expr("sum(true_cases) / sum(cases) AS prevalence"),

@@ -117,7 +117,8 @@ class Ordering:
             whole = f"PARTITION BY {', '.join(self._group)}"
             return _with_sql(rows, {name: f"{sql} OVER ({whole})" for name, sql in aggregates.items()})
         groups = (rows if source is None else source).groupBy(*self._group)
-        return rows.join(groups.agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), self._group)
+        totals = groups.agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+        return rows.join(materialize(totals, "totals"), self._group)
 
     def running_sum(self, rows: DataFrame, values: Mapping[str, str], up_to: UpTo = "row") -> DataFrame:
         """Add the sum of each expression so far, or 0."""

@@ -28,11 +28,9 @@ def score_published(workspace: Workspace, forecasts: DataFrame, matches: DataFra
 
 def publish_display_lines(workspace: Workspace, forecasts: DataFrame, matches: DataFrame) -> DataFrame:
     """Publish, as text per league, the line that readers see for each latest forecast of an unplayed match."""
-    upcoming = forecasts.join(
-        matches.where("ftr IS NULL").select("match_id", "league", "match_date", "home_team", "away_team"), "match_id"
-    )
+    upcoming = matches.where("ftr IS NULL").select("match_id", "league", "match_date", "home_team", "away_team")
     line = F.when(F.col("ways") == 3, three_way_line()).otherwise(two_way_line()).alias("display_line")
-    shown = usable(latest_forecasts(upcoming)).withColumns(percentages())
+    shown = usable(latest_forecasts(forecasts)).join(upcoming, "match_id").withColumns(percentages())
     lines = workspace.table("display_lines").write(
         shown.select("model_name", "match_id", "ways", "league", "match_date", line)
     )

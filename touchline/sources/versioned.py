@@ -109,7 +109,7 @@ class VersionedTable:
         return reduce(DataFrame.unionByName, written).distinct()
 
     def write(self, rows: DataFrame, marks: Mapping[str, str] | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back."""
+        """Make `rows` and `marks` all that the table holds, and return the rows as read back."""
         self._commit({"rows": rows}, marks, keep_earlier=False)
         return self.read()
 
@@ -125,14 +125,12 @@ class VersionedTable:
         """Rewrite the live rows as one version, so that readers need not merge many."""
         keys = self.replaced_keys()
         parts = {"rows": self.read()} if keys is None else {"rows": self.read(), "keys": keys}
-        self._commit(parts, None, keep_earlier=False)
+        self._commit(parts, self._head().marks, keep_earlier=False)
 
     def _commit(self, parts: Mapping[str, DataFrame], marks: Mapping[str, str] | None, keep_earlier: bool) -> None:
-        commit = self._head()
+        commit = self._head() if keep_earlier else _Commit(self.commits())
         commit.number += 1
         commit.marks.update(marks or {})
-        if not keep_earlier:
-            commit.versions.clear()
         # The random part keeps a retry clear of the files of a failed attempt.
         version = f"{commit.number:010d}-{uuid.uuid4().hex[:8]}"
         for part, rows in parts.items():
