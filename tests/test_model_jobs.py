@@ -42,7 +42,8 @@ def test_forecasts_cover_every_unplayed_match(workspace, features):
 def test_each_league_is_forecast_from_its_own_matches_alone(workspace, features):
     forecasts = forecasting.forecast_per_league(workspace, QUICK_FORECASTERS.three_way)
 
-    assert values(workspace.table("league_models").read().where("member = 0"), "league") == ["large", "one-sided", "small"]
+    saved = workspace.table("league_models").read()
+    assert values(saved.where("member = 0"), "league") == ["large", "one-sided", "small"]
     assert values(forecasts.where("p_home IS NULL"), "league", "n_train") == [("unplayed", 0)] * 5
     assert min(values(forecasts.where("league = 'one-sided'"), "p_home")) > 0.95
     workspace.features.write(features.where("league = 'small'"))
@@ -113,7 +114,8 @@ def test_trials_stay_in_range_and_repeat(search):
 
 @pytest.mark.parametrize("ways, patience", [(3, None), (2, 3)])
 def test_a_search_resumes_without_repeating_trials(workspace, ways, patience):
-    search = Search("quick", ways, {"n_estimators": Range(5, 20), "learning_rate": Range(0.01, 0.9, log=True)}, patience)
+    ranges = {"n_estimators": Range(5, 20), "learning_rate": Range(0.01, 0.9, log=True)}
+    search = Search("quick", ways, ranges, patience)
     first = values(tuning.tune(workspace, search, trials=2), "trial_no", "reported_loss")
 
     log = tuning.tune(workspace, search, trials=3)

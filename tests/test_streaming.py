@@ -54,7 +54,7 @@ def test_instalments_and_a_crash_change_nothing(spark, workspace, tmp_path, monk
     for instalment in range(3):
         for table in STREAMED_TABLES[name]:
             land(tmp_path, table, tables[table][instalment::3])
-        if instalment == 1 and name != "stream_settle_forecasts":
+        if instalment == 1:
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
                 crash_after_the_next_commit(patched)
                 query(spark, str(tmp_path))

@@ -94,6 +94,11 @@ class Workspace:
         """Accuracy and log loss of the published forecasts by week."""
         return self.table("weekly_loss", ["model_name", "ways", "week_start"])
 
+    @property
+    def settlements(self) -> VersionedTable:
+        """Published forecasts whose result has arrived."""
+        return self.table("settlements")
+
     @property
     def fixture_forecasts(self) -> VersionedTable:
         """The streamed forecasts of each season's next matchday."""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.workspace import Workspace
 from touchline.sources.versioned import VersionedTable
@@ -32,13 +32,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def start(workspace: Workspace, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
-    """Start from the checkpoint `name`: a batch `every` interval, or without one until the backlog is done."""
-    writer = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
-    with _state_on_disk(workspace.spark):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
 def maintain(
     workspace: Workspace,
     name: str,
@@ -49,7 +42,9 @@ def maintain(
 ) -> StreamingQuery:
     """Call `apply(batch, marks)` for each batch. Its last step must commit the marks to `table`.
 
-    A batch that Spark repeats after a stop is skipped if its marks were committed.
+    The stream resumes from the checkpoint `name`. It runs a batch `every` interval, such as "1 minute",
+    or without one until the backlog is done. A batch that Spark repeats after a stop is skipped if
+    its marks were committed.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +58,10 @@ def maintain(
             apply(batch, marks)
         compact_if_due(table)
 
-    return start(workspace, name, stream.writeStream.outputMode("update").foreachBatch(on_batch), every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_on_disk(workspace.spark):
+        return writer.start(checkpointLocation=workspace.path(f"checkpoints/{name}"))
 
 
 def compact_if_due(table: VersionedTable) -> None:
