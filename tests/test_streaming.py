@@ -16,9 +16,8 @@ from touchline.plans.forecasting import forecast, train_forecasters
 from touchline.plans.store import open_store
 from touchline.plans.workspace import Workspace
 from touchline.queries.catalog import all_queries, reference_sql
-from touchline.sources import files
+from touchline.sources import files, versioned
 from touchline.sources.tables import stream_table
-from touchline.streaming import runner
 from touchline.streaming.forecasts import follow_fixture_forecasts
 
 STREAMED_TABLES = {
@@ -46,7 +45,7 @@ def crash_after_the_next_commit(patched):
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_instalments_and_a_crash_change_nothing(spark, workspace, tmp_path, monkeypatch, name):
     monkeypatch.setattr(Workspace, "scratch", lambda _: workspace)
-    monkeypatch.setattr(runner, "MAX_LIVE_VERSIONS", 2)
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 4)
     query, tables = all_queries()[name], messy_tables.all_tables(seed=11)
     for table in tables.keys() - STREAMED_TABLES[name]:
         land(tmp_path, table, tables[table])

@@ -28,7 +28,7 @@ def _matchday(arguments: argparse.Namespace) -> None:
     """Refresh results, merge fixtures, rebuild features, train, and print the forecasts."""
     workspace = _workspace(arguments)
     if arguments.landing:
-        inputs = MatchdayInputs.from_landing(workspace.spark, arguments.landing, arguments.prefix)
+        inputs = MatchdayInputs.from_landing(workspace, arguments.landing, arguments.prefix)
     else:
         inputs = MatchdayInputs.read(workspace.spark, arguments.tables)
     rules = CORRECTED_RULES if arguments.corrected else STANDARD_RULES

@@ -9,7 +9,7 @@ from touchline.plans.archive import load_files
 from touchline.plans.store import announced_fixtures
 from touchline.plans.workspace import Workspace
 from touchline.schema import FIXTURE_COLUMNS, SEASON_KEY
-from touchline.sources.feeds import flatten_fixtures, read_feeds
+from touchline.sources.feeds import feed_rejects, flatten_fixtures, read_feeds
 from touchline.sources.scratch import materialize
 from touchline.sources.season_files import audit_files, judge_files
 from touchline.sources.tables import read_table, spread
@@ -34,6 +34,13 @@ def season_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(files, materialize(judge_files(files), "files"))
 
 
+def season_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and lines that loading quarantines, each with its reason and text, for repair at the source."""
+    workspace = Workspace.scratch(spark)
+    load_files(workspace, spread(read_table(spark, data_dir, "season_files")))
+    return workspace.table("quarantine/season_files").read()
+
+
 def flatten_fixture_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid entry of every readable feed, as a flat history of announced fixtures."""
     return announced_fixtures(Workspace.scratch(spark), _responses(spark, data_dir)).select(
@@ -41,6 +48,11 @@ def flatten_fixture_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fixture_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds and entries that give no fixture, each with its reason."""
+    return feed_rejects(materialize(read_feeds(_responses(spark, data_dir)), "feeds"))
+
+
 def next_matchday_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first nine fixtures of each season's latest usable feed, under the stored team names."""
     announced = flatten_fixtures(materialize(read_feeds(_responses(spark, data_dir)), "feeds"))

@@ -25,8 +25,9 @@ file_texts AS (
   WHERE line_no = 1 OR line_no < n OR line <> ''
 ), headers AS (
   SELECT f.* EXCLUDE (csv_text, texts), cells AS header,
-         13 - len(list_intersect(cells, ['Date', 'HomeTeam', 'AwayTeam', 'FTHG', 'FTAG', 'FTR',
-                                         'HTHG', 'HTAG', 'HTR', 'HY', 'AY', 'HR', 'AR'])) AS missing
+         [name FOR name IN ['Date', 'HomeTeam', 'AwayTeam', 'FTHG', 'FTAG', 'FTR', 'HTHG', 'HTAG', 'HTR',
+                            'HY', 'AY', 'HR', 'AR'] IF NOT list_contains(cells, name)] AS absent,
+         len(absent) AS missing
   FROM file_texts f JOIN split_lines USING (file_id) WHERE line_no = 1
 ), verdicts AS (
   SELECT *, CASE WHEN season IS NULL THEN 'ignored' WHEN missing > 0 THEN 'rejected'
@@ -65,6 +66,15 @@ SELECT file_id, league, file_name, verdict, if(verdict = 'ignored', NULL, missin
        has_time, good_lines, bad_lines, blank_lines
 FROM verdicts LEFT JOIN counts USING (file_id)"""
 
+SEASON_FILE_REJECTS = f"""
+WITH {FILE_LINES}
+SELECT file_id, league, season, NULL::INTEGER AS line_no,
+       if(season IS NULL, 'not a season file', 'missing ' || array_to_string(absent, ', ')) AS reason, file_name AS text
+FROM verdicts WHERE verdict IN ('ignored', 'rejected')
+UNION ALL
+SELECT file_id, league, season, line_no, if(match_date IS NULL, 'no real date', 'missing team'), line
+FROM file_lines WHERE verdict = 'loaded' AND NOT good AND trim(line, ',') <> ''"""
+
 ANNOUNCED = """
 bodies AS (
   SELECT *, if(json_valid(json_text), json_text, 'null')::JSON AS body FROM (SELECT DISTINCT * FROM fixture_feeds)
@@ -105,6 +115,15 @@ FLATTEN_FIXTURE_FEEDS = f"""
 WITH {ANNOUNCED}
 SELECT feed_id, entry_no, league, season, fetched_at, match_date, kickoff_time, home_name, away_name FROM announced"""
 
+FIXTURE_FEED_REJECTS = f"""
+WITH {ANNOUNCED}
+SELECT feed_id, league, season, fetched_at, NULL::INTEGER AS entry_no, state AS reason
+FROM feeds WHERE state <> 'filled'
+UNION ALL
+SELECT feed_id, league, season, fetched_at, entry_no,
+       if(strftime(utc, '%Y-%m-%dT%H:%M:%SZ') = utc_text, 'missing team', 'no real date')
+FROM entries ANTI JOIN announced USING (feed_id, entry_no)"""
+
 NEXT_MATCHDAY_FIXTURES = f"WITH {MATCHDAYS} SELECT * EXCLUDE (fetched_at) FROM next_matchday"
 
 FIXTURES_IN_LOCAL_TIME = f"""

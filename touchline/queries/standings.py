@@ -67,6 +67,11 @@ def standings_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.match_standings(_matches(spark, data_dir), "kickoff").select("match_id", *STANDING_COLUMNS)
 
 
+def standings_at_day_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same standings as of the morning of the match, which is all that a run the day before can know."""
+    return standings.match_standings(_matches(spark, data_dir), "day").select("match_id", *STANDING_COLUMNS)
+
+
 def rank_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how often and how far simultaneous matches move each other's pre-match ranks."""
     return standings.rank_leaks(_matches(spark, data_dir))

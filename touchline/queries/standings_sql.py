@@ -177,6 +177,9 @@ SELECT * EXCLUDE (league, season) FROM standings_by_slot"""
 STANDINGS_AT_KICKOFF = f"""{_WITH_SIDES}, {standings_by("kickoff_no")}
 SELECT * EXCLUDE (league, season) FROM standings_by_kickoff_no"""
 
+STANDINGS_AT_DAY_START = f"""{_WITH_SIDES}, {standings_by("day_no")}
+SELECT * EXCLUDE (league, season) FROM standings_by_day_no"""
+
 RANK_LEAK_REPORT = f"""{_WITH_SIDES}, {standings_by("slot")}, {standings_by("kickoff_no")}
 SELECT league, season, count(*) AS n_matches, count(*) FILTER (together > 1) AS simultaneous,
        count(*) FILTER (home > 0 OR away > 0) AS leaked, sum(home + away)::BIGINT AS total_shift,

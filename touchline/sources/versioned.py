@@ -14,21 +14,33 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.dedupe import keep_last
 from touchline.sources import files
 
+# Updates are merged after this many commits, and the merged ones again after its square, and so on.
+# Readers therefore see few versions, and a row is rewritten only a logarithmic number of times.
+COMPACT_EVERY = 32
+
 
 @dataclass
 class _Commit:
+    """The content of a commit file. A table has two parts: its "rows" and the "keys" that were replaced."""
+
     number: int = 0
     versions: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
 
+    def since(self, commits: int) -> _Commit:
+        """The part of the table that was written after it had this many commits."""
+        first = f"{commits + 1:010d}"
+        versions = {part: [name for name in names if name >= first] for part, names in self.versions.items()}
+        return _Commit(self.number, versions, self.schemas)
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -85,50 +97,53 @@ class VersionedTable:
         head = self._head()
         if not head.number:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        rows = self._scan(head, "rows")
-        columns = [column["name"] for column in head.schemas["rows"]["fields"]]
-        if "keys" in head.versions and len(head.versions["rows"]) > 1:
-            latest = self._scan(head, "keys").groupBy(*self.key).agg(F.expr("max(version) AS replaced_in"))
-            rows = rows.join(latest, list(self.key), "left").where("replaced_in IS NULL OR version >= replaced_in")
-        return rows.selectExpr(*(f"`{name}`" for name in columns))
+        return self._live_rows(head)
 
     def replaced_keys(self) -> DataFrame | None:
         """Each key that was ever replaced, with what its last `replace` noted beside it."""
         head = self._head()
-        if "keys" not in head.versions:
-            return None
-        return keep_last(self._scan(head, "keys"), self.key, ["version"]).drop("version")
+        return self._live_keys(head) if "keys" in head.versions else None
 
     def keys_changed_since(self, commits: int) -> DataFrame:
-        """The keys that were written after the table had this many commits. A compaction counts as writing all."""
-        head = self._head()
-        written = [
-            self._scan(head, part).where(F.col("version") >= f"{commits + 1:010d}").select(*self.key)
-            for part in head.versions
-        ]
+        """The keys that were written, or moved by a compaction, after the table had this many commits."""
+        recent = self._head().since(commits)
+        written = (self._scan(recent, part).select(*self.key) for part in recent.versions)
         return reduce(DataFrame.unionByName, written).distinct()
 
     def write(self, rows: DataFrame, marks: Mapping[str, str] | None = None) -> DataFrame:
         """Make `rows` and `marks` all that the table holds, and return the rows as read back."""
-        self._commit({"rows": rows}, marks, keep_earlier=False)
+        self._commit(_Commit(self.commits()), {"rows": rows}, marks)
         return self.read()
 
     def append(self, rows: DataFrame, marks: Mapping[str, str] | None = None) -> None:
         """Add `rows` to the table."""
-        self._commit({"rows": rows}, marks, keep_earlier=True)
+        self._update({"rows": rows}, marks)
 
     def replace(self, keys: DataFrame, rows: DataFrame, marks: Mapping[str, str] | None = None) -> None:
         """Make `rows` the only rows of `keys`, which may leave a key empty. Others are not rewritten."""
-        self._commit({"rows": rows, "keys": keys}, marks, keep_earlier=True)
+        self._update({"rows": rows, "keys": keys}, marks)
 
-    def compact(self) -> None:
-        """Rewrite the live rows as one version, so that readers need not merge many."""
-        keys = self.replaced_keys()
-        parts = {"rows": self.read()} if keys is None else {"rows": self.read(), "keys": keys}
-        self._commit(parts, self._head().marks, keep_earlier=False)
-
-    def _commit(self, parts: Mapping[str, DataFrame], marks: Mapping[str, str] | None, keep_earlier: bool) -> None:
-        commit = self._head() if keep_earlier else _Commit(self.commits())
+    def compact(self, commits: int = 0) -> None:
+        """Rewrite as one version all that is live and was written after the table had this many commits."""
+        head = self._head()
+        recent = head.since(commits)
+        parts = {"rows": self._live_rows(recent)}
+        if "keys" in recent.versions:
+            parts["keys"] = self._live_keys(recent)
+        for part, merged in recent.versions.items():
+            head.versions[part] = [version for version in head.versions[part] if version not in merged]
+        self._commit(head, parts, None)
+
+    def _update(self, parts: Mapping[str, DataFrame], marks: Mapping[str, str] | None) -> None:
+        following = self._commit(self._head(), parts, marks) + 1
+        span = 1
+        while following % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        if span > 1:
+            # The first version is the bulk of most tables and is left alone.
+            self.compact(max(following - span, 1))
+
+    def _commit(self, commit: _Commit, parts: Mapping[str, DataFrame], marks: Mapping[str, str] | None) -> int:
         commit.number += 1
         commit.marks.update(marks or {})
         # The random part keeps a retry clear of the files of a failed attempt.
@@ -138,8 +153,19 @@ class VersionedTable:
             commit.versions.setdefault(part, []).append(version)
             commit.schemas[part] = rows.schema.jsonValue()
         files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        return commit.number
+
+    def _live_rows(self, commit: _Commit) -> DataFrame:
+        rows = self._scan(commit, "rows")
+        if "keys" in commit.versions and len(commit.versions["rows"]) > 1:
+            latest = self._scan(commit, "keys").groupBy(*self.key).agg(F.expr("max(version) AS replaced_in"))
+            rows = rows.join(latest, list(self.key), "left").where("replaced_in IS NULL OR version >= replaced_in")
+        return rows.selectExpr(*(f"`{column['name']}`" for column in commit.schemas["rows"]["fields"]))
+
+    def _live_keys(self, commit: _Commit) -> DataFrame:
+        return keep_last(self._scan(commit, "keys"), self.key, ["version"]).drop("version")
 
-    def _writer(self, part: str, rows: DataFrame):
+    def _writer(self, part: str, rows: DataFrame) -> DataFrameWriter:
         folders = [self.folder] if self.folder and part == "rows" else []
         if self.cluster_by and part == "rows":
             layout = [*folders, *self.cluster_by]

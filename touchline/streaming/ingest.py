@@ -17,7 +17,7 @@ from touchline.schema import SEASON_KEY
 from touchline.sources.scratch import materialize
 from touchline.sources.season_files import FILE_PREFIX
 from touchline.sources.tables import spread
-from touchline.streaming.runner import Marks, compact_if_due, maintain
+from touchline.streaming.runner import Marks, maintain
 
 
 def follow_season_files(
@@ -48,7 +48,6 @@ def follow_downloads(workspace: Workspace, downloads: DataFrame, every: str | No
         grown = materialize(grown, "downloads")
         if not grown.isEmpty():
             apply_downloads(workspace, lines, grown)
-            compact_if_due(workspace.store)
         collected.replace(grown, lines.join(grown, SEASON_KEY, "left_semi"), marks)
 
     return maintain(workspace, "downloads", downloads, collected, apply, every)

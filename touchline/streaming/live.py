@@ -13,7 +13,7 @@ from touchline.operators.standings import current_tables
 from touchline.plans.workspace import Workspace
 from touchline.schema import MATCH_COLUMNS, MATCH_KEY, ROW_KEY, SEASON_KEY, TEAM_KEY
 from touchline.sources.scratch import materialize
-from touchline.streaming.runner import Marks, compact_if_due, maintain
+from touchline.streaming.runner import Marks, maintain
 
 
 def follow_league_tables(workspace: Workspace, matches: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -32,7 +32,6 @@ def follow_league_tables(workspace: Workspace, matches: DataFrame, every: str |
         if not state.has_marks(marks):
             rows = batch.unionByName(touched()) if state.exists() else batch
             state.replace(seasons, keep_last(rows, MATCH_KEY, ["match_id"]), marks)
-            compact_if_due(state)
         workspace.league_tables.replace(seasons, current_tables(touched()), marks)
 
     rows = matches.select(*ROW_KEY, *MATCH_COLUMNS)
@@ -56,7 +55,6 @@ def follow_team_form(workspace: Workspace, matches: DataFrame, every: str | None
                 counts = counts.unionByName(touched().where("age = 1").select(*teams.columns))
             counts = counts.groupBy(*TEAM_KEY).agg(F.expr("sum(played) AS played"))
             state.replace(teams.drop("played"), latest_results(rows).join(counts, TEAM_KEY), marks)
-            compact_if_due(state)
         workspace.team_form.replace(teams.drop("played"), current_form(touched()), marks)
 
     results = team_rows(matches).where("form_points IS NOT NULL")

@@ -11,9 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.plans.workspace import Workspace
 from touchline.sources.versioned import VersionedTable
 
-# A streamed table is compacted once its readers would have to merge more versions than this.
-MAX_LIVE_VERSIONS = 64
-
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,15 +53,8 @@ def maintain(
             batch.write.format("noop").mode("append").save()
         else:
             apply(batch, marks)
-        compact_if_due(table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(workspace.spark):
         return writer.start(checkpointLocation=workspace.path(f"checkpoints/{name}"))
-
-
-def compact_if_due(table: VersionedTable) -> None:
-    """Keep the number of live versions of a table that changes with every batch in check."""
-    if len(table.locations()) > MAX_LIVE_VERSIONS:
-        table.compact()
