@@ -15,7 +15,8 @@ from touchline.queries.standings_sql import (
 from touchline.queries.store_sql import REFRESHED
 
 
-def _features(moment: str = "slot", form: str = FROZEN_FORM) -> str:
+def features_of_matches(moment: str = "slot", form: str = FROZEN_FORM) -> str:
+    """`features`, the feature table of the relation `matches`."""
     return f"""{SIDES}, {standings_by(moment)}, {LAST_RANKS}, {STADIUMS}, {form}, {MATCH_FORM}, features AS (
   SELECT match_id, league, {MATCH_VALUES}, season, s.* EXCLUDE (league, season, match_id), stadium,
          home_last_rank, away_last_rank, f.* EXCLUDE (league, season, match_id),
@@ -34,22 +35,22 @@ def _features(moment: str = "slot", form: str = FROZEN_FORM) -> str:
 )"""
 
 
-BUILD_FEATURE_TABLE = f"WITH {STORED}, {_features()} SELECT * FROM features"
+BUILD_FEATURE_TABLE = f"WITH {STORED}, {features_of_matches()} SELECT * FROM features"
 
-CORRECTED_FEATURE_TABLE = f"WITH {STORED}, {_features('kickoff_no', PLAYED_FORM)} SELECT * FROM features"
+CORRECTED_FEATURE_TABLE = f"WITH {STORED}, {features_of_matches('kickoff_no', PLAYED_FORM)} SELECT * FROM features"
 
 SEASON_FILES_TO_FEATURES = f"""
-WITH {FILE_LINES}, matches AS (SELECT *, line_no AS match_id FROM loaded), {_features()}
+WITH {FILE_LINES}, matches AS (SELECT *, line_no AS match_id FROM loaded), {features_of_matches()}
 SELECT league, match_id AS line_no, * EXCLUDE (league, match_id) FROM features"""
 
 REFRESH_FEATURE_TABLE = f"""
-WITH {REFRESHED}, matches AS (SELECT *, row_no AS match_id FROM refreshed), {_features()}
+WITH {REFRESHED}, matches AS (SELECT *, row_no AS match_id FROM refreshed), {features_of_matches()}
 SELECT league, match_id AS row_no, * EXCLUDE (league, match_id),
        league IN (SELECT league FROM changed_seasons) AS league_changed
 FROM features"""
 
 EXPORT_FEATURE_CSV = f"""
-WITH {STORED}, {_features()}
+WITH {STORED}, {features_of_matches()}
 SELECT match_id, league,
        row_number() OVER (PARTITION BY league ORDER BY match_date DESC, coalesce(kickoff_time, '00:00') DESC,
                                                        home_team DESC, match_id DESC) AS export_no,
@@ -69,7 +70,7 @@ WHERE contains(classes, ftr) GROUP BY classes, split, ftr"""
 
 def _training_set(classes: list[str]) -> str:
     return f"""
-WITH {STORED}, {_features()}
+WITH {STORED}, {features_of_matches()}
 SELECT match_id, row_number() OVER (ORDER BY match_date, kickoff_time NULLS LAST, home_team, match_id) AS input_no,
        league, {SPLIT} AS split, list_position({classes}, ftr) - 1 AS label,
        home_rank, away_rank, home_points, away_points, home_wins, away_wins, home_gd, away_gd, home_games, away_games,

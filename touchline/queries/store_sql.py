@@ -34,7 +34,7 @@ REFRESHED = f"""{DOWNLOADS}, changed_seasons AS (
 REFRESH_RESULTS = f"WITH {REFRESHED} SELECT * FROM refreshed"
 
 
-def _merged(base: str, fixtures: str, survivor: str) -> str:
+def merged_store(base: str, fixtures: str, survivor: str) -> str:
     """The store that `base`, ordered by `place`, becomes with `fixtures`; `survivor` ranks a match's rows."""
     rows = f"""
   SELECT * FROM {base} ANTI JOIN {fixtures} USING (league, season)
@@ -48,12 +48,12 @@ def _merged(base: str, fixtures: str, survivor: str) -> str:
 
 
 _BASE = "base AS (SELECT *, match_id AS place, 'stored' AS origin FROM stored_matches)"
-_FIXTURE_WINS = "entry_no DESC NULLS LAST, place DESC"
-_RESULT_WINS = "place DESC NULLS LAST, entry_no DESC"
+FIXTURE_WINS = "entry_no DESC NULLS LAST, place DESC"
+RESULT_WINS = "place DESC NULLS LAST, entry_no DESC"
 
-UPSERT_FIXTURES = f"WITH {MATCHDAYS}, {_BASE} {_merged('base', 'next_matchday', _FIXTURE_WINS)}"
+UPSERT_FIXTURES = f"WITH {MATCHDAYS}, {_BASE} {merged_store('base', 'next_matchday', FIXTURE_WINS)}"
 
-UPSERT_FIXTURES_KEEP_RESULTS = f"WITH {MATCHDAYS}, {_BASE} {_merged('base', 'next_matchday', _RESULT_WINS)}"
+UPSERT_FIXTURES_KEEP_RESULTS = f"WITH {MATCHDAYS}, {_BASE} {merged_store('base', 'next_matchday', RESULT_WINS)}"
 
 REPLAY_STORE_UPDATES = f"""
 WITH {MATCHDAYS}, {DOWNLOADS}, {_BASE}, later_feeds AS (
@@ -68,7 +68,7 @@ WITH {MATCHDAYS}, {DOWNLOADS}, {_BASE}, later_feeds AS (
     SELECT *, line_no AS place, 'download' AS origin FROM latest_lines
   ) ANTI JOIN later_feeds USING ({MATCH})
 )
-{_merged("survivors", "last_feeds", _FIXTURE_WINS)}"""
+{merged_store("survivors", "last_feeds", FIXTURE_WINS)}"""
 
 OPEN_NEW_SEASONS = f"""
 WITH {DOWNLOADS}, {STORED}, {SIDES}, {LAST_RANKS}, teams AS (
