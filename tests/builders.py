@@ -40,7 +40,10 @@ def land(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file with these rows to the table `name` in `folder`."""
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    part = table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet"
+    # A running stream must not see the file half written.
+    pq.write_table(arrow_table(name, rows), folder / "landing")
+    (folder / "landing").rename(part)
 
 
 def day(number: int) -> date:

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what the SQL returns."""
+"""Every query that has equivalent SQL returns exactly what the SQL returns."""
 
 from __future__ import annotations
 
@@ -7,23 +7,25 @@ import pytest
 from tests.builders import land
 from tests.comparison import assert_same_rows, run_sql
 from touchline.operators.ordering import SLICE_ROWS_SETTING
-from touchline.queries.catalog import all_queries, reference_sql
+from touchline.queries.catalog import all_queries, equivalent_sql
 from touchline.sources.tables import SCHEMAS
 
-QUERIES, SQL = all_queries(), reference_sql()
+QUERIES, SQL = all_queries(), equivalent_sql()
 
 # Between them these use every ordering that cuts large groups into slices.
 ORDERED_QUERIES = [
     "corrected_feature_table",
     "download_change_log",
-    "export_feature_csv",
+    pytest.param("export_feature_csv", marks=pytest.mark.thorough),
     "league_table_by_day",
     "match_sequence",
     "precision_recall_curve",
-    "replay_store_updates",
+    pytest.param("replay_store_updates", marks=pytest.mark.thorough),
     "rescheduled_fixtures",
     "search_history",
     "stream_league_tables",
+    pytest.param("rank_leak_report", marks=pytest.mark.thorough),
+    pytest.param("two_way_training_set", marks=pytest.mark.thorough),
 ]
 
 

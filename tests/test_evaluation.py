@@ -12,6 +12,7 @@ from tests.builders import frame, numbered, values
 from touchline.evaluation import curves, metrics, sketches, trials
 from touchline.evaluation.scoring import grade, grade_latest
 from touchline.plans.published import publish_display_lines, score_published
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
 MODEL = ["model_name"]
@@ -19,7 +20,7 @@ MODEL = ["model_name"]
 
 def two_way(spark, p_home, home_won):
     table = pa.table({"p_home": p_home, "ftr": np.where(home_won, "H", "A")})
-    return spark.createDataFrame(table).selectExpr(
+    return materialize(spark.createDataFrame(table), "forecasts").selectExpr(
         "*", "'m' AS model_name", "double(NULL) AS p_draw", "1 - p_home AS p_away"
     )
 

@@ -15,10 +15,11 @@ from touchline.operators.features import build_features
 from touchline.plans.forecasting import forecast, train_forecasters
 from touchline.plans.store import open_store
 from touchline.plans.workspace import Workspace
-from touchline.queries.catalog import all_queries, reference_sql
+from touchline.queries.catalog import all_queries, equivalent_sql
 from touchline.sources import files, versioned
 from touchline.sources.tables import stream_table
 from touchline.streaming.forecasts import follow_fixture_forecasts
+from touchline.streaming.live import follow_league_tables
 
 STREAMED_TABLES = {
     "stream_season_files": ["season_files"],
@@ -61,7 +62,21 @@ def test_instalments_and_a_crash_change_nothing(spark, workspace, tmp_path, monk
             result = query(spark, str(tmp_path))
 
     assert len(list(Path(workspace.root).glob("checkpoints/*/commits/[0-9]"))) == 3
-    assert_same_rows(result, run_sql(reference_sql()[name], tmp_path))
+    assert_same_rows(result, run_sql(equivalent_sql()[name], tmp_path))
+
+
+def test_a_running_stream_updates_its_table_after_every_batch(spark, workspace, tmp_path):
+    land(tmp_path, "stored_matches", [match("A", "B", "1-0", match_id=1)])
+    query = follow_league_tables(workspace, stream_table(spark, str(tmp_path), "stored_matches"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert values(workspace.league_tables.read(), "team", "points", by=["table_rank"]) == [("A", 3), ("B", 0)]
+        land(tmp_path, "stored_matches", [match("A", "B", "1-2", match_id=2)])
+        query.processAllAvailable()
+        assert values(workspace.league_tables.read(), "team", "points", by=["table_rank"]) == [("B", 3), ("A", 0)]
+    finally:
+        query.stop()
+    assert workspace.league_tables.mark("league_tables") == f"{query.id}/1"
 
 
 def test_streamed_forecasts_follow_the_latest_feed_and_equal_batch_scoring(spark, workspace, tmp_path):

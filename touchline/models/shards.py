@@ -17,11 +17,11 @@ from pyspark import cloudpickle
 from touchline.models import trees
 
 
-def _columns(rows: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
-    return np.array([rows[name].to_numpy(zero_copy_only=False) for name in features], float)
+def _columns(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in features], float)
 
 
-def _labels(rows: pa.Table | pa.RecordBatch, classes: Sequence[str]) -> np.ndarray:
+def _labels(rows: pa.Table, classes: Sequence[str]) -> np.ndarray:
     return pc.index_in(rows["ftr"], pa.array(classes)).to_numpy()
 
 
@@ -37,7 +37,7 @@ def fit_member(rows: pa.Table, features: Sequence[str], classes: Sequence[str],
     return fitted
 
 
-def _members(model: pa.Table, rows: pa.Table | pa.RecordBatch) -> Iterator[Iterator[np.ndarray]]:
+def _members(model: pa.Table, rows: pa.Table) -> Iterator[Iterator[np.ndarray]]:
     columns = _columns(rows, model["features"][0].as_py())
     for member in pc.sort_indices(model["member"]).to_pylist():
         yield trees.staged_margins({name: model[name][member].values.to_numpy() for name in trees.NODE_FIELDS}, columns)
@@ -48,7 +48,7 @@ def _average(model: pa.Table, margins: Sequence[np.ndarray]) -> np.ndarray:
     return sum(trees.class_probabilities(each, one_vs_rest) for each in margins) / len(margins)
 
 
-def predict(model: pa.Table, rows: pa.Table | pa.RecordBatch, keep: list[str]) -> pa.Table:
+def predict(model: pa.Table, rows: pa.Table, keep: list[str]) -> pa.Table:
     """The columns `keep` with p_home, p_draw and p_away. The draw is null for a two-way model."""
     final = [deque(stages, maxlen=1).pop() for stages in _members(model, rows)]
     chances = dict(zip(model["classes"][0].as_py(), _average(model, final)))
@@ -57,7 +57,7 @@ def predict(model: pa.Table, rows: pa.Table | pa.RecordBatch, keep: list[str]) -
     return pa.table({**kept, "p_home": chances["H"], "p_draw": draw, "p_away": chances["A"]})
 
 
-def round_losses(model: pa.Table, rows: pa.Table | pa.RecordBatch, clip: float) -> pa.Table:
+def round_losses(model: pa.Table, rows: pa.Table, clip: float) -> pa.Table:
     """The rows' count and summed log loss after each round from 1."""
     truth = _labels(rows, model["classes"][0].as_py()), np.arange(len(rows))
     losses = [

@@ -1,4 +1,4 @@
-"""Looking up queries, and their reference SQL, by name."""
+"""Looking up queries, and their equivalent SQL, by name."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def reference_sql() -> dict[str, str]:
+def equivalent_sql() -> dict[str, str]:
     """The DuckDB SQL of each query that has some: the constant that bears its name in capitals."""
     return {
         name: getattr(module, name.upper())

@@ -1,6 +1,6 @@
 """Queries over published forecasts and logged parameter searches.
 
-Unless a query says otherwise, it judges each model by its latest forecast of each played match.
+Unless a query says otherwise, it scores each model on its latest forecast of each played match.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from touchline.plans.workspace import Workspace
 from touchline.schema import FIXTURE_COLUMNS, SEASON_KEY
 from touchline.sources.feeds import feed_rejects, flatten_fixtures, read_feeds
 from touchline.sources.scratch import materialize
-from touchline.sources.season_files import audit_files, judge_files
+from touchline.sources.season_files import audit_files, screen_files
 from touchline.sources.tables import read_table, spread
 
 
@@ -31,7 +31,7 @@ def load_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file loads, and how many of its lines are good, bad or blank."""
     files = spread(read_table(spark, data_dir, "season_files"))
-    return audit_files(files, materialize(judge_files(files), "files"))
+    return audit_files(files, materialize(screen_files(files), "files"))
 
 
 def season_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

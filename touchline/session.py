@@ -25,3 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("touchline").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

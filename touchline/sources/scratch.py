@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources import files
+from touchline.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +29,28 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the Spark application."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        _application_folders[application] = files.create_temporary_folder(spark, shared_folder(spark), "touchline")
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+        _application_folders[application] = TemporaryFolder(spark, shared_folder(spark), "touchline").path
+    return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the enclosing `scratch_scope`, or else the Spark application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block at its end, so that a long run does not pile them up."""
+    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.workspace import Workspace
+from touchline.sources.scratch import scratch_scope
 from touchline.sources.versioned import VersionedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -52,7 +53,8 @@ def maintain(
             # Stateful operators commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            apply(batch, marks)
+            with scratch_scope(workspace.spark):
+                apply(batch, marks)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
