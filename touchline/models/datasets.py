@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from touchline.models.settings import DEFAULT_SPLITS, Splits
 from touchline.operators.ordering import Ordering, slice_rows
-from touchline.schema import CLASSES
+from touchline.schema import CLASSES, row_id_of
 
-_INPUT_ORDER = ["match_date", "kickoff_time IS NULL", "kickoff_time", "home_team", "match_id"]
+_INPUT_ORDER = ["match_date", "kickoff_time IS NULL", "kickoff_time", "home_team"]
 
 
 def split_name(splits: Splits = DEFAULT_SPLITS) -> Column:
@@ -64,7 +64,8 @@ def training_set(features: DataFrame, ways: int, columns: Sequence[str], splits:
     sizes = dict(sorted(rows.groupBy("year").count().collect()))
     earlier = ", ".join(f"{year}, {count}L" for year, count in zip(sizes, accumulate(sizes.values(), initial=0)))
     bounded = max(sizes.values(), default=0) <= slice_rows(rows.sparkSession)
-    ordering = Ordering(rows, ["year"], _INPUT_ORDER, bounded=bounded)
+    key = ["match_id"] if "match_id" in rows.columns else ["season", row_id_of(rows)]
+    ordering = Ordering(rows, ["year"], [*_INPUT_ORDER, *key, "league"], bounded=bounded)
     input_no = f"place + cast(map({earlier}) AS map<int, bigint>)[year] AS input_no"
     numbered = ordering.number(rows, "place", "bigint")
-    return numbered.selectExpr("match_id", input_no, "league", "split", "label", *columns)
+    return numbered.selectExpr(*key, input_no, "league", "split", "label", *columns)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,8 +126,13 @@ def compare_variants(
     ]
     if any(variant.ways == 3 for variant in variants):
         reports.append(curves.calibration_pooled)
-    for report in reports:
+
+    def publish(report: Callable[[DataFrame, Sequence[str]], DataFrame]) -> None:
         holdout.table(report.__name__).write(report(graded, ["model"]))
+
+    with ThreadPoolExecutor(len(reports)) as pool:
+        for job in [pool.submit(inheritable_thread_target(workspace.spark)(publish), each) for each in reports]:
+            job.result()
     holdout.table("top_features").write(top_features(holdout.table("models").read()))
     home_wins = holdout.table("average_precision").read().where("outcome = 'H'").select("model", "avg_precision")
     return holdout.table("summary").write(holdout.summary().join(home_wins, "model"))

@@ -77,7 +77,7 @@ class Workspace:
     @property
     def downloads(self) -> VersionedTable:
         """The lines of each season's latest download, as far as they have been streamed in."""
-        return self.table("state/downloads", SEASON_KEY)
+        return self.table("state/downloads", SEASON_KEY, folder="season")
 
     @property
     def league_tables(self) -> VersionedTable:

@@ -99,6 +99,14 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._live_rows(head)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of the keys that occur in `keys`. Folders that hold none of them are not scanned."""
+        rows = self.read()
+        if self.folder in self.key:
+            wanted = [name for (name,) in keys.select(self.folder).distinct().collect()]
+            rows = rows.where(F.col(self.folder).isin(wanted))
+        return rows.join(keys, list(self.key), "left_semi").selectExpr(*rows.columns)
+
     def replaced_keys(self) -> DataFrame | None:
         """Each key that was ever replaced, with what its last `replace` noted beside it."""
         head = self._head()
@@ -170,6 +178,9 @@ class VersionedTable:
         if self.cluster_by and part == "rows":
             layout = [*folders, *self.cluster_by]
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        elif folders and self.key:
+            # Otherwise every task of every update would add a small file to every folder.
+            rows = rows.hint("rebalance", *folders)
         return rows.write.format(self.file_format).options(**self.write_options).partitionBy(*folders)
 
     def _scan(self, commit: _Commit, part: str) -> DataFrame:

@@ -41,7 +41,7 @@ def follow_downloads(workspace: Workspace, downloads: DataFrame, every: str | No
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         seasons = materialize(batch.select(*SEASON_KEY).distinct(), "seasons")
-        known = collected.read().join(seasons, SEASON_KEY, "left_semi") if collected.exists() else batch.limit(0)
+        known = collected.read_keys(seasons) if collected.exists() else batch.limit(0)
         candidates = batch.unionByName(known, allowMissingColumns=True)
         lines = materialize(lines_of(candidates, latest_downloads(candidates)), "lines")
         grown = lines.join(known, [*DOWNLOAD_KEY, "line_no"], "left_anti").select(*DOWNLOAD_KEY).distinct()

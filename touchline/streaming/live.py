@@ -21,18 +21,14 @@ def follow_league_tables(workspace: Workspace, matches: DataFrame, every: str |
 
     A batch ranks only the seasons that it touches.
     """
-    state = workspace.table("state/latest_matches", SEASON_KEY)
+    state = workspace.table("state/latest_matches", SEASON_KEY, folder="season")
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         seasons = materialize(batch.select(*SEASON_KEY).distinct(), "seasons")
-
-        def touched() -> DataFrame:
-            return state.read().join(seasons, SEASON_KEY, "left_semi")
-
         if not state.has_marks(marks):
-            rows = batch.unionByName(touched()) if state.exists() else batch
+            rows = batch.unionByName(state.read_keys(seasons)) if state.exists() else batch
             state.replace(seasons, keep_last(rows, MATCH_KEY, ["match_id"]), marks)
-        workspace.league_tables.replace(seasons, current_tables(touched()), marks)
+        workspace.league_tables.replace(seasons, current_tables(state.read_keys(seasons)), marks)
 
     rows = matches.select(*ROW_KEY, *MATCH_COLUMNS)
     return maintain(workspace, "league_tables", rows, workspace.league_tables, apply, every)
@@ -40,22 +36,19 @@ def follow_league_tables(workspace: Workspace, matches: DataFrame, every: str |
 
 def follow_team_form(workspace: Workspace, matches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `workspace.team_form` current. All that is remembered of a team is its count and last five results."""
-    state = workspace.table("state/latest_results", TEAM_KEY)
+    state = workspace.table("state/latest_results", TEAM_KEY, folder="season")
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         teams = materialize(batch.groupBy(*TEAM_KEY).agg(F.expr("count(*) AS played")), "teams")
-
-        def touched() -> DataFrame:
-            return state.read().join(teams, TEAM_KEY, "left_semi")
-
         if not state.has_marks(marks):
             rows, counts = batch, teams
             if state.exists():
-                rows = rows.unionByName(touched().select(*batch.columns))
-                counts = counts.unionByName(touched().where("age = 1").select(*teams.columns))
+                known = state.read_keys(teams)
+                rows = rows.unionByName(known.select(*batch.columns))
+                counts = counts.unionByName(known.where("age = 1").select(*teams.columns))
             counts = counts.groupBy(*TEAM_KEY).agg(F.expr("sum(played) AS played"))
             state.replace(teams.drop("played"), latest_results(rows).join(counts, TEAM_KEY), marks)
-        workspace.team_form.replace(teams.drop("played"), current_form(touched()), marks)
+        workspace.team_form.replace(teams.drop("played"), current_form(state.read_keys(teams)), marks)
 
     results = team_rows(matches).where("form_points IS NOT NULL")
     results = results.select(*TEAM_KEY, *SERIES_ORDER, "scored", "conceded", "form_points")
