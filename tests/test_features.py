@@ -131,13 +131,14 @@ def test_an_update_rebuilds_only_changed_leagues_and_only_once(spark, workspace)
 def test_the_csv_export_loses_nothing_and_lists_the_newest_match_first(spark, workspace):
     names = [" padded ", "", 'a "b", c', "back\\slash", "two\nlines", "cr\r\nlf", "#É\U0001d539", "null"]
     rows = [match(name, "B", "1-0", on, htr="" if on % 2 else None) for on, name in enumerate(names, 1)]
-    features = workspace.features.write(build_features(stored(spark, *rows, match("A", "B", league="x/y"))))
+    others = [match("A", "B", league=league) for league in ("x/y", "", "long " * 100)]
+    features = workspace.features.write(build_features(stored(spark, *rows, *others)))
     export_features(workspace)
 
     assert_same_rows(export_features(workspace).drop("export_no"), features)
 
     folder = Path(workspace.table(FEATURE_EXPORT).locations()[-1])
-    assert len(list(folder.glob("competition=*"))) == 2
+    assert len(list(folder.glob("competition=*"))) == 4
     lines = []
     for part in sorted(folder.glob("competition=L/*.csv")):
         with part.open(newline="", encoding="utf-8") as text:

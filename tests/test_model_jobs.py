@@ -126,8 +126,15 @@ def test_a_search_resumes_without_repeating_trials(workspace, ways, patience):
     assert best.reported_loss == min(values(log, "reported_loss"))
     assert tuning.best_settings(workspace, search) == search.settings(best.trial_no)
     assert best.best_round is None if patience is None else 1 <= best.best_round <= best.n_estimators
-    with pytest.raises(ValueError, match="other ranges"):
-        tuning.tune(workspace, replace(search, seed=1))
+
+
+def test_a_search_starts_afresh_on_a_new_feature_table(workspace, features):
+    search = Search("quick", 2, {"n_estimators": Range(2, 4)})
+    (before, _) = values(tuning.tune(workspace, search, trials=2), "n_train")
+    workspace.features.write(features.where("league = 'small'"))
+    tuning.tune(workspace, search, trials=1)
+    (after,) = values(workspace.table("searches/quick/trials").read(), "n_train")
+    assert after < before
 
 
 def test_stopping_ignores_an_improvement_that_comes_too_late(spark):

@@ -18,7 +18,11 @@ from touchline.models import trees
 
 
 def _columns(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
-    return np.array([rows[name].to_numpy() for name in features], float)
+    columns = np.array([rows[name].to_numpy() for name in features], float)
+    incomplete = [name for name, column in zip(features, columns) if np.isnan(column).any()]
+    if incomplete:
+        raise ValueError(f"features must not be null or NaN: {', '.join(incomplete)}")
+    return columns
 
 
 def _labels(rows: pa.Table, classes: Sequence[str]) -> np.ndarray:

@@ -73,6 +73,7 @@ def build_features(
     """One row per match, played or not, with its own columns and its features.
 
     Args:
+        matches: read several times, so a table rather than a long computation.
         prior_ranks: hand-typed final ranks for seasons of which there are no matches.
         seasons: the leagues and seasons whose rows are wanted, if not all. The other seasons then
             only supply last ranks and stadium codes.

@@ -35,22 +35,21 @@ def tune(
     """Run the search's first `trials` trials, publish their log and the best settings, and return the log.
 
     Trials run side by side in batches, by default of two per core, and each finished batch is added
-    to the log. A later call runs only the trials that the log lacks. The log has the columns that
-    the reports of `touchline.evaluation.trials` take.
+    to the log. A later call runs only the trials that the log lacks; with other ranges, seasons or
+    features it starts a new log. The log has the columns that `touchline.evaluation.trials` takes.
     """
     log = workspace.table(f"searches/{search.name}/trials")
-    definition = {"search": repr((search, splits))}
+    definition = {"search": repr((search, splits)), "feature_commits": str(workspace.features.commits())}
     finished = set()
-    if log.exists():
-        if not log.has_marks(definition):
-            raise ValueError(f"search {search.name} was logged with other ranges or seasons; choose a new name")
+    if log.has_marks(definition):
         finished = {row.trial_no for row in log.read().select("trial_no").collect()}
     pending = [number for number in range(trials) if number not in finished]
     size = trials_per_batch or 2 * workspace.spark.sparkContext.defaultParallelism
     for start in range(0, len(pending), size):
         batch = pending[start : start + size]
         logger.info("search %s: trials %s", search.name, batch)
-        log.append(_run_trials(workspace.features.read(), search, batch, splits), definition)
+        record = log.append if log.has_marks(definition) else log.write
+        record(_run_trials(workspace.features.read(), search, batch, splits), definition)
 
     logged = log.read().where(F.col("trial_no") < trials)
     best = workspace.table(f"searches/{search.name}/best").write(best_trials(logged))
