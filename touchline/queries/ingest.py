@@ -31,7 +31,7 @@ def load_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file loads, and how many of its lines are good, bad or blank."""
     files = spread(read_table(spark, data_dir, "season_files"))
-    return audit_files(files, materialize(screen_files(files), "files"))
+    return audit_files(files, screen_files(files))
 
 
 def season_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
