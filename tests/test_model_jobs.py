@@ -43,7 +43,7 @@ def test_each_league_is_forecast_from_its_own_matches_alone(workspace, features)
     forecasts = forecasting.forecast_per_league(workspace, QUICK_FORECASTERS.three_way)
 
     saved = workspace.table("league_models").read()
-    assert values(saved.where("member = 0"), "league") == ["large", "one-sided", "small"]
+    assert values(saved, "league") == ["large", "one-sided", "small"]
     assert values(forecasts.where("p_home IS NULL"), "league", "n_train") == [("unplayed", 0)] * 5
     assert min(values(forecasts.where("league = 'one-sided'"), "p_home")) > 0.95
     workspace.features.write(features.where("league = 'small'"))

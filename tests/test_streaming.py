@@ -11,6 +11,7 @@ from tests import messy_tables
 from tests.builders import entry, feed, frame, land, match, stored, values
 from tests.comparison import assert_same_rows, run_sql
 from tests.learnable import QUICK_FORECASTERS, learnable_features
+from touchline.models.mllib import Pipelines
 from touchline.operators.features import build_features
 from touchline.plans.forecasting import forecast, train_forecasters
 from touchline.plans.store import open_store
@@ -98,5 +99,5 @@ def test_streamed_forecasts_follow_the_latest_feed_and_equal_batch_scoring(spark
     # The newly announced team A has pushed C down to third in the season before.
     assert values(streamed, "home_team", "home_last_rank") == [("A", 19), ("C", 3), ("Y", 19)]
     fixtures = build_features(workspace.store.read()).where("ftr IS NULL")
-    assert_same_rows(streamed, forecast(models, fixtures, QUICK_FORECASTERS))
+    assert_same_rows(streamed, forecast(Pipelines.load(models), fixtures, QUICK_FORECASTERS))
     assert workspace.models.commits() == 1

@@ -8,9 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.settings import DEFAULT_SPLITS, Splits
+from touchline.models.settings import DEFAULT_SPLITS, Recipe, Splits
 from touchline.operators.ordering import Ordering, slice_rows
-from touchline.schema import CLASSES, row_id_of
+from touchline.schema import CLASSES, SEASON_KEY, require_columns, row_id_of
 
 _INPUT_ORDER = ["match_date", "kickoff_time IS NULL", "kickoff_time", "home_team"]
 
@@ -32,6 +32,19 @@ def is_example(ways: int, seasons: Sequence[str] | None = None) -> Column:
     return decided if seasons is None else decided & F.col("season").isin(*seasons)
 
 
+def row_hash(features: DataFrame, seed: int = 42) -> Column:
+    """A random number per row of a feature table that depends only on the row's identity and `seed`."""
+    return F.expr(f"xxhash64({seed:d}L, league, season, bigint({row_id_of(features)})) AS row_hash")
+
+
+def require_recipes(features: DataFrame, recipes: Sequence[Recipe]) -> None:
+    """Fail if two recipes share a name, or if the feature table lacks what one of them reads."""
+    used = dict.fromkeys(name for recipe in recipes for name in recipe.features)
+    require_columns(features, [*SEASON_KEY, row_id_of(features), "ftr", *used], "the feature table")
+    if len({recipe.name for recipe in recipes}) < len(recipes):
+        raise ValueError("recipes must have different names")
+
+
 def labelled(rows: DataFrame, ways: int, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """The examples among `rows`, with their `split` and the alphabetical index of the result as `label`."""
     label = F.expr(f"int(array_position(array{CLASSES[ways]}, ftr)) - 1")

@@ -77,13 +77,18 @@ DEFAULT_SPLITS = Splits()
 
 @dataclass(frozen=True)
 class Recipe:
-    """One model to fit: home/draw/away for 3 `ways`, home/away for 2, from `seasons` or else from all."""
+    """One model to fit: home/draw/away for 3 `ways`, home/away for 2, from `seasons` or else from all.
+
+    With `patience`, boosting in a task stops after that many rounds without a lower loss on the `watched` seasons.
+    """
 
     name: str
     ways: int
     settings: Settings
     features: tuple[str, ...] = ALL_FEATURES
     seasons: tuple[str, ...] | None = None
+    watched: tuple[str, ...] = ()
+    patience: int | None = None
 
     @property
     def classes(self) -> tuple[str, ...]:

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import Literal
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.evaluation import curves, metrics
 from touchline.evaluation.scoring import grade
 from touchline.functions.probabilities import clipped_loss
+from touchline.models import mllib
 from touchline.models.datasets import is_example
 from touchline.models.prediction import predict
 from touchline.models.settings import BASELINE, DEFAULT_SPLITS, TUNED_THREE_WAY, TUNED_TWO_WAY, Recipe, Settings, Splits
-from touchline.models.training import feature_importances, fit_models
+from touchline.models.training import feature_importances, fit_in_tasks
 from touchline.plans.workspace import Workspace
 from touchline.schema import ALL_FEATURES, REDUCED_FEATURES, SEASON_KEY, per_side, row_id_of, without
+from touchline.session import side_by_side
 from touchline.sources.versioned import VersionedTable
 
 # Importance reports leave out each model's weakest features: they list 31 of 34, or 24 of 27.
@@ -66,16 +68,26 @@ class Holdout:
     recipes: Sequence[Recipe]
 
     @classmethod
-    def run(cls, workspace: Workspace, name: str, test_seasons: Mapping[Recipe, Sequence[str]]) -> Holdout:
-        """Fit and save the recipes, then score each one's test seasons with the reloaded model."""
+    def run(
+        cls,
+        workspace: Workspace,
+        name: str,
+        test_seasons: Mapping[Recipe, Sequence[str]],
+        learner: Literal["in_task", "mllib"] = "in_task",
+    ) -> Holdout:
+        """Fit and save the recipes with `learner`, then score each one's test seasons with the reloaded model."""
         for recipe, seasons in test_seasons.items():
             if recipe.seasons is None or set(recipe.seasons) & set(seasons):
                 raise ValueError(f"model {recipe.name} would be tested on seasons that it learns from")
         holdout = cls(workspace, name, list(test_seasons))
         features = workspace.features.read()
-        models = holdout.table("models").write(fit_models(features, holdout.recipes))
+        fit, score = {
+            "in_task": (fit_in_tasks, predict),
+            "mllib": (partial(mllib.fit_pipelines, folder=workspace.pipelines), mllib.predict),
+        }[learner]
+        models = holdout.table("models").write(fit(features, holdout.recipes))
         tests = examples_for(features, [replace(recipe, seasons=seasons) for recipe, seasons in test_seasons.items()])
-        holdout.table("probabilities").write(grade(predict(models, tests, [row_id_of(tests), *SEASON_KEY, "ftr"])))
+        holdout.table("probabilities").write(grade(score(models, tests, [row_id_of(tests), *SEASON_KEY, "ftr"])))
         return holdout
 
     def table(self, name: str) -> VersionedTable:
@@ -91,7 +103,7 @@ class Holdout:
         priors = tested.groupBy("model").agg(
             (F.sum(clipped_loss("coalesce(share, 0D)") * F.col("count")) / F.sum("count")).alias("prior_log_loss")
         )
-        models = self.table("models").read().where("member = 0")
+        models = self.table("models").read()
         measures = metrics.summarize(graded, ["model"], [*metrics.HEADLINE_MEASURES, "prevalence"])
         return (
             models.selectExpr("model", "size(features) AS n_features", "n_train")
@@ -130,9 +142,7 @@ def compare_variants(
     def publish(report: Callable[[DataFrame, Sequence[str]], DataFrame]) -> None:
         holdout.table(report.__name__).write(report(graded, ["model"]))
 
-    with ThreadPoolExecutor(len(reports)) as pool:
-        for job in [pool.submit(inheritable_thread_target(workspace.spark)(publish), each) for each in reports]:
-            job.result()
+    side_by_side(workspace.spark, [partial(publish, report) for report in reports])
     holdout.table("top_features").write(top_features(holdout.table("models").read()))
     home_wins = holdout.table("average_precision").read().where("outcome = 'H'").select("model", "avg_precision")
     return holdout.table("summary").write(holdout.summary().join(home_wins, "model"))
@@ -174,19 +184,19 @@ def eliminate_features(
     features = workspace.features.read()
     saved = workspace.table("studies/elimination/models")
     recipes = [Recipe("0", 3, settings, ALL_FEATURES, splits.train)]
-    models = saved.write(fit_models(features, recipes))
+    models = saved.write(fit_in_tasks(features, recipes))
     for step_no in range(1, drops + 1):
         last = recipes[-1]
         weakest = _weakest_features(models.where(F.col("model") == last.name)).first()
         if weakest is None:
             break
         recipes.append(replace(last, name=str(step_no), features=without(last.features, weakest.weakest_feature)))
-        saved.append(fit_models(features, recipes[-1:]))
+        saved.append(fit_in_tasks(features, recipes[-1:]))
         models = saved.read()
 
     validation = examples_for(features, [replace(recipe, seasons=splits.valid) for recipe in recipes])
     losses = metrics.summarize(grade(predict(models, validation, ["ftr"])), ["model"], ["n", "log_loss"])
-    steps = losses.join(_weakest_features(models), "model").join(models.where("member = 0"), "model")
+    steps = losses.join(_weakest_features(models), "model").join(models, "model")
     steps = workspace.table("studies/elimination/steps").write(
         steps.selectExpr(
             "int(model) AS step_no",

@@ -15,7 +15,7 @@ from touchline.models.datasets import is_example
 from touchline.models.prediction import for_models, losses_by_round, predict
 from touchline.models.search import DEFAULT_TRIALS, PATIENCE, Search, stop_early
 from touchline.models.settings import BASELINE, DEFAULT_SPLITS, TUNABLE, TUNED_TWO_WAY, Recipe, Settings, Splits
-from touchline.models.training import first_rounds, fit_models
+from touchline.models.training import TrainingSamples, first_rounds, fit_in_tasks
 from touchline.plans.workspace import Workspace
 from touchline.schema import ALL_FEATURES
 from touchline.sources.scratch import materialize
@@ -34,7 +34,7 @@ def tune(
 ) -> DataFrame:
     """Run the search's first `trials` trials, publish their log and the best settings, and return the log.
 
-    Trials run side by side in batches, by default of two per core, and each finished batch is added
+    Trials run side by side in batches, by default of eight per core, and each finished batch is added
     to the log. A later call runs only the trials that the log lacks; with other ranges, seasons or
     features it starts a new log. The log has the columns that `touchline.evaluation.trials` takes.
     """
@@ -43,13 +43,21 @@ def tune(
     finished = set()
     if log.has_marks(definition):
         finished = {row.trial_no for row in log.read().select("trial_no").collect()}
-    pending = [number for number in range(trials) if number not in finished]
-    size = trials_per_batch or 2 * workspace.spark.sparkContext.defaultParallelism
+    stopping = {} if search.patience is None else {"watched": splits.valid, "patience": search.patience}
+    pending = [
+        Recipe(str(number), search.ways, search.settings(number), ALL_FEATURES, splits.train, **stopping)
+        for number in range(trials)
+        if number not in finished
+    ]
+    features = workspace.features.read()
+    samples = TrainingSamples(features, pending) if pending else None
+    size = trials_per_batch or 8 * workspace.spark.sparkContext.defaultParallelism
     for start in range(0, len(pending), size):
         batch = pending[start : start + size]
-        logger.info("search %s: trials %s", search.name, batch)
+        logger.info("search %s: trials %s", search.name, ", ".join(recipe.name for recipe in batch))
+        models = materialize(samples.fit(batch), "trial-models")
         record = log.append if log.has_marks(definition) else log.write
-        record(_run_trials(workspace.features.read(), search, batch, splits), definition)
+        record(_validate(models, features, search, batch, splits), definition)
 
     logged = log.read().where(F.col("trial_no") < trials)
     best = workspace.table(f"searches/{search.name}/best").write(best_trials(logged))
@@ -64,9 +72,9 @@ def best_settings(workspace: Workspace, search: Search) -> Settings:
     return Settings(seed=search.seed, **best.asDict())
 
 
-def _run_trials(features: DataFrame, search: Search, numbers: Sequence[int], splits: Splits) -> DataFrame:
-    recipes = [Recipe(str(n), search.ways, search.settings(n), ALL_FEATURES, splits.train) for n in numbers]
-    models = materialize(fit_models(features, recipes), "trial-models")
+def _validate(
+    models: DataFrame, features: DataFrame, search: Search, recipes: Sequence[Recipe], splits: Splits
+) -> DataFrame:
     validation = for_models(features.where(is_example(search.ways, splits.valid)), *(each.name for each in recipes))
     if search.patience is None:
         losses = summarize(grade(predict(models, validation, ["ftr"])), ["model"], ["n", "log_loss"])
@@ -74,7 +82,7 @@ def _run_trials(features: DataFrame, search: Search, numbers: Sequence[int], spl
     else:
         curves = losses_by_round(models, validation).withColumnRenamed("log_loss", "valid_loss")
         losses = stop_early(curves, search.patience).where("is_best")
-    tried = models.where("member = 0").withColumn("tried", F.from_json("settings", _SETTINGS_SCHEMA))
+    tried = models.withColumn("tried", F.from_json("settings", _SETTINGS_SCHEMA))
     return tried.select("model", "n_train", "tried").join(losses, "model").selectExpr(
         f"{search.seed:d}L AS study_id",
         "bigint(model) AS trial_id",
@@ -94,12 +102,11 @@ def train_with_early_stopping(
 ) -> DataFrame:
     """Save the two-way model as of its best round, and return its losses round by round up to the stop.
 
-    The loss that counts is the whole committee's, so the members grow all their rounds and are then
-    cut back, which gives the same model as stopping them together.
+    Boosting stops `patience` rounds after the best one, and those rounds are then cut off.
     """
     features = workspace.features.read()
-    recipe = Recipe("two_way", 2, settings, ALL_FEATURES, splits.train)
-    models = materialize(fit_models(features, [recipe]), "models")
+    recipe = Recipe("two_way", 2, settings, ALL_FEATURES, splits.train, splits.valid, patience)
+    models = materialize(fit_in_tasks(features, [recipe]), "models")
     train, valid = (
         losses_by_round(models, for_models(features.where(is_example(2, seasons)), recipe.name)).selectExpr(
             "model", "round_no", f"n AS n_{split}", f"log_loss AS {split}_loss"

@@ -69,6 +69,11 @@ class Workspace:
         """The three-way and two-way models that forecast fixtures."""
         return self.table("models")
 
+    @property
+    def pipelines(self) -> str:
+        """The folder of the saved MLlib models that model tables point to."""
+        return self.path("pipelines")
+
     @property
     def forecasts(self) -> VersionedTable:
         """The latest forecast of every unplayed match."""

@@ -6,9 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models.search import THREE_WAY_SEARCH, TWO_WAY_SEARCH
+from touchline.models.search import DEFAULT_TRIALS, THREE_WAY_SEARCH, TWO_WAY_SEARCH
 from touchline.models.settings import DEFAULT_SPLITS, THREE_WAY, TUNABLE, TWO_WAY, Recipe
-from touchline.models.training import fit_models
+from touchline.models.training import fit_in_tasks
 from touchline.plans import forecasting, studies, tuning
 from touchline.plans.matchday import MatchdayInputs, run_matchday
 from touchline.plans.workspace import Workspace
@@ -16,8 +16,6 @@ from touchline.queries.features import workspace_with_features
 from touchline.schema import FIXTURE_COLUMNS, MATCH_KEY, SEASON_KEY, per_side
 
 CURRENT_SEASON = "26-27"
-# A first look at a search. `touchline.plans.tuning.tune` runs 100 trials unless told otherwise.
-QUICK_TRIALS = 8
 
 _PERCENTAGES = ["pct_home", "pct_draw", "pct_away"]
 _MEASURES = ["prior_log_loss", "accuracy", "mcc", "log_loss", "brier"]
@@ -50,7 +48,8 @@ def halftime_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_scores(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
-    holdout = studies.Holdout.run(workspace_with_features(spark, data_dir), recipe.name, {recipe: DEFAULT_SPLITS.test})
+    workspace = workspace_with_features(spark, data_dir)
+    holdout = studies.Holdout.run(workspace, recipe.name, {recipe: DEFAULT_SPLITS.test}, learner="mllib")
     scores = holdout.table("probabilities").read()
     return scores.select("match_id", *SEASON_KEY, "ftr", "p_home", "p_draw", "p_away", "predicted")
 
@@ -83,7 +82,7 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = workspace_with_features(spark, data_dir)
     variants = [*studies.three_way_variants(), *studies.two_way_variants()]
     recipes = [replace(variant, name=f"{variant.ways}/{variant.name}") for variant in variants]
-    models = workspace.table("studies/importances/models").write(fit_models(workspace.features.read(), recipes))
+    models = workspace.table("studies/importances/models").write(fit_in_tasks(workspace.features.read(), recipes))
     name_parts = ["int(split_part(model, '/', 1)) AS ways", "split_part(model, '/', 2) AS variant"]
     return studies.top_features(models).selectExpr(*name_parts, "place", "feature", "importance")
 
@@ -108,13 +107,13 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.selectExpr("model AS test_season", "n_train", "n_test", *_MEASURES).drop("mcc")
 
 
-def tune_three_way(spark: SparkSession, data_dir: str, trials: int = QUICK_TRIALS) -> DataFrame:
+def tune_three_way(spark: SparkSession, data_dir: str, trials: int = DEFAULT_TRIALS) -> DataFrame:
     """Trials of home/draw/away settings with their log loss on the validation seasons."""
     log = tuning.tune(workspace_with_features(spark, data_dir), THREE_WAY_SEARCH, trials)
     return log.selectExpr("trial_no", *TUNABLE, "n_train", "n_valid", "reported_loss AS valid_loss", "is_best")
 
 
-def tune_two_way(spark: SparkSession, data_dir: str, trials: int = QUICK_TRIALS) -> DataFrame:
+def tune_two_way(spark: SparkSession, data_dir: str, trials: int = DEFAULT_TRIALS) -> DataFrame:
     """Trials of home/away settings, each stopped early, with their log loss on the validation seasons."""
     log = tuning.tune(workspace_with_features(spark, data_dir), TWO_WAY_SEARCH, trials)
     return log.selectExpr(

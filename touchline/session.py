@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -47,3 +49,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> list:
+    """The results of `jobs`, each submitted from its own thread so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        return [job.result() for job in [pool.submit(inheritable_thread_target(spark)(each)) for each in jobs]]

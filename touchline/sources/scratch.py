@@ -36,6 +36,12 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[application]
 
 
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Give `DataFrame.checkpoint` and MLlib a shared folder, unless the session has one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_application_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the enclosing `scratch_scope`, or else the Spark application."""
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
