@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from touchline.sources.scratch import materialize
 
 # Bounds what is broadcast here. A key that misses the list holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-SALT = "_salt"
+# Working columns, under names that no input has.
+SALT, _PARTS = (f"_{name}_{uuid.uuid4().hex[:12]}" for name in ("salt", "parts"))
 
 
 def hot_keys(sizes: DataFrame, key: Sequence[str], size: str, limit: int) -> DataFrame | None:
-    """The keys whose `size` exceeds `limit`, with the number of `_parts` that they need. None if there are none."""
+    """The keys whose `size` exceeds `limit`, with the number of parts that they need. None if there are none."""
     large = sizes.where(F.col(size) > limit).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
-    hot = materialize(large.select(*key, F.ceil(F.col(size) / limit).cast("int").alias("_parts")), "hot-keys")
+    hot = materialize(large.select(*key, F.ceil(F.col(size) / limit).cast("int").alias(_PARTS)), "hot-keys")
     return None if hot.isEmpty() else hot
 
 
@@ -26,8 +28,8 @@ def salted(rows: DataFrame, hot: DataFrame | None, spread_by: Sequence[str]) ->
     """Add `SALT`, which deals the rows of a hot key to its parts by the columns `spread_by`, and is 0 elsewhere."""
     if hot is None:
         return rows.withColumn(SALT, F.lit(0))
-    salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col("_parts")), F.lit(0)).cast("int")
-    return rows.join(F.broadcast(hot), hot.columns[:-1], "left").withColumn(SALT, salt).drop("_parts")
+    salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col(_PARTS)), F.lit(0)).cast("int")
+    return rows.join(F.broadcast(hot), hot.columns[:-1], "left").withColumn(SALT, salt).drop(_PARTS)
 
 
 def join_lookup(
@@ -56,8 +58,8 @@ def join_lookup(
     hot = hot_keys(sizes, key, size or "count", slice_rows(rows.sparkSession))
     if hot is None:
         return rows.join(table, key, how)
-    salts = F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")
-    copies = table.join(F.broadcast(hot), key, "left").withColumn(SALT, salts).drop("_parts")
+    salts = F.expr(f"explode(sequence(0, coalesce({_PARTS}, 1) - 1))")
+    copies = table.join(F.broadcast(hot), key, "left").withColumn(SALT, salts).drop(_PARTS)
     return salted(rows, hot, spread_by or ["*"]).join(copies, [*key, SALT], how).drop(SALT)
 
 
