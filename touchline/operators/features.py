@@ -9,9 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.counts import as_ints
 from touchline.functions.dates import weather_season
 from touchline.operators.form import FORM_WEIGHTS, with_form
 from touchline.operators.seasons import by_season_size, measure
+from touchline.operators.skew import join_lookup
 from touchline.operators.standings import season_standings
 from touchline.operators.teams import NEWCOMER_RANK, attach_last_ranks, final_ranks, last_ranks, stadium_codes
 from touchline.schema import (
@@ -58,6 +60,13 @@ def differences(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr("*", *(f"home_{name} - away_{name} AS {name}_diff" for name in names))
 
 
+def derived_features(rows: DataFrame) -> DataFrame:
+    """Add the features that follow from both sides' standings, last ranks and form, and from the date."""
+    rows = differences(per_game_rates(rows), "rank", "last_rank", "form", "ppg", "gdpg")
+    rows = rows.withColumns({"gd_diff": F.expr("bigint(home_gd) - away_gd"), "weather_season": weather_season()})
+    return rows.withColumns(as_ints("gd_diff"))
+
+
 def feature_layout(row_id: str = "match_id") -> list[str]:
     """The columns of the feature table. A position within a season follows the league; an id leads."""
     key = ["match_id", "league"] if row_id == "match_id" else ["league", row_id]
@@ -87,13 +96,11 @@ def build_features(
     ranks = last_ranks(final_ranks(matches, extent.small_seasons), prior_ranks)
     stadiums = stadium_codes(matches, extent.small_leagues).selectExpr("league", "team AS home_team", "stadium")
     if seasons is not None:
-        matches = matches.join(seasons, SEASON_KEY, "left_semi")
+        matches = join_lookup(matches, seasons, SEASON_KEY, "left_semi", spread_by=["match_id"])
 
     add_form = partial(with_form, unplayed=rules.unplayed, weights=rules.form_weights)
     job = partial(season_standings, snapshot=rules.snapshot, extend=add_form, extra_values=FORM_VALUES)
     rows = attach_last_ranks(matches.join(stadiums, ["league", "home_team"]), ranks, rules.newcomer_rank)
     # The planner underestimates the standings, which are as long as the matches and must not be broadcast.
-    rows = per_game_rates(rows.join(by_season_size(matches, job, extent).hint("merge"), ROW_KEY))
-    rows = differences(rows, "rank", "last_rank", "form", "gd", "ppg", "gdpg")
-    rows = rows.withColumn("weather_season", weather_season())
+    rows = derived_features(rows.join(by_season_size(matches, job, extent).hint("merge"), ROW_KEY))
     return rows.withColumnRenamed("match_id", row_id).selectExpr(*feature_layout(row_id))

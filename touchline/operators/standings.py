@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.counts import as_ints
 from touchline.functions.dates import CLOCK, MATCH_ORDER
 from touchline.operators.live_rank import rank_terms
 from touchline.operators.ordering import Ordering, number_rows
 from touchline.operators.seasons import by_season_size, match_days, measure
 from touchline.operators.sides import WIN_POINTS, pair_sides, team_rows
 from touchline.operators.teams import season_rosters
-from touchline.schema import ROW_KEY, SEASON_KEY, STANDING_VALUES, TEAM_KEY
+from touchline.schema import ROW_KEY, SEASON_KEY, STANDING_VALUES, TEAM_KEY, without
 from touchline.sources.scratch import materialize
 
 # What a team's row adds to its standing. A match counts once both goal counts are known.
@@ -36,7 +37,8 @@ TABLE_COLUMNS = [*COUNTERS, "gd", "table_rank"]
 # of earlier dates ("row"), those of earlier kickoffs ("kickoff"), or those of earlier dates ("day").
 SNAPSHOTS = ("row", "kickoff", "day")
 
-_COUNTER_SUMS = [f"int(sum({gain})) AS {name}" for name, gain in COUNTERS.items()]
+_COUNTER_SUMS = [f"sum({gain}) AS {name}" for name, gain in COUNTERS.items()]
+_TOTALS = without(STANDING_VALUES, "rank")
 _GOAL_DIFFERENCE = "goals_for - goals_against AS gd"
 _ROW_NO = "2 * match_no + int(is_away)"
 # Greater than any match number or moment.
@@ -67,12 +69,13 @@ def _with_totals(sides: DataFrame, series: Ordering) -> DataFrame:
     sides = series.look_back(sides, 1, {"since": "lag(moment) OVER ({window})"})
     sides = series.stage(series.running_sum(sides, COUNTERS, up_to="previous"))
     # A team's further rows of one moment see what its first one sees.
-    return series.carry_forward(sides, {name: f"IF(since = moment, NULL, int({name}))" for name in COUNTERS})
+    return series.carry_forward(sides, {name: f"IF(since = moment, NULL, {name})" for name in COUNTERS})
 
 
 def running_totals(matches: DataFrame, snapshot: str = "row") -> DataFrame:
     """The team rows with the season's games, wins, points, goals and cards before each match."""
-    return by_season_size(matches, lambda seasons, bounded: _with_totals(*_team_series(seasons, bounded, snapshot)))
+    totals = by_season_size(matches, lambda seasons, bounded: _with_totals(*_team_series(seasons, bounded, snapshot)))
+    return totals.withColumns(as_ints(*COUNTERS))
 
 
 def season_standings(
@@ -102,7 +105,7 @@ def season_standings(
     ).selectExpr(
         *ROW_KEY,
         *("is_away", "games", "yellows", "reds", "first_listed", "closing", *extra_values),
-        *(f"int(IF(closing, closing_{name}, {name})) AS {name}" for name in ranking),
+        *(f"IF(closing, closing_{name}, {name}) AS {name}" for name in ranking),
         "IF(closing, moment, since) AS since",
         f"IF(closing, {_NEVER}, moment) AS until",
     )
@@ -110,7 +113,8 @@ def season_standings(
     best_first = [*TABLE_ORDER, "first_listed", "NOT since <=> until"]
     identity = ["match_id", "is_away", "closing"]
     terms = rank_terms(states.selectExpr("*", _GOAL_DIFFERENCE), SEASON_KEY, best_first, identity, bounded)
-    return pair_sides(terms.where("NOT closing"), [*STANDING_VALUES, *extra_values], summed=["rank"])
+    terms = terms.where("NOT closing").withColumns(as_ints(*_TOTALS))
+    return pair_sides(terms, [*STANDING_VALUES, *extra_values], summed=["rank"])
 
 
 def match_standings(matches: DataFrame, snapshot: str = "row") -> DataFrame:
@@ -159,7 +163,7 @@ def daily_tables(matches: DataFrame) -> DataFrame:
     spells = changes.selectExpr(
         *TEAM_KEY,
         f"max(roster_no) {by_day} AS roster_no",
-        *(f"int(sum({name}) {by_day}) AS {name}" for name in COUNTERS),
+        *(f"sum({name}) {by_day} AS {name}" for name in COUNTERS),
         "day_no + 1 AS first_day",
         f"coalesce(lead(day_no) {by_day}, season_days) AS last_day",
     )
@@ -168,10 +172,11 @@ def daily_tables(matches: DataFrame) -> DataFrame:
     )
     table = [*SEASON_KEY, "day_no"]
     ranked = number_rows(entries, table, [*TABLE_ORDER, "roster_no"], "table_rank", bounded=bounded)
-    return ranked.join(days, table).selectExpr(*SEASON_KEY, "match_date AS table_date", "team", *TABLE_COLUMNS)
+    dated = ranked.withColumns(as_ints(*COUNTERS, "gd")).join(days, table)
+    return dated.selectExpr(*SEASON_KEY, "match_date AS table_date", "team", *TABLE_COLUMNS)
 
 
 def current_tables(matches: DataFrame) -> DataFrame:
     """Each season's table after all its matches so far, with full ties broken by name."""
     totals = team_rows(matches).groupBy(*TEAM_KEY).agg(*map(F.expr, _COUNTER_SUMS)).selectExpr("*", _GOAL_DIFFERENCE)
-    return number_rows(totals, SEASON_KEY, [*TABLE_ORDER, "team"], "table_rank")
+    return number_rows(totals, SEASON_KEY, [*TABLE_ORDER, "team"], "table_rank").withColumns(as_ints(*COUNTERS, "gd"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.counts import as_ints
 from touchline.functions.dates import CLOCK, shift_season
 from touchline.operators.ordering import number_rows
 from touchline.operators.sides import team_rows
@@ -40,8 +41,8 @@ def season_totals(matches: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS appearances"),
             F.expr("int(sum(season_points)) AS points"),
-            F.expr("int(coalesce(sum(scored), 0)) AS goals_for"),
-            F.expr("int(coalesce(sum(conceded), 0)) AS goals_against"),
+            F.expr("coalesce(sum(scored), 0) AS goals_for"),
+            F.expr("coalesce(sum(conceded), 0) AS goals_against"),
         )
     )
     return totals.selectExpr("*", "goals_for - goals_against AS gd")
@@ -50,7 +51,8 @@ def season_totals(matches: DataFrame) -> DataFrame:
 def final_ranks(matches: DataFrame, bounded: bool = False) -> DataFrame:
     """The season totals with `final_rank`. Unlike in the standings, wins play no role and names break ties."""
     best_first = ["-points", "-gd", "-goals_for", "team"]
-    return number_rows(season_totals(matches), SEASON_KEY, best_first, "final_rank", bounded=bounded)
+    ranked = number_rows(season_totals(matches), SEASON_KEY, best_first, "final_rank", bounded=bounded)
+    return ranked.withColumns(as_ints("goals_for", "goals_against", "gd"))
 
 
 def last_ranks(finals: DataFrame, prior_ranks: DataFrame | None = None) -> DataFrame:
