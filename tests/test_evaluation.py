@@ -12,6 +12,7 @@ from tests.builders import frame, numbered, values
 from touchline.evaluation import curves, metrics, sketches, trials
 from touchline.evaluation.scoring import grade, grade_latest
 from touchline.plans.published import publish_display_lines, score_published
+from touchline.queries.catalog import all_queries
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
@@ -112,6 +113,37 @@ def test_parameter_importance_finds_what_drives_the_loss(spark):
     assert set(values(importance.where("study_id > 1"), "explained_share", "importance")) == {(0, 0)}
 
 
+@pytest.mark.parametrize(
+    "name, key, others, rule",
+    [
+        ("approx_average_precision", "model_name ways outcome", "n positives ap_estimate", "0 <= ap_estimate <= 1"),
+        ("approx_probability_deciles", "model_name ways outcome decile", "n estimate", "0 <= estimate <= 1"),
+        (
+            "approx_feature_quantiles",
+            "split feature pct",
+            "n least_value greatest_value estimate",
+            "least_value <= estimate <= greatest_value",
+        ),
+        (
+            "approx_forecast_coverage",
+            "model_name season",
+            "forecast_rows approx_matches approx_teams approx_leagues",
+            "1 <= approx_leagues <= approx_matches <= forecast_rows",
+        ),
+        (
+            "search_parameter_importance",
+            "study_id parameter_name",
+            "trials explained_share importance place",
+            "0 <= importance <= 1 <= place <= 9",
+        ),
+    ],
+)
+def test_estimating_queries_have_their_columns_key_and_range(spark, messy_dir, name, key, others, rule):
+    rows = all_queries()[name](spark, messy_dir).toArrow().to_pandas()
+    assert list(rows.columns) == f"{key} {others}".split()
+    assert len(rows) and not rows.duplicated(key.split()).any() and rows.eval(rule).all()
+
+
 def test_unscorable_forecasts_are_quarantined(workspace, published):
     scored = score_published(workspace, *published)
     quarantined = workspace.table("quarantine/forecasts").read()
@@ -122,6 +154,6 @@ def test_unscorable_forecasts_are_quarantined(workspace, published):
 
 def test_display_lines_are_written_as_text_per_league(spark, workspace, published):
     lines = publish_display_lines(workspace, *published)
-    folder = workspace.table("exports/display_lines").locations()[-1]
+    folder = workspace.path("exports/display_lines")
     written = spark.read.text(f"{folder}/competition=L1")
     assert values(written, "value") == values(lines.where("league = 'L1'"), "display_line") != []

@@ -14,10 +14,14 @@ from touchline.sources.versioned import VersionedTable
 
 @dataclass(frozen=True)
 class Workspace:
-    """Names the tables under `root`, a folder on storage that the whole cluster shares."""
+    """Names the tables under `root`, a folder on storage that the whole cluster shares.
+
+    `retention` applies to all of them; see `VersionedTable`.
+    """
 
     spark: SparkSession
     root: str
+    retention: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
@@ -30,7 +34,7 @@ class Workspace:
 
     def table(self, name: str, key: Sequence[str] = (), folder: str | None = None) -> VersionedTable:
         """A Parquet table, replaceable by `key` and partitioned by `folder` if these are given."""
-        return VersionedTable(self.spark, self.path(name), key, folder)
+        return VersionedTable(self.spark, self.path(name), key, folder, retention=self.retention)
 
     def season_table(self, name: str, *order: str) -> VersionedTable:
         """A table kept by league and season: replaced a league's season at a time, and sorted by `order` in it.
@@ -38,7 +42,7 @@ class Workspace:
         Each season label has a folder in which the leagues lie in sorted ranges. A folder per league
         as well would hold files of a few hundred rows, and their number would grow with the data.
         """
-        return VersionedTable(self.spark, self.path(name), SEASON_KEY, "season", ["league", *order])
+        return VersionedTable(self.spark, self.path(name), SEASON_KEY, "season", ["league", *order], self.retention)
 
     def quarantine(self, name: str, rejects: DataFrame, source_id: str) -> None:
         """Add rejected input to the table `quarantine/<name>`, once per `source_id` however often it is seen."""
@@ -59,16 +63,26 @@ class Workspace:
         """Matches loaded from season files. Its replaced keys record the file of each season."""
         return self.season_table("archive", "line_no")
 
+    @property
+    def statistics(self) -> VersionedTable:
+        """Every statistic and price of the season files, one per row. Its replaced keys record each season's file."""
+        return self.season_table("statistics", "line_no")
+
     @property
     def features(self) -> VersionedTable:
-        """The feature table. A league is replaced as a whole, as its seasons depend on each other."""
-        return self.table("features", ["league"])
+        """The feature table, in season folders. A league is replaced whole, as its seasons depend on each other."""
+        return self.table("features", ["league"], folder="season")
 
     @property
     def models(self) -> VersionedTable:
         """The three-way and two-way models that forecast fixtures."""
         return self.table("models")
 
+    @property
+    def choices(self) -> VersionedTable:
+        """The settings and season lists that have been adopted for production, one row per model."""
+        return self.table("choices")
+
     @property
     def pipelines(self) -> str:
         """The folder of the saved MLlib models that model tables point to."""
@@ -84,6 +98,16 @@ class Workspace:
         """The lines of each season's latest download, as far as they have been streamed in."""
         return self.table("state/downloads", SEASON_KEY, folder="season")
 
+    @property
+    def compared_downloads(self) -> VersionedTable:
+        """The download, and its number of lines, that a matchday run last compared each season with."""
+        return self.table("state/compared_downloads", SEASON_KEY)
+
+    @property
+    def feeds(self) -> VersionedTable:
+        """Every fixture feed that has been parsed, with its state and entries."""
+        return self.table("state/feeds")
+
     @property
     def league_tables(self) -> VersionedTable:
         """The live table of every season."""

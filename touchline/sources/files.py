@@ -41,16 +41,38 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer created {path} first")
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in `parent`. It is removed when the application ends, if not before."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, which need not exist."""
+    file_system, target = _resolve(spark, folder)
+    found = file_system.listStatus(target) if file_system.exists(target) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder, never onto or into another."""
+    file_system, target = _resolve(spark, destination)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):
+        raise OSError(f"could not move {source} to {destination}")
+
+
+class OwnFolder:
+    """A new, uniquely named folder in `parent`. Only through this object can the library remove anything."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._created = _resolve(spark, self.path)
         self._file_system.mkdirs(self._created)
-        self._file_system.deleteOnExit(self._created)
 
     def remove(self) -> None:
         """Remove the folder with all that has been put into it."""
         self._file_system.delete(self._created, True)
         self._file_system.cancelDeleteOnExit(self._created)
+
+
+class TemporaryFolder(OwnFolder):
+    """An `OwnFolder` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._file_system.deleteOnExit(self._created)

@@ -2,7 +2,7 @@
 
 Spark's overwrite deletes the old files before the new ones are in place, and cannot read the table
 that it replaces. Here every write goes to a new `version=` folder and then adds a small commit file
-that lists the live folders. A failed job leaves the table as it was, and nothing is ever deleted.
+that lists the live folders. A failed job leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.dedupe import keep_last
+from touchline.operators.skew import join_lookup
 from touchline.sources import files
 
 # Updates are merged after this many commits, and the merged ones again after its square, and so on.
 # Readers therefore see few versions, and a row is rewritten only a logarithmic number of times.
 COMPACT_EVERY = 32
 
+# The version folders that this process has made, by table. No others are ever removed.
+_own_versions: dict[str, list[files.OwnFolder]] = {}
+
 
 @dataclass
 class _Commit:
@@ -51,6 +55,8 @@ class VersionedTable:
         folder: a never-null text column that partitions the files.
         cluster_by: columns by which each folder's rows are range-partitioned and sorted, so that
             a filter on them skips files and a large key is written by many tasks.
+        retention: the number of latest commits that stay readable. Each write then removes the
+            versions that none of them lists, if this process wrote them; see `dead_versions`.
 
     Every write takes `marks`, which commit with the data. A job or stream records its progress in
     them and asks `has_marks` after a restart.
@@ -61,9 +67,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     folder: str | None = None
     cluster_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
+    retention: int | None = None
 
     def commits(self) -> int:
         """How many writes have been committed. Their files are numbered from 1 without gaps."""
@@ -92,8 +96,16 @@ class VersionedTable:
         """The folders of the live versions, oldest first."""
         return self._folders(self._head(), "rows")
 
+    def dead_versions(self, retention: int = 1) -> list[str]:
+        """The folders, of any run, that the latest `retention` commits do not list and no running write fills."""
+        head, listed = self._head(), self._listed(retention)
+        parts = [f"{self.path}/{part}" for part in ("rows", "keys")]
+        newer = f"version={head.number + 1:010d}"
+        found = [f"{part}/{name}" for part in parts for name in files.list_names(self.spark, part) if name < newer]
+        return [folder for folder in found if folder not in listed]
+
     def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
+        """The rows as of now. Later writes do not change the returned DataFrame, within the retention."""
         head = self._head()
         if not head.number:
             raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -105,7 +117,7 @@ class VersionedTable:
         if self.folder in self.key:
             wanted = [name for (name,) in keys.select(self.folder).distinct().collect()]
             rows = rows.where(F.col(self.folder).isin(wanted))
-        return rows.join(keys, list(self.key), "left_semi").selectExpr(*rows.columns)
+        return self._join_keys(rows, keys.select(*self.key).distinct(), "left_semi").selectExpr(*rows.columns)
 
     def replaced_keys(self) -> DataFrame | None:
         """Each key that was ever replaced, with what its last `replace` noted beside it."""
@@ -154,20 +166,40 @@ class VersionedTable:
     def _commit(self, commit: _Commit, parts: Mapping[str, DataFrame], marks: Mapping[str, str] | None) -> int:
         commit.number += 1
         commit.marks.update(marks or {})
-        # The random part keeps a retry clear of the files of a failed attempt.
-        version = f"{commit.number:010d}-{uuid.uuid4().hex[:8]}"
+        # A new folder keeps a retry clear of the files of a failed attempt.
+        folders = {
+            part: files.OwnFolder(self.spark, f"{self.path}/{part}", f"version={commit.number:010d}") for part in parts
+        }
         for part, rows in parts.items():
-            self._writer(part, rows).save(f"{self.path}/{part}/version={version}")
-            commit.versions.setdefault(part, []).append(version)
+            self._writer(part, rows).parquet(folders[part].path, mode="append")
+            commit.versions.setdefault(part, []).append(folders[part].name.removeprefix("version="))
             commit.schemas[part] = rows.schema.jsonValue()
         files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        if self.retention:
+            self._expire(folders.values())
         return commit.number
 
+    def _expire(self, written: Iterable[files.OwnFolder]) -> None:
+        own, listed = [*_own_versions.get(self.path, []), *written], self._listed(self.retention)
+        _own_versions[self.path] = [folder for folder in own if folder.path in listed]
+        for folder in own:
+            if folder.path not in listed:
+                folder.remove()
+
+    def _listed(self, retention: int) -> set[str]:
+        latest = self.commits()
+        commits = map(self._read_commit, range(max(latest - retention, 0) + 1, latest + 1))
+        return {folder for commit in commits for part in commit.versions for folder in self._folders(commit, part)}
+
+    def _join_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        # A few leading columns tell the rows of a large key apart, and leave the others to be pruned.
+        return join_lookup(rows, keys, self.key, how, spread_by=self.cluster_by or rows.columns[:5])
+
     def _live_rows(self, commit: _Commit) -> DataFrame:
         rows = self._scan(commit, "rows")
         if "keys" in commit.versions and len(commit.versions["rows"]) > 1:
-            latest = self._scan(commit, "keys").groupBy(*self.key).agg(F.expr("max(version) AS replaced_in"))
-            rows = rows.join(latest, list(self.key), "left").where("replaced_in IS NULL OR version >= replaced_in")
+            latest = self._scan(commit, "keys").groupBy(*self.key).agg(F.expr("left(max(version), 10) AS replaced"))
+            rows = self._join_keys(rows, latest, "left").where("replaced IS NULL OR version >= replaced")
         return rows.selectExpr(*(f"`{column['name']}`" for column in commit.schemas["rows"]["fields"]))
 
     def _live_keys(self, commit: _Commit) -> DataFrame:
@@ -181,12 +213,12 @@ class VersionedTable:
         elif folders and self.key:
             # Otherwise every task of every update would add a small file to every folder.
             rows = rows.hint("rebalance", *folders)
-        return rows.write.format(self.file_format).options(**self.write_options).partitionBy(*folders)
+        return rows.write.partitionBy(*folders)
 
     def _scan(self, commit: _Commit, part: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(basePath=f"{self.path}/{part}", **self.read_options)
+        reader = self.spark.read.option("basePath", f"{self.path}/{part}")
         schema = StructType.fromJson(commit.schemas[part]).add("version", "string")
-        rows = reader.schema(schema).load(self._folders(commit, part))
+        rows = reader.schema(schema).parquet(*self._folders(commit, part))
         # Spark names the folder of an empty text as it does that of a null.
         return rows.fillna("", [self.folder]) if self.folder and part == "rows" else rows
 
@@ -194,7 +226,9 @@ class VersionedTable:
         return [f"{self.path}/{part}/version={version}" for version in commit.versions.get(part, [])]
 
     def _head(self) -> _Commit:
-        number = self.commits()
+        return self._read_commit(self.commits())
+
+    def _read_commit(self, number: int) -> _Commit:
         return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(number)))) if number else _Commit()
 
     def _commit_path(self, number: int) -> str:
