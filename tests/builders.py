@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.schema import EXTRA_COLUMNS
 from touchline.sources.tables import SCHEMAS, empty_table
 
 HEADER = "Date,Time,HomeTeam,AwayTeam,FTHG,FTAG,FTR,HTHG,HTAG,HTR,HY,AY,HR,AR"
@@ -23,11 +24,11 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_ODDS = ", avg_h double, avg_d double, avg_a double"
+_EXTRAS = "".join(f", {name} {kind}" for name, kind in EXTRA_COLUMNS.items())
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    fields = (field.split() for field in (SCHEMAS[name] + _ODDS * (name == "stored_matches")).split(","))
+    fields = (field.split() for field in (SCHEMAS[name] + _EXTRAS * (name == "stored_matches")).split(","))
     return pa.Table.from_pylist(list(rows), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
 
 

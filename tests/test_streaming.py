@@ -38,7 +38,7 @@ def crash_after_the_next_commit(patched):
 
     def create_and_crash(*arguments):
         create_text(*arguments)
-        if "quarantine" not in arguments[1]:
+        if "quarantine" not in arguments[1] and "state/feeds" not in arguments[1]:
             raise ConnectionError("made-up crash")
 
     patched.setattr(files, "create_text", create_and_crash)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.evaluation.scoring import CLASS_LIST, class_rows, probability_of, usable
 from touchline.operators.ordering import count_below
+from touchline.operators.skew import join_lookup
 from touchline.sources.scratch import materialize
 
 # Estimated quantiles are off by at most 1 / QUANTILE_ACCURACY of the rows.
@@ -35,7 +36,7 @@ def approx_average_precision(graded: DataFrame, by: Sequence[str], bands: int =
     fractions = f"array({', '.join(f'{n / bands}D' for n in range(bands + 1))})"
     quantiles = f"percentile_approx(IF(hit = 1, probability, NULL), {fractions}, {8 * bands})"
     edges = materialize(pairs.groupBy(*curve).agg(F.expr(f"array_distinct({quantiles}) AS edges")), "edges")
-    banded = count_below(pairs.join(edges, curve), "edges", "probability", bands + 1, "below")
+    banded = count_below(join_lookup(pairs, edges, curve), "edges", "probability", bands + 1, "below")
     counts = banded.groupBy(*curve, F.expr("2 * below + int(get(edges, below) <=> probability) AS band")).agg(
         F.expr("count(*) AS cases"), F.expr("sum(hit) AS true_cases")
     )

@@ -12,30 +12,42 @@ from pyspark.sql import functions as F
 from touchline.operators.dedupe import keep_last
 from touchline.operators.downloads import latest_downloads, lines_of
 from touchline.operators.ordering import Ordering, number_rows
-from touchline.schema import FIXTURE_COLUMNS, MATCH_COLUMNS, MATCH_KEY, SEASON_KEY, STORE_COLUMNS
+from touchline.operators.skew import join_lookup
+from touchline.schema import EXTRA_COLUMNS, FIXTURE_COLUMNS, MATCH_COLUMNS, MATCH_KEY, SEASON_KEY, STORE_COLUMNS
 
 # Updates apply in this order; as "download" sorts before "feed", it goes first at the same instant.
 UPDATE_ORDER = ["fetched_at", "update_kind", "update_id"]
 
 
 def initial_rows(stored: DataFrame) -> DataFrame:
-    """Store rows from a match table whose `match_id` gives the order."""
-    rows = stored.selectExpr(*SEASON_KEY, "match_id", *MATCH_COLUMNS, "'stored' AS origin")
+    """Store rows from a match table whose `match_id` gives the order. Statistics and odds that it lacks are null."""
+    extras = [f"{kind}({name if name in stored.columns else 'NULL'}) AS {name}" for name, kind in EXTRA_COLUMNS.items()]
+    rows = stored.selectExpr(*SEASON_KEY, "match_id", *MATCH_COLUMNS, *extras, "'stored' AS origin")
     return Ordering(rows, SEASON_KEY, ["match_id"]).number(rows, "row_no").selectExpr(*STORE_COLUMNS)
 
 
-def downloaded_rows(lines: DataFrame) -> DataFrame:
-    """Store rows from the distinct lines of one download per season."""
+def downloaded_rows(lines: DataFrame, store: DataFrame) -> DataFrame:
+    """Store rows from the distinct lines of one download per season.
+
+    Downloads bring no statistics or odds, so each match keeps those of its last row in `store`.
+    """
+    extras = keep_last(store.select(*MATCH_KEY, "row_no", *EXTRA_COLUMNS), MATCH_KEY, ["row_no"]).drop("row_no")
     rows = lines.selectExpr(*SEASON_KEY, "line_no", *MATCH_COLUMNS, "'download' AS origin")
+    rows = rows.join(extras, MATCH_KEY, "left")
     return number_rows(rows, SEASON_KEY, ["line_no"], "row_no").selectExpr(*STORE_COLUMNS)
 
 
+def of_seasons(rows: DataFrame, seasons: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of the seasons that occur in `seasons`, or with "left_anti" those of all others."""
+    return join_lookup(rows, seasons.select(*SEASON_KEY).distinct(), SEASON_KEY, how, spread_by=FIXTURE_COLUMNS)
+
+
 def upsert_fixtures(store: DataFrame, fixtures: DataFrame, protect_results: bool = False) -> DataFrame:
     """The seasons of `fixtures`, one feed each, with their old unplayed rows exchanged for the new ones.
 
     Each match keeps its last row, so a fixture overwrites a result unless `protect_results` is set.
     """
-    results = store.where("ftr IS NOT NULL").join(fixtures, SEASON_KEY, "left_semi")
+    results = of_seasons(store.where("ftr IS NOT NULL"), fixtures)
     appended = fixtures.selectExpr(*SEASON_KEY, "entry_no AS row_no", *FIXTURE_COLUMNS, "'feed' AS origin")
     rows = results.unionByName(appended, allowMissingColumns=True).withColumnRenamed("row_no", "old_no")
     kept = keep_last(rows, MATCH_KEY, ["ftr IS NOT NULL" if protect_results else "ftr IS NULL", "old_no"])
@@ -59,7 +71,7 @@ def later_than(rows: DataFrame, applied: DataFrame | None, order: list[str], or_
     position = f"struct({', '.join(order)})"
     marks = applied.selectExpr(*SEASON_KEY, f"{position} AS applied")
     later = f"applied IS NULL OR {position} {'>=' if or_same else '>'} applied"
-    return rows.join(marks, SEASON_KEY, "left").where(later).drop("applied")
+    return join_lookup(rows, marks, SEASON_KEY, "left").where(later).drop("applied")
 
 
 def replay(store: DataFrame, downloads: DataFrame, matchdays: DataFrame) -> DataFrame:
@@ -72,10 +84,10 @@ def replay(store: DataFrame, downloads: DataFrame, matchdays: DataFrame) -> Data
     latest = latest_downloads(downloads)
     later_feeds = later_than(matchdays, latest, ["fetched_at"], or_same=True)
     last_feeds = later_feeds.groupBy(*SEASON_KEY).agg(F.expr("max(struct(fetched_at, feed_id)).feed_id AS feed_id"))
-    downloaded = downloaded_rows(lines_of(downloads, latest))
-    before_feeds = store.join(latest, SEASON_KEY, "left_anti").unionByName(downloaded)
+    downloaded = downloaded_rows(lines_of(downloads, latest), of_seasons(store, latest))
+    before_feeds = of_seasons(store, latest, "left_anti").unionByName(downloaded)
     fed = upsert_fixtures(
         before_feeds.join(later_feeds.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti"),
         matchdays.join(last_feeds, "feed_id", "left_semi"),
     )
-    return downloaded.join(last_feeds, SEASON_KEY, "left_anti").unionByName(fed)
+    return of_seasons(downloaded, last_feeds, "left_anti").unionByName(fed)

@@ -13,10 +13,10 @@ lines AS (
 )"""
 
 
-def _store_from(rows: str, order: str) -> str:
+def _store_from(rows: str, order: str, values: str = MATCH_VALUES) -> str:
     return f"""
 SELECT league, season, row_number() OVER (PARTITION BY league, season ORDER BY {order})::INTEGER AS row_no,
-       {MATCH_VALUES}, origin FROM ({rows})"""
+       {values}, origin FROM ({rows})"""
 
 
 REFRESHED = f"""{DOWNLOADS}, changed_seasons AS (
@@ -34,7 +34,7 @@ REFRESHED = f"""{DOWNLOADS}, changed_seasons AS (
 REFRESH_RESULTS = f"WITH {REFRESHED} SELECT * FROM refreshed"
 
 
-def merged_store(base: str, fixtures: str, survivor: str) -> str:
+def merged_store(base: str, fixtures: str, survivor: str, values: str = MATCH_VALUES) -> str:
     """The store that `base`, ordered by `place`, becomes with `fixtures`; `survivor` ranks a match's rows."""
     rows = f"""
   SELECT * FROM {base} ANTI JOIN {fixtures} USING (league, season)
@@ -44,7 +44,7 @@ def merged_store(base: str, fixtures: str, survivor: str) -> str:
     UNION ALL BY NAME
     SELECT *, 'feed' AS origin FROM {fixtures}
   ) QUALIFY row_number() OVER (PARTITION BY {MATCH} ORDER BY {survivor}) = 1"""
-    return _store_from(rows, "entry_no NULLS FIRST, place")
+    return _store_from(rows, "entry_no NULLS FIRST, place", values)
 
 
 _BASE = "base AS (SELECT *, match_id AS place, 'stored' AS origin FROM stored_matches)"
@@ -55,6 +55,19 @@ UPSERT_FIXTURES = f"WITH {MATCHDAYS}, {_BASE} {merged_store('base', 'next_matchd
 
 UPSERT_FIXTURES_KEEP_RESULTS = f"WITH {MATCHDAYS}, {_BASE} {merged_store('base', 'next_matchday', RESULT_WINS)}"
 
+_EXTRAS = "home_shots, away_shots, hst, ast, hf, af, hc, ac, hxg, axg, avg_h, avg_d, avg_a, max_h, max_d, max_a"
+
+UPDATE_FULL_STORE = f"""
+WITH {REFRESHED}, {MATCHDAYS}, base AS (
+  SELECT *, match_id AS place FROM refreshed_rows WHERE origin = 'stored'
+  UNION ALL BY NAME
+  SELECT * FROM (SELECT league, season, {MATCH_VALUES}, origin, line_no AS place FROM refreshed_rows)
+  LEFT JOIN (SELECT {MATCH}, {_EXTRAS} FROM stored_matches
+             QUALIFY match_id = max(match_id) OVER (PARTITION BY {MATCH})) USING ({MATCH})
+  WHERE origin = 'download'
+)
+{merged_store("base", "next_matchday", FIXTURE_WINS, MATCH_VALUES + ", " + _EXTRAS)}"""
+
 REPLAY_STORE_UPDATES = f"""
 WITH {MATCHDAYS}, {DOWNLOADS}, {_BASE}, later_feeds AS (
   SELECT * FROM matchdays f WHERE NOT EXISTS (

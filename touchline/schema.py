@@ -18,7 +18,12 @@ MATCH_KEY = [*SEASON_KEY, "match_date", "home_team", "away_team"]
 FIXTURE_COLUMNS = ["match_date", "kickoff_time", "home_team", "away_team"]
 RESULT_COLUMNS = ["fthg", "ftag", "ftr", "hthg", "htag", "htr", "hy", "ay", "hr", "ar"]
 MATCH_COLUMNS = [*FIXTURE_COLUMNS, *RESULT_COLUMNS]
-STORE_COLUMNS = [*SEASON_KEY, "row_no", *MATCH_COLUMNS, "origin"]
+# Statistics and bookmakers' odds, by type. The store carries them, but no feature or comparison reads them.
+EXTRA_COLUMNS = {
+    **dict.fromkeys(["home_shots", "away_shots", "hst", "ast", "hf", "af", "hc", "ac"], "int"),
+    **dict.fromkeys(["hxg", "axg", "avg_h", "avg_d", "avg_a", "max_h", "max_d", "max_a"], "double"),
+}
+STORE_COLUMNS = [*SEASON_KEY, "row_no", *MATCH_COLUMNS, *EXTRA_COLUMNS, "origin"]
 
 
 def per_side(*names: str) -> list[str]:

@@ -59,6 +59,6 @@ def follow_feeds(
     """Keep each season's next matchday in the store as feeds arrive. No result is ever overwritten."""
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        upsert_fixtures(workspace, spread(batch), aliases, protect_results=True, marks=marks)
+        upsert_fixtures(workspace, batch, aliases, protect_results=True, marks=marks)
 
     return maintain(workspace, "feeds", responses, workspace.store, apply, every)

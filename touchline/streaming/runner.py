@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.workspace import Workspace
+from touchline.session import overridden
 from touchline.sources.scratch import scratch_scope
 from touchline.sources.versioned import VersionedTable
 
@@ -18,18 +18,6 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 Marks = Mapping[str, str]
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late here, so state never expires and belongs off the heap, unless the user chose."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def maintain(
     workspace: Workspace,
     name: str,
@@ -58,5 +46,7 @@ def maintain(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(workspace.spark):
+    # No row is ever too late here, so state never expires and belongs off the heap, unless the user chose.
+    provider = workspace.spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB
+    with overridden(workspace.spark, {_STATE_STORE_SETTING: provider}):
         return writer.start(checkpointLocation=workspace.path(f"checkpoints/{name}"))
