@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import aliases, fixtures
-from touchline.plans.archive import load_files
+from touchline.plans.archive import load_files, load_statistics
 from touchline.plans.store import announced_fixtures
 from touchline.plans.workspace import Workspace
 from touchline.schema import FIXTURE_COLUMNS, SEASON_KEY
@@ -16,7 +16,7 @@ from touchline.sources.tables import read_table, spread
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "fixture_feeds"))
+    return read_table(spark, data_dir, "fixture_feeds")
 
 
 def _announced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def load_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_files(Workspace.scratch(spark), spread(read_table(spark, data_dir, "season_files")))
 
 
+def load_statistics_and_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statistic and bookmaker's price of the loaded season files, one per row, whatever columns each has."""
+    return load_statistics(Workspace.scratch(spark), spread(read_table(spark, data_dir, "season_files")))
+
+
 def season_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file loads, and how many of its lines are good, bad or blank."""
     files = spread(read_table(spark, data_dir, "season_files"))

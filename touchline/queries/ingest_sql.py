@@ -53,6 +53,22 @@ file_texts AS (
 
 LOAD_SEASON_FILES = f"WITH {FILE_LINES} SELECT * FROM loaded"
 
+LOAD_STATISTICS_AND_ODDS = rf"""
+WITH {FILE_LINES}, all_cells AS (
+  SELECT league, season, line_no, file_id, match_date, home_team, away_team,
+         unnest(cells) AS value_text, generate_subscripts(cells, 1) AS place
+  FROM loaded JOIN split_lines USING (file_id, line_no)
+), names AS (
+  SELECT file_id, column_name, min(place) AS place
+  FROM (SELECT file_id, unnest(header) AS column_name, generate_subscripts(header, 1) AS place FROM headers)
+  WHERE column_name NOT IN ('', 'Date', 'Time', 'HomeTeam', 'AwayTeam', 'FTHG', 'FTAG', 'FTR', 'HTHG', 'HTAG', 'HTR',
+                            'HY', 'AY', 'HR', 'AR')
+  GROUP BY ALL
+)
+SELECT all_cells.* EXCLUDE (value_text, place), column_name, value_text,
+       try_cast(regexp_extract(value_text, '^-?[0-9]{{1,9}}(\.[0-9]+)?$') AS DOUBLE) AS value_number
+FROM all_cells JOIN names USING (file_id, place) WHERE value_text <> ''"""
+
 SEASON_FILE_AUDIT = f"""
 WITH {FILE_LINES}, counts AS (
   SELECT file_id, list_contains(any_value(header), 'Time') AS has_time,
