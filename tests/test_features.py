@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.builders import download, frame, land, match, numbered, stored, values
 from tests.comparison import assert_same_rows, run_sql
 from tests.messy_tables import random_match
+from touchline.functions.dates import previous_season
+from touchline.operators.eve import eve_features
 from touchline.operators.features import build_features, feature_layout
 from touchline.operators.form import team_form
 from touchline.operators.ordering import SLICE_ROWS_SETTING
@@ -20,7 +22,8 @@ from touchline.operators.teams import final_ranks
 from touchline.plans.features import FEATURE_EXPORT, export_features, rebuild_features, update_features
 from touchline.plans.store import open_store, refresh_results
 from touchline.queries import standings, standings_sql
-from touchline.schema import FEATURE_COLUMNS
+from touchline.schema import FEATURE_COLUMNS, RESULT_COLUMNS
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
 SEASON = [
@@ -137,7 +140,7 @@ def test_the_csv_export_loses_nothing_and_lists_the_newest_match_first(spark, wo
 
     assert_same_rows(export_features(workspace).drop("export_no"), features)
 
-    folder = Path(workspace.table(FEATURE_EXPORT).locations()[-1])
+    folder = Path(workspace.path(FEATURE_EXPORT))
     assert len(list(folder.glob("competition=*"))) == 4
     lines = []
     for part in sorted(folder.glob("competition=L/*.csv")):
@@ -147,3 +150,28 @@ def test_the_csv_export_loses_nothing_and_lists_the_newest_match_first(spark, wo
     assert [line["home_team"] for line in lines] == names[::-1]
     assert (lines[0]["match_date"], lines[0]["kickoff_time"]) == ("2024-08-08", "")
     assert features.where(F.col("htr") == "").count() == 4
+
+
+def test_junk_goal_counts_stop_no_job(spark):
+    draws = [match("A", "B", "999999999-999999999", on) for on in (1, 2, 3)]
+    routs = [match("X", "Y", "999999999-0", on, league="M") for on in (1, 2, 3)]
+    matches = stored(spark, *draws, *routs, match("C", "A", on=4), match("X", "Y", on=4, league="M"))
+    fixtures = build_features(matches).where("ftr IS NULL")
+    assert values(fixtures, "league", "away_rank", "away_gd", "gd_diff") == [("L", 1, 0, 0), ("M", 2, 1 - 2**31, 2**31 - 1)]
+
+
+@pytest.mark.parametrize("slice_rows", [50_000, pytest.param(8, marks=pytest.mark.thorough)])
+def test_eve_features_equal_a_separate_build_for_every_date(spark, configure, messy_dir, slice_rows):
+    matches = read_table(spark, messy_dir, "stored_matches")
+    eves = matches.selectExpr("league", "season AS eve_season", "match_date AS eve").distinct()
+    so_far = F.expr("season < eve_season OR (season = eve_season AND match_date <= eve)")
+    # 99-00 comes before 00-01, though not as text.
+    stores = matches.join(eves, "league").where(so_far | (F.col("season") == previous_season("eve_season")))
+    today = "season = eve_season AND match_date = eve"
+    unplayed = {name: F.expr(f"IF({today}, NULL, {name})") for name in RESULT_COLUMNS}
+    stores = materialize(stores.withColumns({**unplayed, "league": F.expr("league || eve_season || eve")}), "stores")
+    expected = build_features(stores).join(stores.where(today), ["league", "match_id"], "left_semi")
+    expected, features = materialize(expected, "expected"), materialize(build_features(matches), "features")
+    configure(SLICE_ROWS_SETTING, slice_rows)
+
+    assert_same_rows(*(rows.select("match_id", *FEATURE_COLUMNS) for rows in (eve_features(features), expected)))

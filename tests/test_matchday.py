@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from tests.builders import HEADER, download, entry, feed, frame, match, stored, values
-from tests.learnable import QUICK_FORECASTERS
+from tests.learnable import QUICK_FORECASTERS, learnable_features
+from touchline import cli
 from touchline.cli import main
+from touchline.models.search import Range, Search
 from touchline.plans import matchday
-from touchline.plans.matchday import MatchdayInputs, run_matchday
+from touchline.plans.matchday import MatchdayInputs, results_report, run_matchday
+from touchline.plans.rollover import Production
 
 
 def test_a_stopped_run_resumes_after_its_last_stage(spark, workspace, monkeypatch):
@@ -35,7 +39,31 @@ def test_a_stopped_run_resumes_after_its_last_stage(spark, workspace, monkeypatc
     assert [table.commits() for table in tables] == [3, 1, 1, 1]
 
 
-def test_the_command_line_goes_from_raw_files_to_forecasts(spark, configure, tmp_path, capsys):
+def test_later_runs_redo_only_what_has_changed_and_each_has_its_report(spark, workspace):
+    lines = download(1, 0, match("A", "B", "1-0")) + download(2, 0, match("X", "Y", "0-1", league="M"))
+    inputs = MatchdayInputs(
+        frame(spark, "stored_matches"),
+        frame(spark, "result_downloads", lines),
+        frame(spark, "fixture_feeds", [feed(1, 1, entry("B", "A", 8))]),
+        frame(spark, "team_aliases"),
+    )
+    lines += download(3, 2, match("X", "Y", "0-1", league="M"), match("Y", "X", "1-1", 8, league="M"))
+    with_news = replace(inputs, result_downloads=frame(spark, "result_downloads", lines))
+    commits, reports = [], []
+
+    for run_id, given in (("1", inputs), ("2", inputs), ("3", with_news)):
+        run_matchday(workspace, given, run_id, forecasters=QUICK_FORECASTERS)
+        commits.append([table.commits() for table in (workspace.store, workspace.features, workspace.models)])
+        reports.append(values(workspace.table(results_report(run_id)).read(), "league", "new_results"))
+
+    assert commits == [[3, 1, 1], [3, 1, 1], [4, 2, 2]]
+    assert reports == [[("L", 1), ("M", 1)], [], [("M", 1)]]
+    assert set(values(spark.read.parquet(workspace.features.locations()[-1]), "league")) == {"M"}
+
+
+def test_the_command_line_tunes_and_then_goes_from_raw_files_to_forecasts(
+    spark, workspace, configure, tmp_path, capsys, monkeypatch
+):
     configure("spark.sql.session.timeZone", "UTC")
     files = {
         "results/P 1/League23-24.csv": f"{HEADER}\r\n10/08/23,18:00,Açor,B,0.0,1.0,A\r\n".encode("latin-1"),
@@ -47,8 +75,17 @@ def test_the_command_line_goes_from_raw_files_to_forecasts(spark, configure, tmp
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
 
-    main(["matchday", f"--landing={tmp_path}", "--prefix=League", f"--workspace={tmp_path}/w", "--run-id=1"])
+    workspace.features.write(learnable_features(spark, 2_000))
+    for name, ways in (("three_way", 3), ("two_way", 2)):
+        monkeypatch.setitem(cli._SEARCHES, name, Search(name, ways, {"n_estimators": Range(ways, ways)}))
+        main(["tune", name, f"--workspace={workspace.root}", "--trials=1", "--adopt", "--valid", "25-26", "26-27"])
+    capsys.readouterr()
+
+    main(["matchday", f"--landing={tmp_path}", "--prefix=League", f"--workspace={workspace.root}", "--run-id=1"])
 
+    assert Production.of(workspace).splits.valid == ("25-26", "26-27")
+    settings = values(workspace.models.read(), "settings", by=["model"])
+    assert [json.loads(each)["n_estimators"] for each in settings] == [3, 2]
     heading, three_way, _, location = capsys.readouterr().out.splitlines()
     assert heading == "P 1 2024-08-09" and "Empate" in three_way
     forecasts = spark.read.parquet(location.removeprefix("1 forecasts in "))

@@ -5,34 +5,43 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 
-from touchline.models.search import DEFAULT_TRIALS, THREE_WAY_SEARCH, TWO_WAY_SEARCH
+from touchline.models.search import DEFAULT_TRIALS
+from touchline.models.settings import Splits
 from touchline.operators.features import CORRECTED_RULES, STANDARD_RULES
 from touchline.plans import studies, tuning
 from touchline.plans.features import FEATURE_EXPORT, export_features
 from touchline.plans.matchday import MatchdayInputs, run_matchday
+from touchline.plans.rollover import SEARCHES, Production, adopt, retrain_for_season
 from touchline.plans.workspace import Workspace
 from touchline.queries.catalog import all_queries
 from touchline.session import build_session
 from touchline.sources.season_files import FILE_PREFIX
 
 _VARIANTS = {"three_way": studies.three_way_variants, "two_way": studies.two_way_variants}
-_SEARCHES = {search.name: search for search in (THREE_WAY_SEARCH, TWO_WAY_SEARCH)}
+_SEARCHES = {search.name: search for search in SEARCHES}
 
 
 def _workspace(arguments: argparse.Namespace) -> Workspace:
-    return Workspace(build_session(), arguments.workspace)
+    return Workspace(build_session(), arguments.workspace, arguments.retention)
+
+
+def _splits(workspace: Workspace, arguments: argparse.Namespace) -> Splits:
+    given = {split.name: getattr(arguments, split.name) for split in fields(Splits)}
+    return replace(Production.of(workspace).splits, **{name: tuple(each) for name, each in given.items() if each})
 
 
 def _matchday(arguments: argparse.Namespace) -> None:
-    """Refresh results, merge fixtures, rebuild features, train, and print the forecasts."""
+    """Refresh results, merge fixtures, update features, train with the adopted settings, and print the forecasts."""
     workspace = _workspace(arguments)
     if arguments.landing:
         inputs = MatchdayInputs.from_landing(workspace, arguments.landing, arguments.prefix)
     else:
         inputs = MatchdayInputs.read(workspace.spark, arguments.tables)
     rules = CORRECTED_RULES if arguments.corrected else STANDARD_RULES
-    forecasts = run_matchday(workspace, inputs, arguments.run_id, rules, protect_results=arguments.protect_results)
+    forecasters = Production.of(workspace).forecasters
+    forecasts = run_matchday(workspace, inputs, arguments.run_id, rules, forecasters, arguments.protect_results)
     newest_first = forecasts.orderBy(["match_date", "league", "row_no"], ascending=[False, True, True])
     for row in newest_first.select("league", "match_date", "three_way_line", "two_way_line").take(arguments.show):
         print(f"{row.league} {row.match_date}\n  {row.three_way_line}\n  {row.two_way_line}")
@@ -43,19 +52,39 @@ def _export(arguments: argparse.Namespace) -> None:
     """Write the workspace's feature table as one CSV folder per league."""
     workspace = _workspace(arguments)
     export_features(workspace)
-    print(workspace.table(FEATURE_EXPORT).locations()[-1])
+    print(workspace.path(FEATURE_EXPORT))
 
 
 def _study(arguments: argparse.Namespace) -> None:
     """Compare a model's variants on the test seasons of the workspace's feature table."""
-    studies.compare_variants(_workspace(arguments), arguments.model, _VARIANTS[arguments.model]()).show()
+    workspace = _workspace(arguments)
+    splits, tuned = _splits(workspace, arguments), getattr(Production.of(workspace).forecasters, arguments.model)
+    variants = _VARIANTS[arguments.model](tuned.settings, splits)
+    studies.compare_variants(workspace, arguments.model, variants, splits).show()
 
 
 def _tune(arguments: argparse.Namespace) -> None:
     """Search a model's settings, or resume the search, and print the best."""
     workspace, search = _workspace(arguments), _SEARCHES[arguments.model]
-    tuning.tune(workspace, search, arguments.trials)
+    splits = _splits(workspace, arguments)
+    trials = tuning.tune(workspace, search, arguments.trials, splits)
     print(tuning.best_settings(workspace, search))
+    if arguments.adopt:
+        adopt(workspace, splits, trials, [search])
+
+
+def _rollover(arguments: argparse.Namespace) -> None:
+    """Move the season splits on, adopt the best searched settings, and test and retrain both models."""
+    workspace = _workspace(arguments)
+    trials = workspace.spark.read.parquet(arguments.log) if arguments.log else tuning.trial_logs(workspace, SEARCHES)
+    retrain_for_season(workspace, arguments.new_season, trials)
+    workspace.table("rollover/test_summary").read().show()
+
+
+def _dead_versions(arguments: argparse.Namespace) -> None:
+    """List the folders of a table that its latest commits no longer need."""
+    for folder in _workspace(arguments).table(arguments.table).dead_versions(arguments.retention or 1):
+        print(folder)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -82,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(handler=handler)
         if in_workspace:
             options.add_argument("--workspace", required=True, help="the folder that holds the jobs' tables")
+            options.add_argument("--retention", type=int, help="how many of each table's commits must stay readable")
         return options
 
     matchday = command("matchday", _matchday)
@@ -94,10 +124,17 @@ def _parser() -> argparse.ArgumentParser:
     matchday.add_argument("--protect-results", action="store_true", help="let no fixture overwrite a result")
     matchday.add_argument("--show", type=int, default=20, help="how many forecasts to print")
     command("export", _export)
-    command("study", _study).add_argument("model", choices=_VARIANTS)
-    tune = command("tune", _tune)
-    tune.add_argument("model", choices=_SEARCHES)
+    study, tune = command("study", _study), command("tune", _tune)
+    for options in (study, tune):
+        options.add_argument("model", choices=_SEARCHES)
+        for split in fields(Splits):
+            options.add_argument(f"--{split.name}", nargs="+", metavar="SEASON", help="instead of the adopted seasons")
     tune.add_argument("--trials", type=int, default=DEFAULT_TRIALS)
+    tune.add_argument("--adopt", action="store_true", help="use the best settings and these seasons from now on")
+    rollover = command("rollover", _rollover)
+    rollover.add_argument("new_season", help="such as 27-28")
+    rollover.add_argument("--log", help="a Parquet log of trials, instead of the workspace's own searches")
+    command("dead-versions", _dead_versions).add_argument("table", help="such as store or features")
     query = command("query", _query, in_workspace=False)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--tables", required=True, help="a folder of Parquet input tables")

@@ -102,18 +102,21 @@ def brier_by_class(graded: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def versus_market(graded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Log loss beside that of the bookmakers' mean odds, on the matches with odds for all the classes."""
+def with_market(graded: DataFrame) -> DataFrame:
+    """Add `market_loss`, the loss of the bookmakers' mean odds. It is null unless every class has usable odds."""
     odds = {"H": "avg_h", "D": "avg_d", "A": "avg_a"}
     require_columns(graded, odds.values(), "the match table")
     implied = {letter: f"IF({name} > 1 AND {name} < double('inf'), 1 / {name}, NULL)" for letter, name in odds.items()}
     true_class = " ".join(f"WHEN '{letter}' THEN {value}" for letter, value in implied.items())
     book = f"{implied['H']} + IF(ways = 3, {implied['D']}, 0) + {implied['A']}"
-    priced = graded.selectExpr("*", f"CASE ftr {true_class} END / ({book}) AS p_market").where("p_market IS NOT NULL")
-    return priced.groupBy("ways", *by).agg(
-        F.expr("count(*) AS n"),
-        F.expr("avg(loss) AS log_loss"),
-        F.avg(clipped_loss("p_market")).alias("market_log_loss"),
+    priced = graded.selectExpr("*", f"CASE ftr {true_class} END / ({book}) AS market_loss")
+    return priced.withColumn("market_loss", F.when(F.col("market_loss").isNotNull(), clipped_loss("market_loss")))
+
+
+def versus_market(priced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Log loss beside that of the market, on the rows of `with_market` that have both."""
+    return priced.where("market_loss IS NOT NULL").groupBy("ways", *by).agg(
+        F.expr("count(*) AS n"), F.expr("avg(loss) AS log_loss"), F.expr("avg(market_loss) AS market_log_loss")
     )
 
 

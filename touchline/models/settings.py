@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, fields
 
 from touchline.schema import ALL_FEATURES, CLASSES, REDUCED_FEATURES
@@ -71,6 +72,16 @@ class Splits:
     valid: tuple[str, ...] = ("22-23", "23-24")
     test: tuple[str, ...] = ("24-25", "25-26")
 
+    @classmethod
+    def before(cls, new_season: str, first_season: str = train[0]) -> Splits:
+        """Test on the two seasons before `new_season`, validate on the two before those, and train on the rest."""
+        if not all(re.fullmatch(r"\d\d-\d\d", label) for label in (first_season, new_season)):
+            raise ValueError(f"seasons must be labelled like 24-25, not {first_season!r} and {new_season!r}")
+        first = int(first_season[:2])
+        years = range(first, first + (int(new_season[:2]) - first) % 100)
+        seasons = tuple(f"{year % 100:02d}-{(year + 1) % 100:02d}" for year in years)
+        return cls(seasons[:-4], seasons[-4:-2], seasons[-2:])
+
 
 DEFAULT_SPLITS = Splits()
 

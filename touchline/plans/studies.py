@@ -18,9 +18,11 @@ from touchline.models.datasets import is_example
 from touchline.models.prediction import predict
 from touchline.models.settings import BASELINE, DEFAULT_SPLITS, TUNED_THREE_WAY, TUNED_TWO_WAY, Recipe, Settings, Splits
 from touchline.models.training import feature_importances, fit_in_tasks
+from touchline.operators.eve import eve_features
 from touchline.plans.workspace import Workspace
 from touchline.schema import ALL_FEATURES, REDUCED_FEATURES, SEASON_KEY, per_side, row_id_of, without
 from touchline.session import side_by_side
+from touchline.sources.scratch import materialize
 from touchline.sources.versioned import VersionedTable
 
 # Importance reports leave out each model's weakest features: they list 31 of 34, or 24 of 27.
@@ -59,6 +61,11 @@ def examples_for(features: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     return features.withColumn("model", F.explode(names)).where("model IS NOT NULL")
 
 
+def _require_unseen(recipe: Recipe, seasons: Sequence[str]) -> None:
+    if recipe.seasons is None or set(recipe.seasons) & set(seasons):
+        raise ValueError(f"model {recipe.name} would be tested on seasons that it learns from")
+
+
 @dataclass(frozen=True)
 class Holdout:
     """Saved models and their graded probabilities for seasons that they have not seen."""
@@ -77,8 +84,7 @@ class Holdout:
     ) -> Holdout:
         """Fit and save the recipes with `learner`, then score each one's test seasons with the reloaded model."""
         for recipe, seasons in test_seasons.items():
-            if recipe.seasons is None or set(recipe.seasons) & set(seasons):
-                raise ValueError(f"model {recipe.name} would be tested on seasons that it learns from")
+            _require_unseen(recipe, seasons)
         holdout = cls(workspace, name, list(test_seasons))
         features = workspace.features.read()
         fit, score = {
@@ -174,6 +180,23 @@ def walk_forward(
     return holdout.table("summary").write(holdout.summary())
 
 
+def replay_on_the_eve(workspace: Workspace, recipe: Recipe, seasons: Sequence[str], odds: DataFrame) -> DataFrame:
+    """Forecast every result of `seasons` from what was known on its eve, with an MLlib model of earlier seasons.
+
+    `odds` holds the mean odds by `match_id`. Publishes the forecasts with the model's and the market's
+    loss, and the means of both per league and season.
+    """
+    _require_unseen(recipe, seasons)
+    features = workspace.features.read()
+    models = workspace.table("studies/replay/models").write(mllib.fit_pipelines(features, [recipe], workspace.pipelines))
+    eves = eve_features(features.where(F.col("season").isin(*seasons))).where(is_example(recipe.ways))
+    scored = materialize(mllib.Pipelines.load(models).score(recipe.name, eves), "eve-scores")
+    priced = metrics.with_market(grade(scored).join(odds.select("match_id", "avg_h", "avg_d", "avg_a"), "match_id", "left"))
+    forecasts = workspace.table("studies/replay/forecasts").write(priced)
+    workspace.table("studies/replay/versus_market").write(metrics.versus_market(forecasts, SEASON_KEY))
+    return forecasts
+
+
 def eliminate_features(
     workspace: Workspace, drops: int = 7, settings: Settings = TUNED_THREE_WAY, splits: Splits = DEFAULT_SPLITS
 ) -> DataFrame:

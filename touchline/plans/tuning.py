@@ -19,6 +19,7 @@ from touchline.models.training import TrainingSamples, first_rounds, fit_in_task
 from touchline.plans.workspace import Workspace
 from touchline.schema import ALL_FEATURES
 from touchline.sources.scratch import materialize
+from touchline.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +65,15 @@ def tune(
     return logged.join(best.selectExpr("trial_no", "true AS is_best"), "trial_no", "left").fillna(False, ["is_best"])
 
 
+def trial_logs(workspace: Workspace, searches: Sequence[Search]) -> DataFrame:
+    """The trials that `tune` has logged for any of the searches."""
+    trials = empty_table(workspace.spark, "search_trials")
+    for log in (workspace.table(f"searches/{search.name}/trials") for search in searches):
+        if log.exists():
+            trials = trials.unionByName(log.read(), allowMissingColumns=True)
+    return trials
+
+
 def best_settings(workspace: Workspace, search: Search) -> Settings:
     """The settings of the best trial that `tune` has published, ready for a `Recipe`."""
     best = workspace.table(f"searches/{search.name}/best").read().select(*TUNABLE).first()

@@ -64,7 +64,7 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecasts_versus_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's log loss beside that of the bookmakers' mean odds, season by season."""
-    compared = metrics.versus_market(_graded(spark, data_dir), [*_MODEL, "season"])
+    compared = metrics.versus_market(metrics.with_market(_graded(spark, data_dir)), [*_MODEL, "season"])
     return compared.select(*_MODEL, "ways", "season", "n", "log_loss", "market_log_loss")
 
 

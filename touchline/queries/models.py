@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.models.search import DEFAULT_TRIALS, THREE_WAY_SEARCH, TWO_WAY_SEARCH
 from touchline.models.settings import DEFAULT_SPLITS, THREE_WAY, TUNABLE, TWO_WAY, Recipe
 from touchline.models.training import fit_in_tasks
-from touchline.plans import forecasting, studies, tuning
+from touchline.plans import forecasting, rollover, studies, tuning
 from touchline.plans.matchday import MatchdayInputs, run_matchday
 from touchline.plans.workspace import Workspace
 from touchline.queries.features import workspace_with_features
-from touchline.schema import FIXTURE_COLUMNS, MATCH_KEY, SEASON_KEY, per_side
+from touchline.schema import FIXTURE_COLUMNS, MATCH_KEY, PROBABILITY_COLUMNS, SEASON_KEY, per_side
+from touchline.sources.tables import read_table
 
 CURRENT_SEASON = "26-27"
+NEXT_SEASON = "27-28"
 
+_HELD_OUT_THREE_WAY = replace(THREE_WAY, seasons=DEFAULT_SPLITS.train + DEFAULT_SPLITS.valid)
 _PERCENTAGES = ["pct_home", "pct_draw", "pct_away"]
 _MEASURES = ["prior_log_loss", "accuracy", "mcc", "log_loss", "brier"]
 
@@ -37,6 +40,20 @@ def matchday_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select(*SEASON_KEY, "row_no", *FIXTURE_COLUMNS, *shown, *_PERCENTAGES, "p2_home")
 
 
+def retrain_for_new_season(spark: SparkSession, data_dir: str, new_season: str = NEXT_SEASON) -> DataFrame:
+    """Both models under the best logged settings: tested on the two seasons before a new one, then forecasting."""
+    workspace, trials = workspace_with_features(spark, data_dir), read_table(spark, data_dir, "search_trials")
+    return rollover.retrain_for_season(workspace, new_season, trials).drop(*SEASON_KEY)
+
+
+def replay_matchday_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result of the test seasons as a run on its eve would have forecast it, beside the bookmakers' loss."""
+    workspace, odds = workspace_with_features(spark, data_dir), read_table(spark, data_dir, "stored_matches")
+    shown = [*per_side("rank", "l5_scored", "form"), "ppg_diff", *PROBABILITY_COLUMNS.values(), "loss", "market_loss"]
+    forecasts = studies.replay_on_the_eve(workspace, _HELD_OUT_THREE_WAY, DEFAULT_SPLITS.test, odds)
+    return forecasts.select("match_id", *SEASON_KEY, "match_date", "ftr", *shown)
+
+
 def per_league_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-way probabilities for every unplayed match, from a model of its own league alone."""
     return forecasting.forecast_per_league(workspace_with_features(spark, data_dir)).drop("season")
@@ -56,7 +73,7 @@ def _holdout_scores(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataF
 
 def three_way_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result of the test seasons, scored by a saved and reloaded home/draw/away model of the earlier ones."""
-    return _holdout_scores(spark, data_dir, replace(THREE_WAY, seasons=DEFAULT_SPLITS.train + DEFAULT_SPLITS.valid))
+    return _holdout_scores(spark, data_dir, _HELD_OUT_THREE_WAY)
 
 
 def two_way_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
