@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 import zlib
 from itertools import accumulate, groupby, pairwise
 
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, repetitive_documents, sample_documents, table
 from touchline.llm import queries
-from touchline.llm.packing import assemble_sequences, best_fit, pack_pieces, tokenize_pieces
+from touchline.llm.packing import _Encoder, assemble_sequences, best_fit, pack_pieces, tokenize_pieces
 
 PIECES = "doc_id long, start long, length long"
 
@@ -45,7 +46,17 @@ def test_sequences_hold_every_id_once(spark, name, id_bytes):
         assert ids[row.tokens :] == [9] * (0 if row.tokens.bit_count() == 1 else 300 - row.tokens)
         found += [(doc_id, *ids[a:b]) for doc_id, (a, b) in zip(row.doc_ids, pairwise([*row.offsets, row.tokens]))]
     tokenized = [(doc_id, ids_of(tokenizer, text)) for doc_id, text in documents]
-    assert bag(found) == bag((n, *ids[start : start + 300]) for n, ids in tokenized for start in range(0, len(ids), 300))
+    assert bag(found) == bag((n, *ids[at : at + 300]) for n, ids in tokenized for at in range(0, len(ids), 300))
+
+
+def test_tokenizing_word_by_word_equals_the_tokenizer_on_random_text():
+    encoder, generator, known = _Encoder(Tokenizer.from_file(queries.tokenizer_file()), 4), random.Random(1), {}
+    parts = [*string.printable, *"éÉßİǅªΣ中😀\xa0\x85\x1f\0", "\N{COMBINING ACUTE ACCENT}", "'s", "'LL", "<|endoftext|>"]
+    parts += ["<|ENDOFTEXT|>", "The", "word", " ", ". "] * 8
+    assert encoder.works_by_word()
+    for _ in range(5_000):
+        text = "".join(generator.choices(parts, k=12)).encode()
+        assert encoder.by_word(text, known) == encoder.whole(text)
 
 
 def test_partitioning_does_not_matter(spark):

@@ -6,6 +6,7 @@ to shards by a hash, which mixes sources evenly, and each shard is packed in one
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -20,37 +21,47 @@ from touchline.operators.skew import SALT, hot_keys, salted
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-# Words whose ids a worker remembers, at about 120 bytes each.
-_CACHED_WORDS = 600_000
+# Words whose ids a worker remembers, at about 130 bytes each.
+_CACHED_WORDS = 1_000_000
+_CLOSING_SIGNS = '.,;:!?)"#$%&*'
+_LAST_LATIN = "\N{LATIN SMALL LETTER Y WITH STROKE}"
 
 
 class _Encoder:
-    """Turns texts into little-endian ids: word by word if there is a store of `known` words, or else whole."""
-
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes] | None, id_bytes: int):
-        self._tokenizer, self._known, self._id_type = tokenizer, known, f"<u{id_bytes}"
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if self._known is None:
-            return self._tokenize(texts)
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        worded = [text.split() for text in texts]
-        new = [word for word in set().union(*worded) if word not in self._known]
-        self._known.update(zip(new, self._tokenize(new)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in worded]
-
-    def _tokenize(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(each.ids, self._id_type).tobytes() for each in encodings]
-
-
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are just those of its words, so that each distinct word is tokenized only once."""
-    probe = "It's 42,  times\nfaster.\t- So \r\n\x0b\x0c far 7 7 ! !"
-    whole, *words = tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
-    return whole.ids == [token for word in words for token in word.ids]
+    """Turns texts into little-endian ids, whole or word by word."""
+
+    def __init__(self, tokenizer: Tokenizer, id_bytes: int):
+        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, np.dtype(f"<u{id_bytes}")
+
+    def whole(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type).tobytes()
+
+    def by_word(self, text: bytes, known: dict[bytes, bytes]) -> bytes:
+        """The same if the tokenizer `works_by_word`, tokenizing only the words that are not `known` yet."""
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        return b"".join([known.get(word) or self._word(word, known) for word in text.split()])
+
+    def works_by_word(self) -> bool:
+        """Whether the tokenizer ignores white space and case, and parts letters from the signs after them."""
+        closed = " ".join(f"Word{sign} ÉTÉ{sign * 3} it's{sign}." for sign in _CLOSING_SIGNS)
+        probe = f"It's 42,  times\nfaster.\t- SO \r\n\x0b\x0c far 7 7 ! ! {closed}".encode()
+        return self.by_word(probe, {}) == self.whole(probe)
+
+    def _word(self, word: bytes, known: dict[bytes, bytes]) -> bytes:
+        if word not in known:
+            text = word.decode(errors="replace")
+            stem = text.rstrip(_CLOSING_SIGNS)
+            if word.isalpha():
+                # Plain letters need neither normalizing nor splitting, which take most of a tokenizer's time.
+                ids = np.array([token.id for token in self._model.tokenize(text.lower())], self._id_type).tobytes()
+            elif stem != text and stem[-1:].lower().isalpha() and stem[-1] <= _LAST_LATIN:
+                ids = self._word(stem.encode(), known) + self._word(text[len(stem) :].encode(), known)
+            else:
+                ids = self.whole(word)
+            known[word] = ids
+        return known[word]
 
 
 def tokenize_pieces(
@@ -68,15 +79,18 @@ def tokenize_pieces(
     if max(tokenizer.get_vocab_size() - 1, end_id) >= 256**id_bytes:
         raise ValueError(f"the ids of {tokenizer_file} do not fit {id_bytes} bytes")
     # A worker keeps its copy of a broadcast from task to task, and with it the words that it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {} if _ignores_white_space(tokenizer) else None))
+    known = {} if _Encoder(tokenizer, id_bytes).works_by_word() else None
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, known))
     end = end_id.to_bytes(id_bytes, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(*shared.value, id_bytes)
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder, words = _Encoder(shared.value[0], id_bytes), shared.value[1]
         for batch in slices(batches, "text"):
             pieces = []
-            for row, ids in enumerate(encoder.encode(batch["text"].to_pylist())):
-                ids += end
+            for row, text in enumerate(batch["text"].to_pylist()):
+                ids = (encoder.whole(text) if words is None else encoder.by_word(text, words)) + end
                 tokens = len(ids) // id_bytes
                 for start in range(0, tokens, capacity):
                     piece = ids[start * id_bytes : (start + capacity) * id_bytes]
