@@ -45,7 +45,7 @@ def test_score_counts_weighted_matches_per_length_outside_exceptions(spark):
         "": (0, 0),
         None: (0, 0),
     }
-    expected = [1 / (1 + math.exp(1 - weight * 100 / (words + 150))) for weight, words in cases.values()]
+    expected = [1 / (1 + math.exp(1 - weight / ((words + 150) / 70) ** 0.75)) for weight, words in cases.values()]
     assert scores(spark, cases, lexicon) == pytest.approx(expected)
 
 

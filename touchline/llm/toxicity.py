@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on texts whose disguises are folded away.
 
-A text's log-odds are a bias plus the weights of its matches per hundred words. A match inside an
-exception phrase, such as "trash can", does not count. `fit_lexicon` extends and reweighs a lexicon
-from labelled documents, which is how it comes to cover other languages.
+A text's log-odds are a bias plus the weights of its matches, divided by a power of its length. A match
+inside an exception phrase, such as "trash can", does not count. `fit_lexicon` extends and reweighs a
+lexicon from labelled documents, which is how it comes to cover other languages.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
 
 import ahocorasick
 import numpy as np
@@ -27,14 +28,19 @@ THRESHOLD = 0.5
 DEFAULT_WEIGHT = 6.0
 # Added to every text's length, so that one match does not condemn a text of a few words.
 _PADDING_WORDS = 150
+# Length counts in these units and to a power below 1, so that a long text does not quite drown a toxic passage.
+_UNIT_WORDS = 70
+_LENGTH_POWER = 0.75
 
 # Cyrillic and Greek small letters, and the Latin ones that they or their capitals resemble.
 _HOMOGLYPHS = str.maketrans("авекмнорстухѕіјԁαβεικνορτυχ", "abekmhopctyxsijdabeikvoptux")
 # Digits and signs, and the letters that they stand for.
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
+_LETTER = r"[^\W\d_]"
 # Digits and dollars count as letters next to a letter, "@" and "!" only between two.
 _DISGUISED = re.compile(
-    r"[013457@$!](?:(?<=L[013457])[013457]*|(?<=[013457$])[013457$]{0,3}(?=L)|(?<=L[@!])(?=L))".replace("L", r"[^\W\d_]")
+    rf"[013457@$!](?:(?<={_LETTER}[013457])[013457]*|(?<=[013457$])[013457$]{{0,3}}(?={_LETTER})"
+    rf"|(?<={_LETTER}[@!])(?={_LETTER}))"
 )
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
 # Soft hyphens, loose accents and characters without width.
@@ -56,6 +62,8 @@ _LEAST_LIFT = 4
 # The share of labels that are taken to be wrong, and the log-likelihood that a new term must add.
 _LABEL_NOISE = 0.005
 _LEAST_GAIN = 7.0
+# Terms are chosen at this share of their weights, so that one does not hide another that it often comes with.
+_CAUTION = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -96,7 +104,7 @@ class _Matcher:
         self._automaton.make_automaton()
 
     def rates(self, text: bytes) -> dict[int, float]:
-        """The matches per hundred words of each term that has any, by the term's number."""
+        """The matches per unit of length of each term that has any, by the term's number."""
         if not len(self._automaton):
             return {}
         words = fold(text.decode(errors="replace"))
@@ -108,8 +116,8 @@ class _Matcher:
             else:
                 matches.append((number, span))
         counts = Counter(number for number, span in matches if not harmless.issuperset(span))
-        hundreds = (words.count(" ") + 1 + _PADDING_WORDS) / 100
-        return {number: count / hundreds for number, count in counts.items()}
+        units = ((words.count(" ") + 1 + _PADDING_WORDS) / _UNIT_WORDS) ** _LENGTH_POWER
+        return {number: count / units for number, count in counts.items()}
 
 
 def toxicity(text: Column, lexicon: Lexicon = ENGLISH_LEXICON) -> Column:
@@ -154,12 +162,19 @@ def fit_lexicon(
     if not len(matches.toxic):
         return start
     weights = np.array([start.weights.get(term, 0.0) for term in terms])
-    while len(terms) and (gains := matches.gains(start.bias, weights)).max() >= _LEAST_GAIN:
+    free = np.array([not any(_overlap(term, known) for known in start.weights) for term in terms], bool)
+    while (gains := matches.gains(start.bias, weights * _CAUTION) * free).max(initial=0) >= _LEAST_GAIN:
         weights[gains.argmax()] = DEFAULT_WEIGHT
+        free &= [not _overlap(term, terms[gains.argmax()]) for term in terms]
     bias, fitted = matches.refit(start.bias, weights)
     return replace(start, weights={terms[n]: float(fitted[n]) for n in np.flatnonzero(weights)}, bias=bias)
 
 
+def _overlap(one: str, other: str) -> bool:
+    """Whether some word matches both terms."""
+    return fnmatchcase(one.rstrip("*"), other) or fnmatchcase(other.rstrip("*"), one)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter(), Counter()
@@ -212,15 +227,19 @@ class _Matches:
         return bias + np.bincount(self.document, weights[self.term] * self.rate, len(self.toxic))
 
     def gains(self, bias: float, weights: np.ndarray) -> np.ndarray:
-        """The log-likelihood that each unused term would add at the default weight."""
+        """The log-likelihood that each term would add at a cautious weight."""
         before, toxic = self.margins(bias, weights)[self.document], self.toxic[self.document]
-        gain = np.log(_likelihood(before + DEFAULT_WEIGHT * self.rate, toxic) / _likelihood(before, toxic))
-        return np.bincount(self.term, gain, self.terms) * (weights == 0)
+        after = before + _CAUTION * DEFAULT_WEIGHT * self.rate
+        return np.bincount(self.term, np.log(_likelihood(after, toxic) / _likelihood(before, toxic)), self.terms)
 
     def refit(self, bias: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The most likely bias and weights of the used terms, under a unit normal prior around the given ones."""
+        """The most likely bias and weights of the used terms, under a normal prior around the given ones.
+
+        The weights may move together much further than apart, as one term alone has little evidence.
+        """
         used = np.flatnonzero(weights)
-        prior = np.append(bias, weights[used])
+        prior, is_weight = np.append(bias, weights[used]), np.arange(len(used) + 1) > 0
+        precision = np.linalg.inv(np.eye(len(prior)) + DEFAULT_WEIGHT * np.outer(is_weight, is_weight))
 
         def spread(point: np.ndarray) -> tuple[float, np.ndarray]:
             return float(point[0]), np.bincount(used, point[1:], self.terms)
@@ -230,8 +249,8 @@ class _Matches:
             chance, likelihood = sigmoid(margins), _likelihood(margins, self.toxic)
             slope = np.where(self.toxic, -1, 1) * (1 - 2 * _LABEL_NOISE) * chance * (1 - chance) / likelihood
             by_term = np.bincount(self.term, slope[self.document] * self.rate, self.terms)[used]
-            drift = point - prior
-            return drift @ drift / 2 - np.log(likelihood).sum(), drift + np.append(slope.sum(), by_term)
+            pull = precision @ (point - prior)
+            return pull @ (point - prior) / 2 - np.log(likelihood).sum(), pull + np.append(slope.sum(), by_term)
 
         return spread(minimize(objective, prior))
 
