@@ -43,7 +43,8 @@ def repetitive_documents(seed: int = 1) -> list[Document]:
         for _ in range(generator.randint(0, 2)):
             words[generator.randrange(len(words))] = generator.choice([*passages, "edit", "\t \x0b"])
         texts.append(" ".join(words))
-    texts += ["la " * 300, "la " * 35, "x" * 700, "ab" * 50, (passages[1] + " ") * 6, "é\0 " * 90, prose(generator, 30_000)]
+    texts += ["la " * 300, "la " * 35, "x" * 700, "ab" * 50, (passages[1] + " ") * 6, "é\0 " * 90]
+    texts.append(prose(generator, 30_000))
     documents = list(zip(generator.sample(range(-50, 500), len(texts)), texts))
     twice = prose(generator, 80)
     odd = [(600, None), (601, ""), (602, " \n"), (None, texts[3]), (None, None), (603, twice), (603, twice)]

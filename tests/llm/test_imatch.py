@@ -37,7 +37,8 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
     docs = table(spark, list(enumerate([*texts, *(prose(generator, 900) for _ in range(40))])))
     signed = with_fingerprint(docs, build_lexicon(docs, BAND)).where("doc_id < 4").orderBy("doc_id")
     first = F.lit(signed.first().fingerprint)
-    same, edited, rewritten, unrelated = (row[0] for row in signed.select(likeness(first, signed.fingerprint)).collect())
+    compared = signed.select(likeness(first, signed.fingerprint))
+    same, edited, rewritten, unrelated = (row[0] for row in compared.collect())
     assert same == 1 > edited > 0.8 > rewritten > 0.25 and unrelated < 0.1
 
 

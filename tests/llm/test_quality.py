@@ -75,5 +75,6 @@ def test_sample_is_bounded_and_free_of_held_out_and_disputed_labels(spark):
 
 
 def test_query_is_accurate_on_held_out_documents(spark, data_root):
-    outcomes = held_out_outcomes(queries.quality_scores(spark, str(data_root / "sf0.1")), data_root / "sf0.1", "quality")
+    data_dir = data_root / "sf0.1"
+    outcomes = held_out_outcomes(queries.quality_scores(spark, str(data_dir)), data_dir, "quality")
     assert outcomes[1, 0] < 0.02 * outcomes[1, 1] and outcomes[0, 1] < 0.1 * outcomes[0, 0]

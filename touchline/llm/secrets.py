@@ -40,7 +40,8 @@ DICTIONARY = frozenset(
     "create data default development dummy environment error event example factory file get handler here host index "
     "insert key list local main manager message model name number object order password path placeholder private "
     "production project provider public read replace request response sample secret server service session setting "
-    "source store string system table test the this token type update user value variable version view write your".split()
+    "source store string system table test the this token type update user value variable version view write "
+    "your".split()
 )
 # Words that announce a credential, and words that announce something else that looks random.
 SECRET_CUES = ("apikey", "auth", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token")
@@ -212,5 +213,6 @@ class SecretScanner:
             _path(docs, path_column).alias("path"),
         )
         schema = "doc_id long, doc long, variant long, start int, length int, features array<double>"
-        judged = self.forest.transform(texts.mapInArrow(find, schema).withColumn("features", array_to_vector("features")))
+        candidates = texts.mapInArrow(find, schema).withColumn("features", array_to_vector("features"))
+        judged = self.forest.transform(candidates)
         return judged.select(*key, "start", "length", vector_to_array("probability")[1].alias("score"))

@@ -118,9 +118,9 @@ def _verify(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     disputed = stage(disputed, "disputed-paths")
     if disputed.isEmpty():
         return places.select(*_KEY, "runs")
-    agreed, doubted = (join_lookup(places, disputed, ["path"], how, size="places") for how in ("left_anti", "left_semi"))
+    agreed = join_lookup(places, disputed, ["path"], "left_anti", size="places")
     # A repeated row has added its places again, which is what makes them repeats.
-    doubted = doubted.groupBy(*_KEY, "runs").count()
+    doubted = join_lookup(places, disputed, ["path"], "left_semi", size="places").groupBy(*_KEY, "runs").count()
     worded = texts.join(doubted, _KEY, "left_semi").distinct()
     worded = worded.select(*_KEY, F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), 0).alias("words"))
     starts = "flatten(transform(runs, run -> sequence(run >> 32, (run >> 32) + (run & 4294967295) - 1)))"
@@ -216,7 +216,8 @@ class _Graph:
             counts.append(len(words))
             kept.append(b" ".join(b" ".join(part) for part in between_spans(words, spans) if part))
             removed.append(spans)
-        fields = [pa.array(counts, pa.int64()), pa.array(kept, pa.binary()).view(pa.string()), pa.array(removed, SPANS_TYPE)]
+        kept = pa.array(kept, pa.binary()).view(pa.string())
+        fields = [pa.array(counts, pa.int64()), kept, pa.array(removed, SPANS_TYPE)]
         return pa.StructArray.from_arrays(fields, ["n_words", "kept", "removed"])
 
 

@@ -103,7 +103,7 @@ def top_k(
     if min(k, pivots) < 1:
         raise ValueError("k and pivots must be positive")
     vectors, queries = (stage(rows.select("vec_id", "vector"), "vectors") for rows in (vectors, queries))
-    columns, rows = (max(1, -(-n // size)) for n, size in ((vectors.count(), block_vectors), (queries.count(), block_queries)))
+    columns, rows = 1 + vectors.count() // block_vectors, 1 + queries.count() // block_queries
     vector_tiles = vectors.selectExpr(
         "*", f"explode(sequence(0L, {rows - 1})) AS tile_row", f"pmod(xxhash64(vec_id), {columns}) AS tile_column"
     )
