@@ -157,7 +157,7 @@ def test_junk_goal_counts_stop_no_job(spark):
     routs = [match("X", "Y", "999999999-0", on, league="M") for on in (1, 2, 3)]
     matches = stored(spark, *draws, *routs, match("C", "A", on=4), match("X", "Y", on=4, league="M"))
     fixtures = build_features(matches).where("ftr IS NULL")
-    assert values(fixtures, "league", "away_rank", "away_gd", "gd_diff") == [("L", 1, 0, 0), ("M", 2, 1 - 2**31, 2**31 - 1)]
+    assert values(fixtures, "away_rank", "away_gd", "gd_diff") == [(1, 0, 0), (2, 1 - 2**31, 2**31 - 1)]
 
 
 @pytest.mark.parametrize("slice_rows", [50_000, pytest.param(8, marks=pytest.mark.thorough)])

@@ -15,7 +15,8 @@ def rows(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(SLICE_ROWS_SETTING, 50)
-    return spark.range(6_000).selectExpr("IF(id % 2 = 0, 'big', string(id % 400)) AS league", "'s' AS season", "id AS row_no")
+    league = "IF(id % 2 = 0, 'big', string(id % 400)) AS league"
+    return spark.range(6_000).selectExpr(league, "'s' AS season", "id AS row_no")
 
 
 def largest_task(rows):

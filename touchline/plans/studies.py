@@ -188,11 +188,12 @@ def replay_on_the_eve(workspace: Workspace, recipe: Recipe, seasons: Sequence[st
     """
     _require_unseen(recipe, seasons)
     features = workspace.features.read()
-    models = workspace.table("studies/replay/models").write(mllib.fit_pipelines(features, [recipe], workspace.pipelines))
+    models = mllib.fit_pipelines(features, [recipe], workspace.pipelines)
+    models = workspace.table("studies/replay/models").write(models)
     eves = eve_features(features.where(F.col("season").isin(*seasons))).where(is_example(recipe.ways))
     scored = materialize(mllib.Pipelines.load(models).score(recipe.name, eves), "eve-scores")
-    priced = metrics.with_market(grade(scored).join(odds.select("match_id", "avg_h", "avg_d", "avg_a"), "match_id", "left"))
-    forecasts = workspace.table("studies/replay/forecasts").write(priced)
+    priced = grade(scored).join(odds.select("match_id", "avg_h", "avg_d", "avg_a"), "match_id", "left")
+    forecasts = workspace.table("studies/replay/forecasts").write(metrics.with_market(priced))
     workspace.table("studies/replay/versus_market").write(metrics.versus_market(forecasts, SEASON_KEY))
     return forecasts
 

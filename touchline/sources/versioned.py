@@ -8,7 +8,6 @@ that lists the live folders. A failed job leaves the table as it was.
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
