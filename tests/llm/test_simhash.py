@@ -51,7 +51,7 @@ def test_groups_equal_brute_force(spark, as_if_large):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     documents = [*repetitive_documents(), (None, "only text without an id"), (None, "only text without an id")]
-    docs = table(spark, documents)
+    docs = table(spark, documents).selectExpr("*", "map(1, 2) AS `odd.name`")
     kept = drop_near_duplicates(docs)
     group = least_reachable({fingerprint(text) for _, text in documents}, within(3))
     expected = {(leader, group[value]) for _, value, leader in brute_force(documents)}

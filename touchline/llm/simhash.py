@@ -121,5 +121,7 @@ def drop_near_duplicates(
     if surplus.where("leads").isEmpty():
         return single
     repeated = join_documents(docs, surplus.where("leads"), "left_semi")
-    least = repeated.groupBy(*document_key(repeated)).agg(F.min(F.struct(repeated["*"])).alias("row"))
+    row = F.struct(repeated["*"])
+    # Not every column type can be ordered, but every row can as JSON.
+    least = repeated.groupBy(*document_key(repeated)).agg(F.min_by(row, F.to_json(row)).alias("row"))
     return single.union(least.select("row.*"))
