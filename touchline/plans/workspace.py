@@ -39,7 +39,7 @@ class Workspace:
     def season_table(self, name: str, *order: str) -> VersionedTable:
         """A table kept by league and season: replaced a league's season at a time, and sorted by `order` in it.
 
-        Each season label has a folder in which the leagues lie in sorted ranges. A folder per league
+        Each season label has a folder whose files are sorted by league. A folder per league
         as well would hold files of a few hundred rows, and their number would grow with the data.
         """
         return VersionedTable(self.spark, self.path(name), SEASON_KEY, "season", ["league", *order], self.retention)

@@ -52,8 +52,7 @@ class VersionedTable:
     Attributes:
         key: the columns whose rows `replace` exchanges together, such as league and season.
         folder: a never-null text column that partitions the files.
-        cluster_by: columns by which each folder's rows are range-partitioned and sorted, so that
-            a filter on them skips files and a large key is written by many tasks.
+        cluster_by: columns by which each file is sorted, so that a filter on them skips most of it.
         retention: the number of latest commits that stay readable. Each write then removes the
             versions that none of them lists, if this process wrote them; see `dead_versions`.
 
@@ -206,12 +205,9 @@ class VersionedTable:
 
     def _writer(self, part: str, rows: DataFrame) -> DataFrameWriter:
         folders = [self.folder] if self.folder and part == "rows" else []
-        if self.cluster_by and part == "rows":
-            layout = [*folders, *self.cluster_by]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        elif folders and self.key:
-            # Otherwise every task of every update would add a small file to every folder.
-            rows = rows.hint("rebalance", *folders)
+        if folders and self.key:
+            # Otherwise every task of every update would add a small file to every folder. Spark splits a large one.
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.cluster_by)
         return rows.write.partitionBy(*folders)
 
     def _scan(self, commit: _Commit, part: str) -> DataFrame:
