@@ -3,11 +3,16 @@
 Each task holds a block of vectors with their distances to a set of pivots. By the triangle inequality,
 the largest difference between a query's and a vector's pivot distances is a lower bound on their own
 distance, and so gives a ceiling on their inner product. Vectors are scored from the highest ceiling
-down, until no ceiling reaches the k-th best score. Blocks of queries meet all blocks of vectors.
+down, until no ceiling reaches the k-th best score.
+
+Blocks of queries meet all blocks of vectors, in waves. Each wave starts from the k-th best hit of the
+waves before, so it eliminates more, and returns only the few hits that are better.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +25,9 @@ from touchline.llm.documents import stage
 _MAX_SQUARED_NORM = 2.0**62
 # Raises the ceilings far beyond the rounding error of the distances, relative to the squared norms.
 _SLACK = 1e-9
+_MAX_LONG = 2**63 - 1
+# A wave takes up to this many times the blocks searched before it, and so finds about this many times k hits.
+_WAVE_GROWTH = 8
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -49,27 +57,31 @@ class PivotTable:
         self._pivots, self._distances = np.array(chosen), np.array(distances)
         self.scored = 0
 
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the `k` best vectors other than `own_id`. `scored` counts the products taken."""
+    def search(
+        self, query: np.ndarray, k: int, own_id: int, bar: tuple[int, int] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the `k` best vectors other than `own_id`. `scored` counts the products taken.
+
+        `bar` is the id and score of a vector from another block, which they must all beat.
+        """
+        bar_id, bar_score = bar or (own_id, -_MAX_LONG)
+        ids, scores = np.full(k, bar_id), np.full(k, bar_score)
         ceilings = self._ceilings(query.astype(float))
-        waiting = np.argsort(-ceilings)
-        waiting = waiting[self._ids[waiting] != own_id]
-        ids = scores = np.empty(0, np.int64)
+        # A vector that could only tie may still win by its id.
+        waiting = np.flatnonzero((ceilings >= bar_score) & (self._ids != own_id))
+        waiting = waiting[np.argsort(-ceilings[waiting])]
         batch = 2 * k
         while len(waiting):
             rows, waiting = waiting[:batch], waiting[batch:]
             self.scored += len(rows)
             found = self._vectors[rows] @ query
-            if len(scores) == k:
-                rows, found = rows[found >= scores[-1]], found[found >= scores[-1]]
-            ids, scores = np.append(ids, self._ids[rows]), np.append(scores, found)
+            contends = found >= scores[-1]
+            ids, scores = np.append(ids, self._ids[rows[contends]]), np.append(scores, found[contends])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                # A vector that could only tie may still win by its id.
-                waiting = waiting[ceilings[waiting] >= scores[-1]]
+            waiting = waiting[ceilings[waiting] >= scores[-1]]
             batch *= 2
-        return ids, scores
+        return ids[ids != bar_id], scores[ids != bar_id]
 
     def _ceilings(self, query: np.ndarray) -> np.ndarray:
         to_pivots = np.linalg.norm(self._pivots - query, axis=1)
@@ -93,37 +105,61 @@ def top_k(
     pivots: int = 32,
     block_vectors: int = 8_192,
     block_queries: int = 16_384,
+    wave_tiles: int = 50_000,
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both inputs are as `quantize` returns them. A query never finds the vector with its own id, ties
     go to the smaller id, and a shorter vector counts as filled up with zeros. The block sizes bound
-    the memory of a task and do not change the result.
+    the memory of a task, and `wave_tiles`, the pairs of blocks in a wave, bounds the shuffle on disk.
+    None of them changes the result.
     """
     if min(k, pivots) < 1:
         raise ValueError("k and pivots must be positive")
-    vectors, queries = (stage(rows.select("vec_id", "vector"), "vectors") for rows in (vectors, queries))
+    # A block is a range of random places, so each wave reads only its own stretch of the sorted files.
+    placed = vectors.selectExpr("vec_id", "vector", "shiftrightunsigned(xxhash64(vec_id), 2) AS place")
+    vectors = stage(placed.sortWithinPartitions("place"), "vectors")
+    queries = stage(queries.select("vec_id", "vector"), "queries")
     columns, rows = 1 + vectors.count() // block_vectors, 1 + queries.count() // block_queries
-    vector_tiles = vectors.selectExpr(
-        "*", f"explode(sequence(0L, {rows - 1})) AS tile_row", f"pmod(xxhash64(vec_id), {columns}) AS tile_column"
-    )
-    query_tiles = queries.selectExpr(
-        "*", f"pmod(xxhash64(vec_id), {rows}) AS tile_row", f"explode(sequence(0L, {columns - 1})) AS tile_column"
-    )
+    block_places = 1 + 2**62 // columns
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    best = queries.limit(0).selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0L AS score")
+    for wave in waves(columns, max(1, wave_tiles // rows)):
+        own = vectors.where(F.col("place").between(wave.start * block_places, wave.stop * block_places - 1))
+        vector_tiles = own.selectExpr(
+            "vec_id", "vector", f"explode(sequence(0L, {rows - 1})) AS row", f"place DIV {block_places} AS column"
+        )
+        bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "array(vec_id, score) AS bar")
+        query_tiles = queries.join(bars, "vec_id", "left").selectExpr(
+            "*", f"pmod(xxhash64(vec_id), {rows}) AS row", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS column"
+        )
+        hits = _search_tiles(vector_tiles, query_tiles, rows * len(wave), k, pivots).unionByName(best.drop("rank"))
+        best = stage(hits.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k), "best")
+    return best
+
+
+def waves(blocks: int, most: int) -> Iterator[range]:
+    """The block numbers in consecutive ranges, which grow up to a length of `most`."""
+    done = 0
+    while done < blocks:
+        end = min(blocks, done + min(most, _WAVE_GROWTH * max(done, 1)))
+        yield range(done, end)
+        done = end
+
+
+def _search_tiles(vectors: DataFrame, queries: DataFrame, tiles: int, k: int, pivots: int) -> DataFrame:
+    """Each query's best hits above its `bar` among the vectors of the same `row` and `column`."""
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         hits = [np.empty((3, 0), np.int64)]
         if len(block) and len(asked):
             width = pc.max(pc.list_value_length(block["vector"])).as_py()
             table = PivotTable(block["vec_id"].to_numpy(), _matrix(block["vector"], width), pivots)
-            for query_id, query in zip(asked["vec_id"].to_numpy(), _matrix(asked["vector"], width)):
-                hits.append(np.array(np.broadcast_arrays(query_id, *table.search(query, k, query_id))))
+            query_ids, bars = asked["vec_id"].to_numpy(), asked["bar"].to_pylist()
+            for query_id, query, bar in zip(query_ids, _matrix(asked["vector"], width), bars):
+                hits.append(np.array(np.broadcast_arrays(query_id, *table.search(query, k, query_id, bar))))
         return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
-    tile = ["tile_row", "tile_column"]
     # Tiles are small in bytes but slow to search, so their partitions must not be merged.
-    tasks = min(2 * rows * columns, 100_000)
-    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (vector_tiles, query_tiles))
-    hits = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return hits.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    left, right = (side.repartition(2 * tiles, "row", "column").groupBy("row", "column") for side in (vectors, queries))
+    return left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
