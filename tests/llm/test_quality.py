@@ -59,6 +59,16 @@ def test_quality_is_the_share_of_good_text(spark):
     assert bad.quality < 0.1 and long.quality > 0.9
 
 
+def test_long_documents_leave_room_in_the_sample_for_the_others(spark):
+    generator = random.Random(4)
+    training = [(n, prose(generator, 27 * 400) if n else junk(generator, 27 * 20)) for n in range(8)]
+    labels = spark.createDataFrame([(n, int(n > 0)) for n in range(8)], LABELS)
+    model = fit_line_model(table(spark, training), labels, max_lines=300)
+    scored = score_quality(table(spark, [(1, prose(generator, 100)), (2, junk(generator, 100))]), model)
+    good, bad = scored.orderBy("doc_id").collect()
+    assert good.quality > 0.9 and bad.quality < 0.1
+
+
 def test_without_labels_every_line_is_in_doubt(spark):
     model = fit_line_model(table(spark, []), spark.createDataFrame([], LABELS))
     assert score_quality(table(spark, [(1, "One line.\nAnother.")]), model).first().quality == 0.5

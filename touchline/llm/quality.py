@@ -148,16 +148,20 @@ def fit_line_model(
     Args:
         labels: `doc_id` and `label`, 1 for good. Without usable ones every line's chance is a half.
         max_documents: the bound on the sample's documents.
-        max_lines: the bound on its lines, whose features are all that leaves the executors.
+        max_lines: the bound on its lines, whose features are all that leaves the executors. Documents give
+            a chain's worth in turn, from a random line on, so that a very long one cannot crowd out the others.
     """
 
     def features(texts: list[bytes]) -> pa.Array:
         return pa.array([list(_line_features(_lines(text))) for text in texts], pa.list_(pa.list_(pa.float64())))
 
     sample = labelled_sample(docs, labels, max_documents)
-    per_line = F.posexplode(text_function(features, "array<array<double>>")(sample["text"]))
-    lines = sample.select(F.xxhash64("doc_id").alias("place"), "label", per_line.alias("line_no", "features"))
-    lines = lines.orderBy("place", "line_no").limit(max_lines).toArrow()
+    per_line = text_function(features, "array<array<double>>")(sample["text"])
+    lines = sample.select(F.xxhash64("doc_id").alias("place"), "label", per_line.alias("lines")).selectExpr(
+        "place", "label", "size(lines) AS n_lines", "posexplode(lines) AS (line_no, features)"
+    )
+    turn = F.expr(f"pmod(line_no - place % n_lines, n_lines) DIV {_TRAINING_CHAIN}")
+    lines = lines.orderBy(turn, "place", "line_no").limit(max_lines).toArrow()
     matrix = lines["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(LINE_FEATURES))
     lengths = np.bincount(np.arange(len(matrix)) // _TRAINING_CHAIN)
     return fit_chains(matrix, lines["label"].to_numpy(), lengths)
