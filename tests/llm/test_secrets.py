@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +46,29 @@ def test_secrets_are_masked_and_false_alarms_stay(spark, scanner):
     assert bag(redacted.select("text")) == bag((expected,) for _, expected in cases)
 
 
+def test_private_keys_and_url_passwords_are_masked_whole(spark, scanner):
+    def block(label, body):
+        return f"See:\n-----BEGIN {label}-----\n{body}\n-----END {label}-----\nfor more."
+
+    lines = base64.encodebytes(random.Random(1).randbytes(1_200)).decode().strip()
+    private, masked = block("RSA PRIVATE KEY", lines), block("RSA PRIVATE KEY", "[SECRET]")
+    cases = {
+        private: masked,
+        private.replace("\n", "\\n"): masked.replace("\n", "\\n"),
+        f"-----BEGIN PRIVATE KEY-----\n{lines[:200]} and so on": "-----BEGIN PRIVATE KEY-----\n[SECRET] and so on",
+        "mysql://app:q7Zr2LxV9w@db.example.com:3306/shop": "mysql://app:[SECRET]@db.example.com:3306/shop",
+    }
+    harmless = [block("CERTIFICATE", lines), block("PUBLIC KEY", lines), "mysql://user:password@localhost:3306/shop"]
+    cases |= zip(harmless, harmless)
+    redacted = scanner.redact(table(spark, list(enumerate(cases))))
+    assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_a_dump_of_thousands_of_secrets_is_masked(spark, scanner):
+    redacted = scanner.redact(table(spark, [(1, f'é token = "{HEX}"\n' * 10_000)]))
+    assert redacted.first().text == 'é token = "[SECRET]"\n' * 10_000
+
+
 def test_forest_is_accurate_on_held_out_findings(spark, scanner):
     findings = starter_findings(spark, 1_000, seed=7).withColumn("doc_id", F.xxhash64("text"))
     verdicts = scanner.scan(findings.select("doc_id", "text", "path").distinct(), "path")

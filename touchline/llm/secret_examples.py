@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import string
+import textwrap
 import uuid
 
 import pyarrow as pa
@@ -30,6 +31,9 @@ _KEY_FORMATS = (
     ("sk_live_", _BASE62, 24),
     ("xoxb-", _BASE62 + "-", 50),
 )
+# The labels of PEM blocks.
+_PRIVATE_BLOCKS = ("PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY", "RSA PRIVATE KEY")
+_PUBLIC_BLOCKS = ("CERTIFICATE", "CERTIFICATE REQUEST", "PUBLIC KEY", "RSA PUBLIC KEY")
 _SETTINGS_PATHS = (".env", "config/production.yaml", "deploy/secrets.toml", "app/settings.py")
 _SAMPLE_PATHS = ("README.md", "docs/setup.rst", "tests/test_client.py", "poetry.lock")
 _OTHER_PATHS = ("", "", "", "src/main.py", "notes.txt")
@@ -38,6 +42,27 @@ _OTHER_PATHS = ("", "", "", "src/main.py", "notes.txt")
 class _Inventor(random.Random):
     """Makes up values, each with what comes right before it."""
 
+    def finding(self, is_secret: bool) -> tuple[str, str, str]:
+        """A value between its lead-in and its ending."""
+        form = self.random()
+        if form < 0.08:
+            return self.pem_block(is_secret)
+        if form < 0.16:
+            return self.url(is_secret)
+        lead_in, value = self.secret() if is_secret else self.false_alarm()
+        return lead_in, value, '"' if lead_in.endswith('"') else ""
+
+    def pem_block(self, is_secret: bool) -> tuple[str, str, str]:
+        label, gap = self.choice(_PRIVATE_BLOCKS if is_secret else _PUBLIC_BLOCKS), self.choice(["\n", "\r\n", "\\n"])
+        body = gap.join(textwrap.wrap(self.drawn(_BASE62 + "+/", 64, 900), 64))
+        return f"-----BEGIN {label}-----{gap}", body, f"{gap}-----END {label}-----"
+
+    def url(self, is_secret: bool) -> tuple[str, str, str]:
+        placeholder = self.choice(["password", "pass", "secret", "<password>", "${DB_PASSWORD}", "xxxxxxxx", "****"])
+        password = self.drawn(self.choice([_HEX, _BASE62, _BASE62 + "!$%*"]), 8, 32) if is_secret else placeholder
+        scheme = self.choice(["amqp", "https", "mongodb", "postgres", "redis"])
+        return f"{scheme}://{self.choice(_WORDS)}:", password, f"@{self.word(1, 2)}.example.com/{self.choice(_WORDS)}"
+
     def secret(self) -> tuple[str, str]:
         if self.random() < 0.5:
             prefix, alphabet, length = self.choice(_KEY_FORMATS)
@@ -99,9 +124,9 @@ def starter_findings(spark: SparkSession, count: int = 4_000, seed: int = 42) ->
     inventor, findings = _Inventor(seed), []
     for _ in range(count):
         is_secret = inventor.random() < 0.4
-        lead_in, value = inventor.secret() if is_secret else inventor.false_alarm()
+        lead_in, value, ending = inventor.finding(is_secret)
         before = f"{inventor.prose()} {lead_in}"
-        text = before + value + ('" ' if lead_in.endswith('"') else " ") + inventor.prose()
+        text = f"{before}{value}{ending} {inventor.prose()}"
         likelier = _SETTINGS_PATHS if is_secret else _SAMPLE_PATHS
         path = inventor.choice([*likelier, *_SETTINGS_PATHS, *_SAMPLE_PATHS, *_OTHER_PATHS * 3])
         findings += [

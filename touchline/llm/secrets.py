@@ -1,8 +1,9 @@
 """Scanning texts for credentials, with a random forest that weeds out the false alarms.
 
-Candidates are long runs of key characters and values after `=` or `:`. Most are harmless: digests,
-identifiers, long words, numbers. The forest judges each by its length, its character transitions,
-how much of it a dictionary covers, the document's path and the words around it.
+Candidates are long runs of key characters, values after `=` or `:`, passwords in URLs and the bodies
+of PEM blocks. Most are harmless: digests, identifiers, long words, numbers, certificates. The forest
+judges each by its length, its character transitions, how much of it a dictionary covers, the
+document's path and the words around it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -45,15 +46,24 @@ DICTIONARY = frozenset(
 )
 # Words that announce a credential, and words that announce something else that looks random.
 SECRET_CUES = ("apikey", "auth", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token")
-HARMLESS_CUES = ("build", "checksum", "commit", "digest", "etag", "hash", "id", "integrity", "md", "sha", "uuid")
+HARMLESS_CUES = tuple("build certificate checksum commit digest etag hash id integrity md public sha uuid".split())
 # How widely used services begin their keys.
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "ghp_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
 _KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 _AS_KEY_RUN = bytes(ord("k") if chr(byte) in _KEY_CHARACTERS else ord(" ") for byte in range(256))
 _KEY_RUN = re.compile(b"k" * 16 + b"+")
-_ASSIGNED_VALUE = re.compile(r"""[=:](?!//) ?["']?([^\s"'`,;=:<>()\[\]{}]{8,})""")
+# The colons after the scheme and the host of a URL assign nothing.
+_ASSIGNED_VALUE = re.compile(r"""[=:](?!//|(?<=:)\d{1,5}/) ?["']?([^\s"'`,;=:<>()\[\]{}]{8,})""")
 _ASSIGNMENT = re.compile(r"""[=:] ?["']?$""")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*:([^\s/@]+)@")
+_URL_USER = re.compile(r"://[^\s:/@]*:$")
+# The lines of a block may be parted by escapes, as inside a JSON string, and its end may be cut off.
+_PEM_BODY = re.compile(
+    r"-----BEGIN [A-Z ]+-----{gap}((?:{digit}{{16,}}+{gap})*(?:{digit}{{16,}}|{digit}++(?={gap}-----END)))".format(
+        gap=r"(?:\s|\\[nr])++", digit="[A-Za-z0-9+/=]"
+    )
+)
 _SUBWORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SETTINGS_PATH = re.compile(r"\.(env|ini|pem|properties|tfvars|toml|ya?ml)\b|config|credential|secret|setting", re.I)
 _SAMPLE_PATH = re.compile(r"\.(lock|md|rst|sum)\b|docs?/|example|fixture|sample|test", re.I)
@@ -62,9 +72,20 @@ _LONGEST_WORD = 16
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """The start and end, in characters, of everything in `text` that could be a credential. They may overlap."""
-    runs = _KEY_RUN.finditer(text.encode("ascii", "replace").translate(_AS_KEY_RUN))
-    return sorted({*(run.span() for run in runs), *(value.span(1) for value in _ASSIGNED_VALUE.finditer(text))})
+    """The start and end, in characters, of everything in `text` that could be a credential.
+
+    They may overlap, but a block or the password of a URL is judged only as a whole.
+    """
+    spans = set()
+
+    def set_aside(found: re.Match) -> str:
+        spans.add(found.span(1))
+        return " " * len(found[0])
+
+    rest = _URL_PASSWORD.sub(set_aside, _PEM_BODY.sub(set_aside, text))
+    spans.update(run.span() for run in _KEY_RUN.finditer(rest.encode("ascii", "replace").translate(_AS_KEY_RUN)))
+    spans.update(value.span(1) for value in _ASSIGNED_VALUE.finditer(rest))
+    return sorted(spans)
 
 
 def _kind(character: str) -> str:
@@ -111,12 +132,24 @@ def describe(text: str, start: int, end: int, path: str, dictionary: Collection[
         "settings_path": float(bool(_SETTINGS_PATH.search(path))),
         "sample_path": float(bool(_SAMPLE_PATH.search(path))),
         "assigned": float(bool(_ASSIGNMENT.search(before))),
+        "in_url": float(bool(_URL_USER.search(before)) and after.startswith("@")),
+        "called_private": _nearness(words_before, ["private"]),
         "secret_cue_before": _nearness(words_before, SECRET_CUES),
         "secret_cue_after": _nearness(words_after, SECRET_CUES),
         "harmless_cue_before": _nearness(words_before, HARMLESS_CUES),
     }
 
 
+def _masked(text: str, spans: Iterable[Sequence[int]], mask: str) -> str:
+    """`text` with one `mask` for each group of overlapping spans, given as sorted starts and ends."""
+    kept, position = [], 0
+    for start, end in spans:
+        if start >= position:
+            kept.append(text[position:start])
+        position = max(position, end)
+    return mask.join([*kept, text[position:]])
+
+
 def _path(rows: DataFrame, column: str | None) -> Column:
     return F.coalesce(rows[column], F.lit("")) if column else F.lit("")
 
@@ -174,21 +207,17 @@ class SecretScanner:
     ) -> DataFrame:
         """All rows of `docs`, with `mask` in place of each secret in `text`. A null text stays null."""
         secrets = stage(self._scored(docs, path_column), "candidates").where(F.col("score") >= threshold)
-        spans = F.expr("sort_array(collect_set(struct(start, start + length AS stop))) AS spans")
+        spans = F.expr("sort_array(collect_set(array(start, start + length))) AS spans")
         found = stage(secrets.groupBy(*DOCUMENT_KEY).agg(spans), "secrets")
-        text = docs["text"]
-
-        def hide(done: Column, span: Column) -> Column:
-            between = text.substr(done["stop"] + 1, span["start"] - done["stop"])
-            masked = F.when(span["start"] < done["stop"], done["text"])
-            masked = masked.otherwise(F.concat(done["text"], between, F.lit(mask)))
-            return F.struct(masked.alias("text"), F.greatest(done["stop"], span["stop"]).alias("stop"))
 
-        def finish(done: Column) -> Column:
-            return F.concat(done["text"], text.substr(done["stop"] + 1, F.length(text)))
+        def hide(texts: list[bytes], spans: pa.ListArray) -> pa.Array:
+            pairs = zip(texts, spans.to_pylist())
+            return pa.array([own and _masked(text.decode(errors="replace"), own, mask) for text, own in pairs], "str")
 
-        redacted = F.aggregate(found["spans"], F.expr("struct('' AS text, 0 AS stop)"), hide, finish)
-        return with_fields(docs, join_documents(docs, found), F.struct(F.coalesce(redacted, text).alias("text")))
+        # Only the texts that hold a secret are handed to Python.
+        redacted = text_function(hide, "string")(F.when(found["spans"].isNotNull(), docs["text"]), found["spans"])
+        text = F.coalesce(redacted, docs["text"]).alias("text")
+        return with_fields(docs, join_documents(docs, found), F.struct(text))
 
     def _scored(self, docs: DataFrame, path_column: str | None) -> DataFrame:
         dictionary, key = self.dictionary, ["doc_id", *DOCUMENT_KEY]
