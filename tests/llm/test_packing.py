@@ -70,6 +70,13 @@ def test_a_row_that_dominates_is_shared_among_shards(spark):
     assert sum(sizes) == 400 and max(sizes) < 130
 
 
+def test_copies_of_a_document_lie_in_different_sequences(spark, as_if_large):
+    pieces = [(n, 0, 1 + n % 9) for n in range(100) for _ in range(1 + n % 3)] + [(None, 0, 5)] * 2
+    packed = pack_pieces(spark.createDataFrame(pieces, PIECES), 64, 50).collect()
+    assert bag(row[:3] for row in packed) == bag(pieces)
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) == len(pieces)
+
+
 def test_empty_table_and_ids_that_do_not_fit(spark):
     assert pack_pieces(tokenize_pieces(table(spark, []), queries.tokenizer_file())).collect() == []
     with pytest.raises(ValueError, match="do not fit"):

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -146,22 +146,37 @@ def best_fit(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]]
         yield window, capacity - room
 
 
+def _number_copies(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Add `place`: the hash `piece` for one row of each piece, and the numbers after it for the others.
+
+    The rows are counted without their ids, and those of a piece with over `most_rows` in several runs.
+    """
+    marks = rows.drop("row")
+    dominant = hot_keys(marks.groupBy("piece").count(), ["piece"], "count", most_rows)
+    copy = F.row_number().over(Window.partitionBy("piece", SALT).orderBy("content", "row_no")) - 1
+    shifts = salted(marks, dominant, ["row_no"]).withColumn("shift", F.col(SALT).cast("long") * most_rows + copy)
+    shifts = stage(shifts.where("shift > 0").select("piece", "row_no", "shift"), "copies")
+    return rows.join(shifts, ["piece", "row_no"], "left").withColumn("place", F.expr("piece + coalesce(shift, 0)"))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: int = 4096) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there. Offsets run from 0 without gaps.
 
     Only `doc_id`, `start` and `length` are read; other columns travel along. Each shard ends with
     about one sequence that is not full, so larger shards waste less and take more memory. Equal input
     gives equal sequences however it is partitioned, unless one id has more rows than a shard.
+
+    Rows that are equal in `doc_id` and `start`, such as the repeats of a mix, go to different shards
+    as far as there are any. Within one sequence, a model would only copy the second from the first.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # The row number is stored so that a retried task deals identical rows out as it did before.
-    numbers = ["xxhash64(doc_id, start) AS piece", "monotonically_increasing_id() AS row_no"]
-    rows = stage(pieces.selectExpr(*numbers, "struct(*) AS row"), "pieces")
+    marks = ["shiftright(xxhash64(doc_id, start), 1) AS piece", "monotonically_increasing_id() AS row_no"]
+    rows = stage(pieces.selectExpr(*marks, "xxhash64(*) AS content", "struct(*) AS row"), "pieces")
     shards = max(1, -(-rows.count() // pieces_per_shard))
-    repeated = hot_keys(rows.groupBy("piece").count(), ["piece"], "count", pieces_per_shard)
     shard, content = private_name("shard"), private_name("content")
-    dealt = salted(rows, repeated, ["row_no"]).select(
-        "row.*", F.pmod(F.xxhash64("piece", SALT), F.lit(shards)).alias(shard), F.xxhash64("row").alias(content)
+    dealt = _number_copies(rows, pieces_per_shard).select(
+        "row.*", F.pmod("place", F.lit(shards)).cast("int").alias(shard), F.col("content").alias(content)
     )
     order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), (content, "ascending")]
 
