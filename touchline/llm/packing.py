@@ -18,9 +18,12 @@ from tokenizers import Tokenizer
 
 from touchline.llm.documents import private_name, slices, stage, text_bytes
 from touchline.operators.skew import SALT, hot_keys, salted
+from touchline.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+# Bounds what a task sorts, however few shuffle partitions the session has.
+_SHARDS_PER_TASK = 32
 # Words whose ids a worker remembers, at about 130 bytes each.
 _CACHED_WORDS = 1_000_000
 _CLOSING_SIGNS = '.,;:!?)"#$%&*'
@@ -187,7 +190,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_s
         return placed.append_column("offset", pa.array(offsets)).drop_columns([shard, content])
 
     schema = pieces.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
-    return dealt.groupBy(shard).applyInArrow(pack, schema.toNullable())
+    tasks = max(shuffle_partitions(pieces.sparkSession), -(-shards // _SHARDS_PER_TASK))
+    return dealt.repartitionById(tasks, shard).groupBy(shard).applyInArrow(pack, schema.toNullable())
 
 
 def assemble_sequences(
