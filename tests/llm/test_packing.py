@@ -59,6 +59,13 @@ def test_tokenizing_word_by_word_equals_the_tokenizer_on_random_text():
         assert encoder.by_word(text, known) == encoder.whole(text)
 
 
+def test_every_latin_character_is_tokenized_as_the_tokenizer_does():
+    encoder = _Encoder(Tokenizer.from_file(queries.tokenizer_file()), 2)
+    for sign in map(chr, range(0x300)):
+        text = f"{sign} {sign}{sign} Ab{sign}é {sign}ß. x{sign}!?".encode()
+        assert encoder.by_word(text, {}) == encoder.whole(text)
+
+
 def test_partitioning_does_not_matter(spark):
     pieces = table(spark, [(n % 150, 0, 1 + n * 7 % 50) for n in range(200)], PIECES)
     assert bag(pack_pieces(pieces, 64, 40)) == bag(pack_pieces(pieces.repartition(5), 64, 40))

@@ -30,11 +30,22 @@ _CLOSING_SIGNS = '.,;:!?)"#$%&*'
 _LAST_LATIN = "\N{LATIN SMALL LETTER Y WITH STROKE}"
 
 
+def _latin_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What reaches the tokenizer's model for each Latin letter that stays in one piece on the way."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    letters = filter(str.isalpha, map(chr, range(ord(_LAST_LATIN) + 1)))
+    return {letter: pieces[0][0] for letter in letters if len(pieces := split(normalize(letter))) == 1}
+
+
 class _Encoder:
     """Turns texts into little-endian ids, whole or word by word."""
 
     def __init__(self, tokenizer: Tokenizer, id_bytes: int):
         self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, np.dtype(f"<u{id_bytes}")
+        spellings = _latin_spellings(tokenizer)
+        self._letters, self._spellings = frozenset(spellings), str.maketrans(spellings)
 
     def whole(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
@@ -53,18 +64,18 @@ class _Encoder:
         return self.by_word(probe, {}) == self.whole(probe)
 
     def _word(self, word: bytes, known: dict[bytes, bytes]) -> bytes:
-        if word not in known:
-            text = word.decode(errors="replace")
-            stem = text.rstrip(_CLOSING_SIGNS)
-            if word.isalpha():
-                # Plain letters need neither normalizing nor splitting, which take most of a tokenizer's time.
-                ids = np.array([token.id for token in self._model.tokenize(text.lower())], self._id_type).tobytes()
-            elif stem != text and stem[-1:].lower().isalpha() and stem[-1] <= _LAST_LATIN:
-                ids = self._word(stem.encode(), known) + self._word(text[len(stem) :].encode(), known)
-            else:
-                ids = self.whole(word)
-            known[word] = ids
-        return known[word]
+        text = word.decode(errors="replace")
+        if self._letters.issuperset(text):
+            # A run of letters skips normalizing and splitting, which take most of a tokenizer's time.
+            tokens = self._model.tokenize(text.lower() if text.isascii() else text.translate(self._spellings))
+            width = self._id_type.itemsize
+            ids = b"".join([token.id.to_bytes(width, "little") for token in tokens])
+        elif (stem := text.rstrip(_CLOSING_SIGNS)) != text and stem[-1:] in self._letters:
+            ids = self.by_word(f"{stem} {text[len(stem) :]}".encode(), known)
+        else:
+            ids = self.whole(word)
+        known[word] = ids
+        return ids
 
 
 def tokenize_pieces(
