@@ -55,3 +55,9 @@ def test_more_seasons_make_more_tasks_and_not_larger_ones(spark, monkeypatch, co
     tasks = by_season_size(rows, lambda seasons, _: seasons.withColumn("task", F.spark_partition_id()))
     sizes = values(tasks.groupBy("task").count(), "count")
     assert sum(sizes) == count and max(sizes) < 1_000
+
+
+def test_a_new_store_is_numbered_and_filed_in_one_shuffle(workspace, matches, filed):
+    open_store(workspace, matches)
+    assert len(shuffles(filed[-1])) == 1
+    assert workspace.store.read().count() == matches.count()
