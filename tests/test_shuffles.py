@@ -61,3 +61,15 @@ def test_a_new_store_is_numbered_and_filed_in_one_shuffle(workspace, matches, fi
     open_store(workspace, matches)
     assert len(shuffles(filed[-1])) == 1
     assert workspace.store.read().count() == matches.count()
+
+
+def test_a_large_group_with_few_moments_is_ranked_without_shuffling_its_tree(spark, configure):
+    configure(ordering.SLICE_ROWS_SETTING, 100)
+    until, score = np.tile([1, 2, 3], 600), np.random.default_rng(5).permutation(1_800)
+    states = spark.createDataFrame(pa.table({"league": until > 0, "score": score, "since": until - 1, "until": until}))
+
+    terms = rank_terms(states, ["league"], [], ["score"])
+
+    assert not [shuffle for shuffle in shuffles(terms) if "level" in shuffle]
+    ranks = values(terms.groupBy("score").agg(F.sum("rank").alias("rank")), "rank", by=["score"])
+    assert ranks == [1 + np.sum((score < score[n]) & (until == until[n])) for n in np.argsort(score)]
