@@ -73,3 +73,18 @@ def test_a_large_group_with_few_moments_is_ranked_without_shuffling_its_tree(spa
     assert not [shuffle for shuffle in shuffles(terms) if "level" in shuffle]
     ranks = values(terms.groupBy("score").agg(F.sum("rank").alias("rank")), "rank", by=["score"])
     assert ranks == [1 + np.sum((score < score[n]) & (until == until[n])) for n in np.argsort(score)]
+
+
+def test_an_export_is_numbered_and_filed_in_one_shuffle(workspace, matches, filed):
+    workspace.features.write(matches)
+    assert export_features(workspace).count() == matches.count()
+    assert len(shuffles(filed[-1])) == 1
+
+
+def test_the_files_of_a_large_league_continue_its_order(spark, configure, workspace, monkeypatch):
+    configure(ordering.SLICE_ROWS_SETTING, 20)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 20)
+    workspace.features.write(stored(spark, *(match("A", "B", on=on) for on in range(1, 101))))
+    exported = export_features(workspace).withColumn("file", F.input_file_name())
+    assert len(set(values(exported, "file"))) > 2
+    assert values(exported, "export_no", "match_id", by=["file", "export_no"]) == [(n, 101 - n) for n in range(1, 101)]
