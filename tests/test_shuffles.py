@@ -88,3 +88,11 @@ def test_the_files_of_a_large_league_continue_its_order(spark, configure, worksp
     exported = export_features(workspace).withColumn("file", F.input_file_name())
     assert len(set(values(exported, "file"))) > 2
     assert values(exported, "export_no", "match_id", by=["file", "export_no"]) == [(n, 101 - n) for n in range(1, 101)]
+
+
+def test_kickoffs_are_told_apart_without_a_pass_of_their_own(spark):
+    early = [match("A", "B", "1-0", at=at, match_date=date(1969, 12, 31)) for at in (None, "00:00", "9:00", "15:00")]
+    matches = stored(spark, match("A", "B", "1-0"), *early)
+    by_kickoff, by_day = (plan_of(running_totals(matches, snapshot)) for snapshot in ("kickoff", "day"))
+    assert by_kickoff.count(" Window ") == by_day.count(" Window ")
+    assert values(match_standings(matches, "kickoff"), "home_games", by=["match_id"]) == [4, 0, 0, 3, 2]
