@@ -96,3 +96,7 @@ def test_kickoffs_are_told_apart_without_a_pass_of_their_own(spark):
     by_kickoff, by_day = (plan_of(running_totals(matches, snapshot)) for snapshot in ("kickoff", "day"))
     assert by_kickoff.count(" Window ") == by_day.count(" Window ")
     assert values(match_standings(matches, "kickoff"), "home_games", by=["match_id"]) == [4, 0, 0, 3, 2]
+
+
+def test_results_reach_their_rank_gap_without_a_join(matches):
+    assert "Join" not in plan_of(by_rank_gap(matches))

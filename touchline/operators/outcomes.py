@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import weather_season
 from touchline.operators.features import differences, per_game_rates
 from touchline.operators.standings import match_standings
-from touchline.schema import CLASSES, ROW_KEY
+from touchline.schema import CLASSES
 
 _RESULT_COUNTS = (
     "count(*) AS n_matches",
@@ -20,7 +20,7 @@ _RESULT_COUNTS = (
 
 def by_rank_gap(matches: DataFrame) -> DataFrame:
     """Results and mean strength for each difference between the two teams' pre-match ranks."""
-    results = matches.where(F.col("ftr").isin(*CLASSES[3])).join(match_standings(matches).hint("merge"), ROW_KEY)
+    results = match_standings(matches, keep=["ftr"]).where(F.col("ftr").isin(*CLASSES[3]))
     return (
         differences(per_game_rates(results), "rank", "gd")
         .groupBy("rank_diff")
