@@ -100,3 +100,11 @@ def test_kickoffs_are_told_apart_without_a_pass_of_their_own(spark):
 
 def test_results_reach_their_rank_gap_without_a_join(matches):
     assert "Join" not in plan_of(by_rank_gap(matches))
+
+
+def test_features_are_built_and_filed_without_moving_the_matches_again(configure, workspace, matches, filed):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert workspace.features.write(build_features(matches)).count() == matches.count()
+    last, *earlier = shuffles(filed[-1])
+    assert "rangepartitioning(season" in last
+    assert not [shuffle for shuffle in earlier if "match_id" in shuffle or "away_team" in shuffle]
