@@ -108,3 +108,8 @@ def test_features_are_built_and_filed_without_moving_the_matches_again(configure
     last, *earlier = shuffles(filed[-1])
     assert "rangepartitioning(season" in last
     assert not [shuffle for shuffle in earlier if "match_id" in shuffle or "away_team" in shuffle]
+
+
+def test_daily_tables_are_spelt_out_after_their_only_shuffle(matches):
+    tables = daily_tables(matches)
+    assert len(shuffles(tables)) == 1 and "Join" not in plan_of(tables)
