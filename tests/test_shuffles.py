@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,12 @@ def shuffles(rows):
     return [line for line in plan_of(rows).splitlines() if " Exchange " in line]
 
 
+def sorts(rows):
+    """What feeds each sort that follows the last shuffle."""
+    steps = plan_of(rows).split(" Exchange ")[0].splitlines()
+    return [source for step, source in pairwise(steps) if " Sort " in step]
+
+
 @pytest.fixture
 def matches(spark, messy_dir):
     return read_table(spark, messy_dir, "stored_matches")
@@ -113,3 +120,7 @@ def test_features_are_built_and_filed_without_moving_the_matches_again(configure
 def test_daily_tables_are_spelt_out_after_their_only_shuffle(matches):
     tables = daily_tables(matches)
     assert len(shuffles(tables)) == 1 and "Join" not in plan_of(tables)
+
+
+def test_features_sort_a_season_no_more_often_than_its_standings_do(matches):
+    assert len(sorts(build_features(matches))) == len(sorts(match_standings(matches))) == 4
