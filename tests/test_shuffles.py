@@ -124,3 +124,10 @@ def test_daily_tables_are_spelt_out_after_their_only_shuffle(matches):
 
 def test_features_sort_a_season_no_more_often_than_its_standings_do(matches):
     assert len(sorts(build_features(matches))) == len(sorts(match_standings(matches))) == 4
+
+
+@pytest.mark.parametrize("snapshot", ["day", "row"])
+def test_the_rank_sweep_is_sorted_before_it_gets_a_column_per_branch(configure, matches, snapshot):
+    configure("spark.sql.debug.maxToStringFields", 200)
+    sweep, *earlier = sorts(match_standings(matches, snapshot))
+    assert "branch#" in sweep and " AS _w" not in sweep and len(earlier) == 3
