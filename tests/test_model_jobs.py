@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import values
 from tests.learnable import QUICK, QUICK_FORECASTERS, learnable_features
+from touchline.evaluation import curves
 from touchline.models.search import THREE_WAY_SEARCH, TWO_WAY_SEARCH, Range, Search, stop_early
 from touchline.models.settings import DEFAULT_SPLITS, Recipe
 from touchline.plans import forecasting, studies, tuning
@@ -153,3 +154,16 @@ def test_early_stopping_saves_the_best_round(workspace):
     assert curve[-1].train_loss < curve[0].train_loss
     saved = workspace.table("early_stopping/models").read()
     assert {max(rounds) for rounds in values(saved, "round_no")} == {best.round_no}
+
+
+def test_a_study_sorts_its_probabilities_once_for_curve_and_average(workspace, monkeypatch):
+    passes, points = [], curves._points
+    monkeypatch.setattr(curves, "_points", lambda *arguments: passes.append(1) or points(*arguments))
+
+    summary = studies.compare_variants(workspace, "study", studies.two_way_variants(QUICK)[1:])
+
+    scores = values(workspace.table("studies/study/probabilities").read(), "p_home", "ftr")
+    won = [chance for chance, ftr in scores if ftr == "H"]
+    precisions = [sum(each >= cut for each in won) / sum(each >= cut for each, _ in scores) for cut in won]
+    assert values(summary, "avg_precision") == [pytest.approx(sum(precisions) / len(won), abs=1e-12)]
+    assert len(passes) == 1
