@@ -7,6 +7,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 
 from tests.builders import values
 from tests.learnable import QUICK, QUICK_FORECASTERS, learnable_features
@@ -129,6 +130,13 @@ def test_a_search_resumes_without_repeating_trials(workspace, ways, patience):
     assert best.best_round is None if patience is None else 1 <= best.best_round <= best.n_estimators
 
 
+def test_a_few_last_trials_join_the_batch_before_them(workspace, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    log = tuning.tune(workspace, Search("quick", 3, {"n_estimators": Range(1, 2)}), trials=9)
+    assert values(log, "trial_no") == list(range(9))
+    assert workspace.table("searches/quick/trials").commits() == 1
+
+
 def test_a_search_starts_afresh_on_a_new_feature_table(workspace, features):
     search = Search("quick", 2, {"n_estimators": Range(2, 4)})
     (before, _) = values(tuning.tune(workspace, search, trials=2), "n_train")
