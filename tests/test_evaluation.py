@@ -83,6 +83,33 @@ def test_feature_quantiles_lie_at_their_ranks(spark):
         assert_quantile(row.estimate, sample, row.pct / 100)
 
 
+def tasks_that_sorted(rows):
+    """How many tasks of the finished query `rows` had too many sketches, and fell back to sorting."""
+    steps, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        metric = step.metrics().get("numTasksFallBacked")
+        total += metric.get().value() if metric.isDefined() else 0
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+    return total
+
+
+def test_a_large_table_is_sketched_without_sorting_its_values(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    names = [f"feature_{n:02d}" for n in range(34)]
+    columns = (f"id + {n} AS {name}" for n, name in enumerate(names))
+    rows = spark.range(0, 60_000, 1, 4).selectExpr("id % 4 AS split", *columns)
+    quantiles = sketches.feature_quantiles(rows, ["split"], names, percents=[50])
+
+    medians = sorted(quantiles.collect())
+
+    assert tasks_that_sorted(quantiles) == 0
+    assert [(row.split, row.feature) for row in medians] == [(split, name) for split in range(4) for name in names]
+    for row in medians:
+        assert row.n == 15_000
+        assert_quantile(row.estimate, np.arange(row.split, 60_000, 4) + names.index(row.feature), 0.5)
+
+
 def test_coverage_is_close_and_unmoved_by_repeats(spark):
     matches = spark.range(200_000).selectExpr(
         "id AS match_id", "'s' AS season", "id % 50 AS league", "id DIV 200 AS home_team", "id DIV 100 AS away_team"
