@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import match, stored, values
+from touchline.models.datasets import training_set
 from touchline.operators import ordering
 from touchline.operators.features import build_features
 from touchline.operators.live_rank import rank_terms
@@ -64,6 +65,20 @@ def test_more_seasons_make_more_tasks_and_not_larger_ones(spark, monkeypatch, co
     assert sum(sizes) == count and max(sizes) < 1_000
 
 
+def test_a_large_training_set_is_numbered_in_tasks_of_even_size(spark, configure, monkeypatch):
+    configure(ordering.SLICE_ROWS_SETTING, 200)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 400)
+    features = spark.range(0, 24_000, 1, 4).selectExpr(
+        *("id AS match_id", "'L' AS league", "'20-21' AS season", "'H' AS ftr", "'A' AS home_team"),
+        *("date_add(DATE '2020-01-01', int(id DIV 10)) AS match_date", "string(NULL) AS kickoff_time"),
+    )
+
+    numbered = training_set(features, 3, []).withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert numbered.sort_values("match_id")["input_no"].tolist() == list(range(1, 24_001))
+    assert numbered["task"].value_counts().max() < 2 * ordering.ROWS_PER_TASK
+
+
 def test_a_new_store_is_numbered_and_filed_in_one_shuffle(workspace, matches, filed):
     open_store(workspace, matches)
     assert len(shuffles(filed[-1])) == 1
